@@ -171,3 +171,170 @@ def manufacturer_totals(spark: SparkSession, folder: str) -> DataFrame:
 def weather_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Weather-delay histogram over the default edges."""
     return reports.weather_delay_histogram(history(spark, folder))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their names. Tests compare each job with it.
+
+_NULLS_LAST = ", ".join(f"{c} NULLS LAST" for c in PREVIEW_ORDER)
+_DELAY_CLASS = """CASE WHEN ArrDelay IS NULL THEN NULL WHEN ArrDelay < -15 THEN 0.0 WHEN ArrDelay < 0 THEN 1.0
+            WHEN ArrDelay < 30 THEN 2.0 ELSE 3.0 END::DOUBLE"""
+_CATEGORY_VALUES = """
+    SELECT 'Carrier' AS "column", Carrier AS value FROM flight_history
+    UNION ALL SELECT 'Origin', Origin FROM flight_history
+    UNION ALL SELECT 'Dest', Dest FROM flight_history
+    UNION ALL SELECT 'Route', Origin || '-' || Dest FROM flight_history"""
+
+ROUTE_OF_EACH_FLIGHT_SQL = """
+SELECT Carrier, FlightDate, FlightNum, Origin, Dest, Origin || '-' || Dest AS Route FROM flight_history
+"""
+
+DELAY_CLASS_OF_EACH_FLIGHT_SQL = f"""
+SELECT Carrier, FlightDate, FlightNum, ArrDelay, {_DELAY_CLASS} AS ArrDelayBucket FROM flight_history
+"""
+
+HISTORY_ROWS_SQL = """
+SELECT ArrDelay, CRSArrTime, CRSDepTime, Carrier, DayOfMonth, DayOfWeek, DayOfYear, DepDelay, Dest, Distance,
+       FlightDate, FlightNum, Origin, TailNum, DepTime, AirTime, WeatherDelay
+FROM flight_history
+"""
+
+NULLS_PER_COLUMN_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM (SELECT '{c}' AS \"column\", count(*) FILTER (WHERE {c} IS NULL) AS null_count "
+    f"FROM flight_history) WHERE null_count > 0"
+    for c in ["ArrDelay", "CRSArrTime", "CRSDepTime", "Carrier", "DayOfMonth", "DayOfWeek", "DayOfYear", "DepDelay",
+              "Dest", "Distance", "FlightDate", "FlightNum", "Origin", "TailNum", "DepTime", "AirTime", "WeatherDelay"]
+)
+
+FLIGHTS_PER_DELAY_CLASS_SQL = f"""
+SELECT {_DELAY_CLASS} AS ArrDelayBucket, count(*) AS flights,
+       count(*) / (SELECT count(*) FROM flight_history)::DOUBLE AS share
+FROM flight_history GROUP BY 1
+"""
+
+CALENDAR_DISAGREEMENTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS "column",
+       count(*) FILTER (WHERE FlightDate IS NOT NULL AND {c} IS NOT NULL) AS checked,
+       count(*) FILTER (WHERE FlightDate IS NOT NULL AND {c} IS NOT NULL AND {c} <> {f}(FlightDate)) AS mismatched,
+       count(*) FILTER (WHERE FlightDate IS NOT NULL AND {c} IS NULL) AS missing
+FROM flight_history"""
+    for c, f in [("DayOfMonth", "dayofmonth"), ("DayOfWeek", "isodow"), ("DayOfYear", "dayofyear")]
+)
+
+UNUSABLE_TRAINING_ROWS_SQL = """
+WITH b AS (
+    SELECT ArrDelay IS NULL OR isnan(ArrDelay) AS a, DepDelay IS NULL OR isnan(DepDelay) AS dd,
+           Distance IS NULL OR isnan(Distance) AS di, FlightDate IS NULL AS fd, Carrier IS NULL AS ca,
+           Origin IS NULL AS o, Dest IS NULL AS de
+    FROM flight_history)
+SELECT 'ArrDelay' AS "column", count(*) FILTER (WHERE a) AS bad_rows FROM b
+UNION ALL SELECT 'DepDelay', count(*) FILTER (WHERE dd) FROM b
+UNION ALL SELECT 'Distance', count(*) FILTER (WHERE di) FROM b
+UNION ALL SELECT 'FlightDate', count(*) FILTER (WHERE fd) FROM b
+UNION ALL SELECT 'Carrier', count(*) FILTER (WHERE ca) FROM b
+UNION ALL SELECT 'Origin', count(*) FILTER (WHERE o) FROM b
+UNION ALL SELECT 'Dest', count(*) FILTER (WHERE de) FROM b
+UNION ALL SELECT 'any', count(*) FILTER (WHERE a OR dd OR di OR fd OR ca OR o OR de) FROM b
+UNION ALL SELECT 'usable', count(*) FILTER (WHERE NOT (a OR dd OR di OR fd OR ca OR o OR de)) FROM b
+"""
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH v AS ({_CATEGORY_VALUES}),
+c AS (SELECT "column", value, count(*) AS count FROM v WHERE value IS NOT NULL GROUP BY ALL)
+SELECT "column", value, count,
+       (row_number() OVER (PARTITION BY "column" ORDER BY count DESC, value) - 1)::INTEGER AS "index"
+FROM c
+"""
+
+VOCABULARY_SIZES_SQL = f"""
+WITH v AS ({_CATEGORY_VALUES}),
+s AS (SELECT "column", count(DISTINCT value) AS "values" FROM v GROUP BY ALL)
+SELECT "column", "values", "values" + 1 AS needed_bins FROM s
+UNION ALL
+SELECT 'all', max("values"), greatest(4657, max("values") + 1) FROM s
+"""
+
+FIRST_FLIGHTS_SQL = f"""
+SELECT FlightDate, CRSDepTime, Carrier, FlightNum, Origin, Dest, Origin || '-' || Dest AS Route
+FROM flight_history ORDER BY {_NULLS_LAST} LIMIT 20
+"""
+
+FIRST_PAGE_OF_FLIGHTS_SQL = f"""
+WITH o AS (
+    SELECT (row_number() OVER (ORDER BY {_NULLS_LAST}) - 1) AS position,
+           FlightDate, CRSDepTime, Carrier, FlightNum, Origin, Dest
+    FROM flight_history),
+t AS (SELECT count(*) AS total FROM flight_history)
+SELECT position, FlightDate, CRSDepTime, Carrier, FlightNum, Origin, Dest, total,
+       15::BIGINT AS next_start, 30::BIGINT AS next_end, 0::BIGINT AS prev_start, 0::BIGINT AS prev_end,
+       total > 15 AS has_next, false AS has_prev
+FROM o, t WHERE position < 15
+"""
+
+FIRST_FLIGHT_DETAIL_SQL = f"""
+WITH k AS (
+    SELECT Carrier, FlightDate, FlightNum FROM flight_history
+    WHERE Carrier IS NOT NULL AND FlightDate IS NOT NULL AND FlightNum IS NOT NULL
+    ORDER BY {_NULLS_LAST} LIMIT 1)
+SELECT f.Carrier, f.Origin, f.Dest, f.TailNum, f.FlightDate, f.AirTime, f.Distance
+FROM flight_history f JOIN k ON f.Carrier = k.Carrier AND f.FlightDate = k.FlightDate AND f.FlightNum = k.FlightNum
+"""
+
+FIRST_PAGE_OF_SEARCH_SQL = """
+WITH o AS (
+    SELECT (row_number() OVER (ORDER BY FlightDate NULLS LAST, DepTime NULLS LAST, Carrier NULLS LAST,
+            FlightNum NULLS LAST, Origin NULLS LAST, Dest NULLS LAST, TailNum NULLS LAST, AirTime NULLS LAST,
+            Distance NULLS LAST) - 1) AS position,
+           Carrier, FlightNum, Origin, Dest, FlightDate, DepTime, TailNum, AirTime, Distance
+    FROM flight_history)
+SELECT o.*, (SELECT count(*) FROM flight_history) AS total FROM o WHERE position < 15
+"""
+
+FIRST_PAGE_OF_AIRPLANES_SQL = """
+WITH o AS (
+    SELECT (row_number() OVER (ORDER BY TailNum NULLS LAST, Manufacturer NULLS LAST, Model NULLS LAST,
+            ManufactureYear NULLS LAST, Owner NULLS LAST) - 1) AS position,
+           TailNum, Manufacturer, Model, ManufactureYear, Owner
+    FROM airplanes)
+SELECT o.*, (SELECT count(*) FROM airplanes) AS total FROM o WHERE position < 5
+"""
+
+FLIGHTS_PER_MONTH_SQL = """
+SELECT year(FlightDate)::INTEGER AS Year, month(FlightDate)::INTEGER AS Month, count(*) AS total_flights
+FROM flight_history WHERE FlightDate IS NOT NULL GROUP BY 1, 2
+"""
+
+FLIGHTS_OF_EACH_AIRPLANE_SQL = """
+SELECT TailNum,
+       list({'Carrier': Carrier, 'FlightDate': FlightDate, 'FlightNum': FlightNum, 'Origin': Origin, 'Dest': Dest}
+            ORDER BY FlightDate NULLS FIRST, Carrier NULLS FIRST, FlightNum NULLS FIRST, Origin NULLS FIRST,
+                     Dest NULLS FIRST) AS Flights
+FROM flight_history WHERE TailNum IS NOT NULL GROUP BY TailNum
+"""
+
+FLYING_CARRIERS_SQL = "SELECT DISTINCT Carrier FROM flight_history WHERE Carrier IS NOT NULL"
+
+_FLEETS = """
+    SELECT Carrier, count(DISTINCT TailNum) AS FleetCount,
+           coalesce(list_sort(list_distinct(list(TailNum) FILTER (WHERE TailNum IS NOT NULL))), []) AS TailNumbers
+    FROM flight_history WHERE Carrier IS NOT NULL GROUP BY Carrier"""
+
+FLEET_OF_EACH_CARRIER_SQL = _FLEETS
+
+FLEET_WITH_PROFILE_SQL = f"""
+SELECT f.Carrier, f.FleetCount, f.TailNumbers, a.Name, a.url, a.domain, a.logo_url, a.summary
+FROM ({_FLEETS}) f LEFT JOIN airlines a ON f.Carrier = a.Carrier
+"""
+
+AIRPLANES_PER_MANUFACTURER_SQL = """
+WITH t AS (SELECT Manufacturer, count(DISTINCT TailNum) AS Total FROM airplanes GROUP BY Manufacturer)
+SELECT Manufacturer, Total, (row_number() OVER (ORDER BY Total DESC, Manufacturer NULLS LAST))::INTEGER AS rank FROM t
+"""
+
+WEATHER_DELAY_BINS_SQL = """
+WITH b(label, lower, upper) AS (VALUES ('[0, 15)', 0.0, 15.0), ('[15, 30)', 15.0, 30.0), ('[30, 60)', 30.0, 60.0),
+    ('[60, 120)', 60.0, 120.0), ('[120, 240)', 120.0, 240.0), ('[240, inf)', 240.0, 'inf'::DOUBLE))
+SELECT label, lower::DOUBLE AS lower,
+       (SELECT count(*) FROM flight_history WHERE WeatherDelay >= b.lower AND WeatherDelay < b.upper) AS value
+FROM b
+"""

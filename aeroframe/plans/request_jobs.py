@@ -202,3 +202,93 @@ def regress_delay(spark: SparkSession, folder: str) -> DataFrame:
     complete = F.col("DepDelay").isNotNull() & F.col("FlightDate").isNotNull()
     return scored.select("request_id", "Origin", "Dest", "Carrier", "DepDelay", "Distance", "FlightDate",
                          F.when(complete, F.col("Delay")).alias("Delay"))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their names. Tests compare each job with it.
+
+_PARSED_DATE = r"""try_cast(CASE
+        WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2}$') THEN t
+        WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
+             THEN substr(t, 1, 10)
+        WHEN regexp_matches(t, '^\d{8}$') THEN substr(t, 1, 4) || '-' || substr(t, 5, 2) || '-' || substr(t, 7, 2)
+    END AS DATE)"""
+_DECIMAL = r"""CASE WHEN regexp_matches(trim(DepDelay), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
+         THEN try_cast(trim(DepDelay) AS DOUBLE) END"""
+_LOOKUP = "SELECT Origin, Dest, max(Distance) AS Distance FROM route_distances GROUP BY Origin, Dest"
+
+COERCED_FORM_FIELDS_SQL = f"""
+SELECT request_id, submitted_at, {_DECIMAL} AS DepDelay, Carrier, FlightDate AS FlightDate_text, Dest, FlightNum, Origin
+FROM form_requests
+"""
+
+REQUEST_CALENDAR_SQL = f"""
+WITH p AS (SELECT request_id, FlightDate AS FlightDate_text, trim(FlightDate) AS t FROM form_requests),
+d AS (SELECT request_id, FlightDate_text, {_PARSED_DATE} AS FlightDate FROM p)
+SELECT request_id, FlightDate_text, FlightDate, dayofyear(FlightDate)::INTEGER AS DayOfYear,
+       dayofmonth(FlightDate)::INTEGER AS DayOfMonth, isodow(FlightDate)::INTEGER AS DayOfWeek
+FROM d
+"""
+
+ONE_DISTANCE_PER_PAIR_SQL = _LOOKUP
+
+CONFLICTING_DISTANCES_SQL = """
+SELECT Origin, Dest, list_sort(list_distinct(list(Distance))) AS distances, max(Distance) AS kept, count(*) AS lines
+FROM route_distances GROUP BY Origin, Dest HAVING count(DISTINCT Distance) >= 2
+"""
+
+REQUEST_DISTANCE_SQL = f"""
+SELECT r.request_id, r.Origin, r.Dest, coalesce(d.Distance, 0.0) AS Distance
+FROM form_requests r LEFT JOIN ({_LOOKUP}) d ON r.Origin = d.Origin AND r.Dest = d.Dest
+"""
+
+UNKNOWN_ROUTES_SQL = """
+WITH known AS (SELECT DISTINCT Origin, Dest FROM route_distances WHERE Distance IS NOT NULL),
+u AS (SELECT Origin, Dest, count(*) AS requests FROM form_requests r
+      WHERE Origin IS NOT NULL AND Dest IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM known k WHERE k.Origin = r.Origin AND k.Dest = r.Dest)
+      GROUP BY Origin, Dest)
+SELECT u.Origin, u.Dest, u.requests,
+       EXISTS (SELECT 1 FROM known k WHERE k.Origin = u.Dest AND k.Dest = u.Origin) AS reverse_known
+FROM u
+"""
+
+_REQUEST_VALUES = """
+    SELECT 'Carrier' AS "column", Carrier AS value FROM form_requests
+    UNION ALL SELECT 'Origin', Origin FROM form_requests
+    UNION ALL SELECT 'Dest', Dest FROM form_requests
+    UNION ALL SELECT 'Route', Origin || '-' || Dest FROM form_requests"""
+_HISTORY_VOCABULARY = """
+    WITH v AS (
+        SELECT 'Carrier' AS "column", Carrier AS value FROM flight_history
+        UNION ALL SELECT 'Origin', Origin FROM flight_history
+        UNION ALL SELECT 'Dest', Dest FROM flight_history
+        UNION ALL SELECT 'Route', Origin || '-' || Dest FROM flight_history),
+    c AS (SELECT "column", value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL)
+    SELECT "column", value, (row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1) AS idx,
+           count(*) OVER (PARTITION BY "column") AS size
+    FROM c"""
+
+UNSEEN_REQUEST_VALUES_SQL = f"""
+WITH vocab AS ({_HISTORY_VOCABULARY}), r AS ({_REQUEST_VALUES})
+SELECT "column", value, count(*) AS requests FROM r
+WHERE value IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM vocab v WHERE v."column" = r."column" AND v.value = r.value)
+GROUP BY ALL
+"""
+
+REQUEST_CATEGORY_INDEXES_SQL = f"""
+WITH vocab AS ({_HISTORY_VOCABULARY}),
+sizes AS (SELECT "column", max(size) AS size FROM vocab GROUP BY ALL),
+r AS (SELECT request_id, Carrier, Origin, Dest, Origin || '-' || Dest AS Route FROM form_requests)
+SELECT r.request_id, r.Carrier, r.Origin, r.Dest, r.Route,
+       coalesce((SELECT idx FROM vocab v WHERE v."column" = 'Carrier' AND v.value = r.Carrier),
+                (SELECT size FROM sizes WHERE "column" = 'Carrier'))::DOUBLE AS Carrier_index,
+       coalesce((SELECT idx FROM vocab v WHERE v."column" = 'Origin' AND v.value = r.Origin),
+                (SELECT size FROM sizes WHERE "column" = 'Origin'))::DOUBLE AS Origin_index,
+       coalesce((SELECT idx FROM vocab v WHERE v."column" = 'Dest' AND v.value = r.Dest),
+                (SELECT size FROM sizes WHERE "column" = 'Dest'))::DOUBLE AS Dest_index,
+       coalesce((SELECT idx FROM vocab v WHERE v."column" = 'Route' AND v.value = r.Route),
+                (SELECT size FROM sizes WHERE "column" = 'Route'))::DOUBLE AS Route_index
+FROM r
+"""

@@ -101,3 +101,77 @@ def flatten_requests(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Records that cannot become a stored response, with the reason."""
     return messages.quarantined(messages.split_records(request_messages(spark, folder)))
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# tables registered as views under their names. Tests compare each job with it.
+
+_CURRENT = """
+    SELECT * FROM response_log
+    QUALIFY row_number() OVER (PARTITION BY Identifier ORDER BY batch_id DESC, written_at DESC) = 1"""
+_LABEL = """CASE WHEN Prediction = 0 THEN 'Early (15+ Minutes Early)'
+         WHEN Prediction = 1 THEN 'Slightly Early (0-15 Minute Early)'
+         WHEN Prediction = 2 THEN 'Slightly Late (0-30 Minute Delay)'
+         WHEN Prediction = 3 THEN 'Very Late (30+ Minutes Late)' END"""
+
+CURRENT_RESPONSE_PER_ID_SQL = f"""
+SELECT Identifier, batch_id, Origin, DayOfWeek, DayOfYear, DayOfMonth, Dest, DepDelay, SearchTimestamp, FlightDate,
+       Carrier, Distance, Route, Prediction
+FROM ({_CURRENT})
+"""
+
+POLLED_STORED_RESPONSES_SQL = f"""
+SELECT Identifier, Origin, DayOfWeek, DayOfYear, DayOfMonth, Dest, DepDelay, SearchTimestamp, FlightDate,
+       Carrier, Distance, Route, Prediction
+FROM ({_CURRENT}) c
+WHERE EXISTS (SELECT 1 FROM status_polls p WHERE p.request_id = c.Identifier)
+"""
+
+STATUS_PER_POLLED_ID_SQL = f"""
+WITH ids AS (SELECT DISTINCT request_id FROM status_polls WHERE request_id IS NOT NULL)
+SELECT i.request_id, CASE WHEN c.Identifier IS NOT NULL THEN 'OK' ELSE 'WAIT' END AS status, c.Prediction
+FROM ids i LEFT JOIN ({_CURRENT}) c ON i.request_id = c.Identifier
+"""
+
+ANSWER_PER_POLL_SQL = f"""
+WITH a AS (
+    SELECT p.poll_id, p.request_id, c.Identifier, c.Prediction
+    FROM status_polls p LEFT JOIN ({_CURRENT}) c ON p.request_id = c.Identifier AND p.request_id <> '')
+SELECT poll_id, request_id, CASE WHEN Identifier IS NOT NULL THEN 'OK' ELSE 'WAIT' END AS status, Prediction,
+       {_LABEL} AS label
+FROM a
+"""
+
+LABELLED_PREDICTIONS_SQL = f"""
+SELECT batch_id, Identifier, Prediction, {_LABEL} AS label FROM response_log
+"""
+
+KEYED_STORE_ROWS_SQL = """
+SELECT Origin, DayOfWeek, DayOfYear, DayOfMonth, Dest, DepDelay, SearchTimestamp, FlightDate, Carrier, Identifier,
+       Distance, Route, Prediction
+FROM response_log
+"""
+
+STORE_TYPED_ROWS_SQL = """
+SELECT Identifier, Origin, try_cast(DayOfWeek AS TINYINT) AS DayOfWeek, try_cast(DayOfYear AS SMALLINT) AS DayOfYear,
+       try_cast(DayOfMonth AS TINYINT) AS DayOfMonth, Dest, try_cast(trunc(DepDelay) AS SMALLINT) AS DepDelay,
+       SearchTimestamp, FlightDate::TIMESTAMP AS FlightDate, Carrier, Distance, Route,
+       try_cast(trunc(Prediction) AS TINYINT) AS Prediction
+FROM response_log
+"""
+
+_RECORDS = r"""
+    SELECT msg_partition, msg_offset, msg_time, value, decode(value) AS raw,
+           regexp_replace(decode(value), ':\s*NaN', ':null', 'g') AS j
+    FROM request_messages"""
+
+QUARANTINED_RECORDS_SQL = f"""
+WITH r AS ({_RECORDS}),
+c AS (
+    SELECT msg_partition, msg_offset, msg_time, raw,
+           CASE WHEN value IS NULL OR octet_length(value) = 0 THEN 'empty'
+                WHEN NOT coalesce(json_valid(j), false) OR json_type(j) <> 'OBJECT' THEN 'corrupt'
+                WHEN json_type(j, '$.UUID') IS NULL OR json_type(j, '$.UUID') = 'NULL' THEN 'no_id' END AS reason
+    FROM r)
+SELECT msg_partition, msg_offset, msg_time, reason, raw FROM c WHERE reason IS NOT NULL
+"""
