@@ -71,6 +71,29 @@ def check_training_rows(df: DataFrame, on_invalid: str = "error") -> dict[str, i
     return report
 
 
+def history_audit(df: DataFrame, required: Sequence[str] = REQUIRED_TRAINING_COLUMNS) -> tuple[dict[str, int], dict[str, int]]:
+    """Null counts of every column and unusable-row counts, in one aggregation pass.
+
+    Returns ``(nulls, unusable)``: nulls per column (only columns with nulls)
+    and the ``validate_training_rows`` counts keyed by column, 'any' and
+    'usable'.
+    """
+    bads = [bad_value(df, c) for c in required]
+    any_bad = bads[0]
+    for b in bads[1:]:
+        any_bad = any_bad | b
+    row = df.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(df.columns)],
+        *[F.count_if(b).alias(f"bad_{i}") for i, b in enumerate(bads)],
+        F.count_if(any_bad).alias("any"),
+        F.count_if(~any_bad).alias("usable"),
+    ).first()
+    nulls = {c: row[f"null_{i}"] for i, c in enumerate(df.columns) if row[f"null_{i}"] > 0}
+    unusable = {c: row[f"bad_{i}"] for i, c in enumerate(required)}
+    unusable.update({"any": row["any"], "usable": row["usable"]})
+    return nulls, unusable
+
+
 def calendar_consistency(df: DataFrame) -> DataFrame:
     """Stored calendar fields checked against the ones derived from FlightDate.
 

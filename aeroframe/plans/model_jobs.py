@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from aeroframe.functions.delay import delay_class, delay_label
 from aeroframe.operators.paging import sample_rows
-from aeroframe.operators.profile import null_profile, validate_training_rows
+from aeroframe.operators.profile import history_audit
 from aeroframe.plans.model import DelayModel, ForestParams, train, usable_rows
-from aeroframe.session import new_work_dir, table_path, use_utc
+from aeroframe.session import new_work_dir, spread, table_path, use_utc
 from aeroframe.sources.history import read_history
 
 log = logging.getLogger(__name__)
@@ -48,8 +48,8 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
     The null profile and the per-column count of unusable rows are logged.
     With ``on_invalid='error'`` any unusable row stops the job before fitting.
     """
-    report = {r["column"]: r["bad_rows"] for r in validate_training_rows(flights).collect()}
-    log.info("history nulls: %s", [(r["column"], r["null_count"]) for r in null_profile(flights).collect()])
+    nulls, report = history_audit(flights)
+    log.info("history nulls: %s", nulls)
     log.info("unusable training rows: %s", report)
     if on_invalid == "error" and report["any"] > 0:
         raise ValueError(f"{report['any']} history rows cannot be used for training")
@@ -70,7 +70,7 @@ def history_model(spark: SparkSession, folder: str, params: ForestParams = Fores
 def scored_usable(spark: SparkSession, folder: str) -> DataFrame:
     """Usable history rows with their actual class ``label`` and ``Prediction``."""
     model = history_model(spark, folder)
-    usable = usable_rows(history(spark, folder))
+    usable = spread(usable_rows(history(spark, folder)))
     return model.score(usable).withColumn("label", delay_class("ArrDelay"))
 
 
@@ -129,7 +129,7 @@ def delay_class_counts(spark: SparkSession, folder: str) -> DataFrame:
 def score_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every history row with its actual class and the model's predicted class."""
     model = history_model(spark, folder)
-    scored = model.score(history(spark, folder))
+    scored = model.score(spread(history(spark, folder)))
     return scored.select(
         "Carrier", "FlightDate", "FlightNum", "Origin", "Dest", "CRSDepTime", "ArrDelay",
         delay_class("ArrDelay").alias("label"), "Prediction",
@@ -143,15 +143,14 @@ def sample_predictions(spark: SparkSession, folder: str, fraction: float = 0.001
 
 
 def compare_saved_copy(spark: SparkSession, model: DelayModel, flights: DataFrame, bundle: str) -> DataFrame:
-    """Save ``model`` over ``bundle``, load it again and compare both copies on ``flights``.
+    """Save ``model`` over ``bundle`` (replacing what is there), load it and compare on ``flights``.
 
     Returns one row: rows scored, rows whose predictions differ, and
     vocabulary values whose index differs between the copies.
     """
     model.save(bundle)
-    model.save(bundle)  # a second save must replace the first
     reloaded = DelayModel.load(bundle)
-    before = model.score(flights).withColumnRenamed("Prediction", "__before")
+    before = model.score(spread(flights)).withColumnRenamed("Prediction", "__before")
     both = reloaded.score(before)
     a = {(c, v): i for c, v, i in model.vocabulary()}
     b = {(c, v): i for c, v, i in reloaded.vocabulary()}
@@ -165,7 +164,7 @@ def compare_saved_copy(spark: SparkSession, model: DelayModel, flights: DataFram
 def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     """Save the session's trained bundle, reload it, and count differing predictions."""
     model = history_model(spark, folder)
-    return compare_saved_copy(spark, model, history(spark, folder), new_work_dir(spark, "models"))
+    return compare_saved_copy(spark, model, history(spark, folder), model.meta.get("path") or new_work_dir(spark, "models"))
 
 
 def train_reload_and_score(spark: SparkSession, training: DataFrame, params: ForestParams) -> DataFrame:
