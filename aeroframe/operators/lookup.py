@@ -1,9 +1,11 @@
 """Key lookups: route distances, stored responses and vocabulary membership.
 
-Lookup sides that are dimensions (distances, vocabularies) are broadcast
-after a bounded size check; sides that grow with the data (stored responses,
-polls) are joined with shuffles on the key, after reducing the probing side
-to distinct keys so a hot key is collapsed before it is shuffled.
+Lookup sides read from dimension tables (distances, airline profiles) are
+broadcast after a bounded size check; aggregated sides (vocabularies, the
+current store) are left to adaptive execution, which broadcasts them when
+their run-time size is small and shuffles otherwise. Probing sides are
+reduced to distinct keys before joining, so a hot key is collapsed before it
+is shuffled.
 """
 
 from __future__ import annotations
@@ -50,6 +52,9 @@ def unseen_category_requests(requests: DataFrame, vocabulary: DataFrame) -> Data
     """Requests per (column, value) that the training vocabulary does not know.
 
     Comparison is exact, so case and space variants of known codes are unseen.
+    The vocabulary is an aggregate, so its size is checked at run time by
+    adaptive execution, which broadcasts it when small instead of counting it
+    (and recomputing it) up front.
     """
     if "Route" not in requests.columns:
         requests = requests.withColumn("Route", route())
@@ -58,7 +63,7 @@ def unseen_category_requests(requests: DataFrame, vocabulary: DataFrame) -> Data
         .unpivot([], CATEGORY_COLUMNS, "column", "value")
         .where(F.col("value").isNotNull())
     )
-    known = sized_broadcast(vocabulary.select("column", "value"))
+    known = vocabulary.select("column", "value")
     return (
         values.join(known, ["column", "value"], "left_anti")
         .groupBy("column", "value")

@@ -65,11 +65,11 @@ def list_airlines(flights: DataFrame) -> DataFrame:
 def airline_fleet(flights: DataFrame) -> DataFrame:
     """Each carrier's distinct tail numbers (sorted, binary order) and their count.
 
-    Distinct (Carrier, TailNum) pairs are formed first, with partial
-    aggregation, so a busy carrier contributes its fleet, not its flights.
+    ``collect_set`` combines partially before the shuffle, so a busy carrier
+    contributes its fleet from each map task, not its flights.
     """
-    pairs = flights.where(F.col("Carrier").isNotNull()).select("Carrier", "TailNum").distinct()
-    fleet = pairs.groupBy("Carrier").agg(F.sort_array(F.collect_list("TailNum")).alias("TailNumbers"))
+    carriers = flights.where(F.col("Carrier").isNotNull())
+    fleet = carriers.groupBy("Carrier").agg(F.sort_array(F.collect_set("TailNum")).alias("TailNumbers"))
     return fleet.select("Carrier", F.size("TailNumbers").cast("bigint").alias("FleetCount"), "TailNumbers")
 
 

@@ -84,3 +84,25 @@ def test_training_and_serving_vectors_agree(spark, smallest):
     features = feature_pipeline(collect_labels(fit_category_index(M.history(spark, smallest))))
     r = feature_parity(features, flights, records).first()
     assert r.rows == flights.count() and r.mismatches == 0
+
+
+def test_regression_matches_least_squares(spark, smallest):
+    import numpy as np
+    from aeroframe.plans.request_jobs import fit_delay_regression, regress_delay
+    flights = M.history(spark, smallest).toPandas()
+    flights = flights.dropna(subset=["ArrDelay", "DepDelay", "Distance", "FlightDate"])
+    dates = pd_dates(flights["FlightDate"])
+    X = np.column_stack([np.ones(len(flights)), flights["DepDelay"], flights["Distance"], dates.day,
+                         dates.dayofweek + 1, dates.dayofyear]).astype(float)
+    coef, *_ = np.linalg.lstsq(X, flights["ArrDelay"].to_numpy(float), rcond=None)
+    model = fit_delay_regression(M.history(spark, smallest))
+    assert model.intercept == pytest.approx(coef[0], rel=1e-6, abs=1e-6)
+    assert list(model.coefficients) == pytest.approx(list(coef[1:]), rel=1e-6, abs=1e-9)
+    out = regress_delay(spark, smallest)
+    assert out.count() == spark.read.parquet(f"{smallest}/form_requests.parquet").count()
+    assert out.where("Delay IS NOT NULL AND (DepDelay IS NULL OR FlightDate IS NULL)").count() == 0
+
+
+def pd_dates(series):
+    import pandas as pd
+    return pd.to_datetime(series).dt
