@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeroframe.functions.delay import delay_class
 from aeroframe.session import sized_broadcast
 
 # Weather-delay histogram edges in minutes; the last bin is open-ended.
@@ -118,3 +119,37 @@ def weather_delay_histogram(flights: DataFrame, edges: Sequence[float] = WEATHER
         for i, (lo, hi) in enumerate(bins)
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+CLASS_SHARES = ["early_share", "slightly_early_share", "slightly_late_share", "very_late_share"]
+
+
+def carrier_delay_summary(flights: DataFrame) -> DataFrame:
+    """Per carrier: flights, flights with an arrival delay, mean delay and the share of each class.
+
+    Shares are over flights with a known arrival delay (null when there is
+    none). One aggregation with partial combining before the shuffle.
+    """
+    known = F.col("ArrDelay").isNotNull()
+    cls = delay_class("ArrDelay")
+    rated = F.count_if(known)
+    shares = [(F.count_if(cls == float(k)) / F.nullif(rated, F.lit(0))).alias(name) for k, name in enumerate(CLASS_SHARES)]
+    return flights.where(F.col("Carrier").isNotNull()).groupBy("Carrier").agg(
+        F.count(F.lit(1)).alias("flights"), rated.alias("rated"), F.avg("ArrDelay").alias("mean_arr_delay"), *shares
+    )
+
+
+def route_delay_summary(flights: DataFrame) -> DataFrame:
+    """Per directional route: flights, mean departure and arrival delay, share of very late arrivals."""
+    known = F.col("ArrDelay").isNotNull()
+    very_late = F.count_if(known & (F.col("ArrDelay") >= 30.0)) / F.nullif(F.count_if(known), F.lit(0))
+    return (
+        flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+        .groupBy("Origin", "Dest")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.avg("DepDelay").alias("mean_dep_delay"),
+            F.avg("ArrDelay").alias("mean_arr_delay"),
+            very_late.alias("very_late_share"),
+        )
+    )

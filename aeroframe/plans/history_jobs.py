@@ -173,6 +173,16 @@ def weather_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weather_delay_histogram(history(spark, folder))
 
 
+def carrier_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Arrival-delay profile of every carrier for the delays page."""
+    return reports.carrier_delay_summary(history(spark, folder))
+
+
+def route_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Delay profile of every directional route."""
+    return reports.route_delay_summary(history(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # tables registered as views under their names. Tests compare each job with it.
 
@@ -338,3 +348,20 @@ SELECT label, lower::DOUBLE AS lower,
        (SELECT count(*) FROM flight_history WHERE WeatherDelay >= b.lower AND WeatherDelay < b.upper) AS value
 FROM b
 """
+
+_CLASS_OF_ARRIVAL = "CASE WHEN ArrDelay < -15 THEN 0 WHEN ArrDelay < 0 THEN 1 WHEN ArrDelay < 30 THEN 2 ELSE 3 END"
+
+CARRIER_DELAY_PROFILE_SQL = f"""
+SELECT Carrier, count(*) AS flights, count(ArrDelay) AS rated, avg(ArrDelay) AS mean_arr_delay,
+       count(*) FILTER (WHERE {_CLASS_OF_ARRIVAL} = 0 AND ArrDelay IS NOT NULL) / nullif(count(ArrDelay), 0) AS early_share,
+       count(*) FILTER (WHERE {_CLASS_OF_ARRIVAL} = 1 AND ArrDelay IS NOT NULL) / nullif(count(ArrDelay), 0) AS slightly_early_share,
+       count(*) FILTER (WHERE {_CLASS_OF_ARRIVAL} = 2 AND ArrDelay IS NOT NULL) / nullif(count(ArrDelay), 0) AS slightly_late_share,
+       count(*) FILTER (WHERE {_CLASS_OF_ARRIVAL} = 3 AND ArrDelay IS NOT NULL) / nullif(count(ArrDelay), 0) AS very_late_share
+FROM flight_history WHERE Carrier IS NOT NULL GROUP BY Carrier
+"""
+
+ROUTE_DELAY_PROFILE_SQL = """
+SELECT Origin, Dest, count(*) AS flights, avg(DepDelay) AS mean_dep_delay, avg(ArrDelay) AS mean_arr_delay,
+       count(*) FILTER (WHERE ArrDelay >= 30) / nullif(count(ArrDelay), 0) AS very_late_share
+FROM flight_history WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest
+"""

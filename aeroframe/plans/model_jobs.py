@@ -126,6 +126,17 @@ def delay_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def prediction_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Usable training rows per (actual class, predicted class), all 16 pairs, zeros included."""
+    s = scored_usable(spark, folder)
+    pairs = [(a, p) for a in range(4) for p in range(4)]
+    wide = s.agg(*[F.count_if((F.col("label") == float(a)) & (F.col("Prediction") == float(p))).alias(f"c{a}{p}")
+                   for a, p in pairs])
+    rows = [F.struct(F.lit(float(a)).alias("label"), F.lit(float(p)).alias("Prediction"), F.col(f"c{a}{p}").alias("flights"))
+            for a, p in pairs]
+    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
 def score_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every history row with its actual class and the model's predicted class."""
     model = history_model(spark, folder)

@@ -36,6 +36,14 @@ def test_accuracy_and_distribution_agree(spark, smallest, report):
     assert all(counts[k] == dist.get(k, 0) for k in counts)
 
 
+def test_confusion_adds_up_to_the_report(spark, smallest, report):
+    pairs = M.prediction_confusion(spark, smallest).collect()
+    assert len(pairs) == 16
+    for r in report:
+        assert sum(p.flights for p in pairs if p.label == r["class"]) == r.label_count
+        assert sum(p.flights for p in pairs if p.Prediction == r["class"]) == r.predicted_count
+
+
 def test_reloaded_bundle_scores_the_same(spark, smallest):
     r = M.save_and_reload_model(spark, smallest).first()
     assert r.rows == M.history(spark, smallest).count()

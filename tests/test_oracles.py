@@ -33,6 +33,8 @@ CASES = [
     (H.airline_profile, H.FLEET_WITH_PROFILE_SQL),
     (H.manufacturer_totals, H.AIRPLANES_PER_MANUFACTURER_SQL),
     (H.weather_delay_histogram, H.WEATHER_DELAY_BINS_SQL),
+    (H.carrier_delay_summary, H.CARRIER_DELAY_PROFILE_SQL),
+    (H.route_delay_summary, H.ROUTE_DELAY_PROFILE_SQL),
     (R.coerce_requests, R.COERCED_FORM_FIELDS_SQL),
     (R.with_calendar, R.REQUEST_CALENDAR_SQL),
     (R.read_distances, R.ONE_DISTANCE_PER_PAIR_SQL),
