@@ -114,3 +114,24 @@ def test_regression_matches_least_squares(spark, smallest):
 def pd_dates(series):
     import pandas as pd
     return pd.to_datetime(series).dt
+
+
+def test_held_out_accuracy_beats_the_majority_class(spark, smallest):
+    usable = usable_rows(M.history(spark, smallest))
+    train_rows, held_out = usable.randomSplit([0.8, 0.2], seed=7)
+    model = M.train(train_rows, ForestParams())
+    scored = model.score(held_out).withColumn("label", delay_class("ArrDelay"))
+    stats = scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("Prediction")).alias("ok")).first()
+    largest = scored.groupBy("label").count().agg(F.max("count")).first()[0]
+    assert stats.ok / stats.n > largest / stats.n
+
+
+def test_training_laws_hold_on_odd_rows(spark, data_root):
+    import os
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("odd tables are not present")
+    rows = M.train_delay_model(spark, odd).collect()
+    usable = sum(r.label_count for r in rows)
+    assert sum(r.predicted_count for r in rows) == usable == usable_rows(M.history(spark, odd)).count()
+    assert rows[0].training_accuracy >= max(r.label_count for r in rows) / usable - 0.01
