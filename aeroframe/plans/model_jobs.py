@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 _MODELS: dict[tuple, DelayModel] = {}
 
 
-def _fingerprint(path: str) -> tuple:
+def fingerprint(path: str) -> tuple:
     """Identity of a table file or folder: its path and, when local, size and time."""
     local = path[len("file:"):] if path.startswith("file:") else path
     if os.path.exists(local):
@@ -61,7 +61,7 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
 
 def history_model(spark: SparkSession, folder: str, params: ForestParams = ForestParams(), refit: bool = False) -> DelayModel:
     """The session's trained and reloaded model for the history in ``folder``."""
-    key = (_fingerprint(table_path(folder, "flight_history")), params)
+    key = (fingerprint(table_path(folder, "flight_history")), params)
     if refit or key not in _MODELS:
         _MODELS[key] = fit_and_save(spark, history(spark, folder), params)
     return _MODELS[key]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeroframe.plans import requests as enrichment
-from aeroframe.plans.model_jobs import history_model
+from aeroframe.plans.model_jobs import fingerprint, history_model
 from aeroframe.plans.request_jobs import distance_lookup
 from aeroframe.session import new_work_dir, table_path, use_utc
 from aeroframe.sources import messages, store
@@ -90,13 +90,25 @@ def read_request_stream(spark: SparkSession, folder: str, run_dir: str | None =
     return spark.read.schema(schema).parquet(f"{run}/records")
 
 
+_SCORING_RUNS: dict[tuple, ScoringPaths] = {}
+
+
 def run_scoring(spark: SparkSession, folder: str, run_dir: str | None = None) -> ScoringPaths:
-    """Score the request records of ``folder`` as a stream until none are left."""
+    """Score the request records of ``folder`` as a stream until none are left.
+
+    A session keeps one checkpoint (and so one store) per record source and
+    model, as a running service does: a later call restarts the stream from
+    that checkpoint and scores only records that arrived since.
+    """
     use_utc(spark)
     model = history_model(spark, folder)
-    paths = ScoringPaths(run_dir or new_work_dir(spark, "scoring"))
-    records = messages.record_stream(spark, table_path(folder, "request_messages"))
+    source = table_path(folder, "request_messages")
+    key = (fingerprint(source), id(model))
+    paths = ScoringPaths(run_dir) if run_dir else _SCORING_RUNS.get(key) or ScoringPaths(new_work_dir(spark, "scoring"))
+    records = messages.record_stream(spark, source)
     run_to_end(start_scoring(records, model, paths))
+    if not run_dir:
+        _SCORING_RUNS[key] = paths
     return paths
 
 
