@@ -23,6 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -164,12 +165,25 @@ def needed_bins(labels: list[list[str]], max_bins: int) -> int:
 def train(training: DataFrame, params: ForestParams = ForestParams(), delay_col: str = "ArrDelay") -> DelayModel:
     """Fit vocabularies and the forest on ``training`` (usable rows, repeats counted).
 
-    The vocabulary pass aggregates partially before its shuffle; the forest
-    makes its own passes and keeps its binned copy of the data, checkpointing
-    node ids every ``checkpoint_interval`` iterations when the session has a
-    checkpoint folder, so a lost executor does not replay the whole fit.
+    Only the seven model inputs are read, and they are cached (memory, then
+    disk) for the fit: the vocabulary pass and the forest's metadata,
+    split-finding and binning passes all read them. The vocabulary pass
+    aggregates partially before its shuffle; the forest keeps its own binned
+    copy of the data and checkpoints node ids every ``checkpoint_interval``
+    iterations when the session has a checkpoint folder, so a lost executor
+    does not replay the whole fit. A lost cached block is recomputed from the
+    scan.
     """
-    training = spread(training)
+    inputs = dict.fromkeys([delay_col, "DepDelay", "Distance", "FlightDate", "Carrier", "Origin", "Dest"])
+    training = spread(training.select(*inputs)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _fit(training, params, delay_col)
+    finally:
+        training.unpersist()
+
+
+def _fit(training: DataFrame, params: ForestParams, delay_col: str) -> DelayModel:
+    """Vocabularies, then the pipeline with the forest, over cached training columns."""
     labels = collect_labels(fit_category_index(training))
     rule = label_bucketizer("ArrDelay", "label")
     labelled = apply_label_rule(rule, training, delay_col, LABEL)
