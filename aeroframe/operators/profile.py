@@ -128,19 +128,15 @@ def history_delay_classes(df: DataFrame) -> DataFrame:
 
 
 def category_cardinality(vocabulary: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:
-    """Vocabulary size and needed forest bins per category column, then 'all'."""
-    sizes = vocabulary.groupBy("column").agg(F.count(F.lit(1)).alias("values"))
-    order = {c: i for i, c in enumerate(CATEGORY_COLUMNS)}
-    present = F.create_map(*[x for c in CATEGORY_COLUMNS for x in (F.lit(c), F.lit(order[c]))])
-    full = (
-        vocabulary.sparkSession.createDataFrame([(c,) for c in CATEGORY_COLUMNS], "column string")
-        .join(sizes, "column", "left")
-        .select("column", F.coalesce("values", F.lit(0)).cast("bigint").alias("values"))
-    )
-    per_column = full.withColumn("needed_bins", F.col("values") + 1)
-    overall = per_column.agg(
-        F.lit("all").alias("column"),
-        F.max("values").alias("values"),
-        F.greatest(F.lit(max_bins).cast("bigint"), F.max("needed_bins")).alias("needed_bins"),
-    )
-    return per_column.unionByName(overall).orderBy(F.coalesce(present[F.col("column")], F.lit(len(order))))
+    """Vocabulary size and needed forest bins per category column, then 'all'.
+
+    ``vocabulary`` has one row per (column, value). One aggregation counts
+    every column's values, so a column with no values still gets a row (0).
+    """
+    sizes = vocabulary.agg(*[F.count_if(F.col("column") == c).alias(c) for c in CATEGORY_COLUMNS])
+    largest = F.greatest(*[F.col(c) for c in CATEGORY_COLUMNS])
+    rows = [F.struct(F.lit(c).alias("column"), F.col(c).alias("values"), (F.col(c) + 1).alias("needed_bins"))
+            for c in CATEGORY_COLUMNS]
+    rows.append(F.struct(F.lit("all").alias("column"), largest.alias("values"),
+                         F.greatest(F.lit(max_bins).cast("bigint"), largest + 1).alias("needed_bins")))
+    return sizes.select(F.explode(F.array(*rows)).alias("r")).select("r.*")

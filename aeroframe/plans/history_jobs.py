@@ -10,7 +10,7 @@ from aeroframe.functions.route import route
 from aeroframe.operators import paging, profile, reports
 from aeroframe.plans.model import feature_arrays, feature_pipeline
 from aeroframe.plans.model_jobs import history
-from aeroframe.plans.vocabulary import collect_labels
+from aeroframe.plans.vocabulary import category_counts, collect_labels
 from aeroframe.plans.vocabulary import fit_category_index as rank_categories
 from aeroframe.session import new_work_dir, read_table, use_utc
 from aeroframe.sources.history import ingest_history as write_partitioned
@@ -72,7 +72,7 @@ def fit_category_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_cardinality(spark: SparkSession, folder: str) -> DataFrame:
     """Vocabulary sizes and the forest bins they need."""
-    return profile.category_cardinality(rank_categories(history(spark, folder)))
+    return profile.category_cardinality(category_counts(history(spark, folder)))
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
