@@ -135,3 +135,42 @@ def test_training_laws_hold_on_odd_rows(spark, data_root):
     usable = sum(r.label_count for r in rows)
     assert sum(r.predicted_count for r in rows) == usable == usable_rows(M.history(spark, odd)).count()
     assert rows[0].training_accuracy >= max(r.label_count for r in rows) / usable - 0.01
+
+
+def forest_walk(bundle: str, vectors):
+    """Predictions by walking the saved forest's node table: sum of normalized leaf counts, argmax."""
+    import glob
+
+    import numpy as np
+    import pandas as pd
+
+    (stage,) = glob.glob(f"{bundle}/pipeline/stages/*RandomForest*")
+    nodes = pd.read_parquet(f"{stage}/data")
+    trees = {}
+    for tree_id, group in nodes.groupby("treeID"):
+        trees[tree_id] = {n["id"]: n for n in group["nodeData"]}
+    votes = np.zeros((len(vectors), 4))
+    for tree in trees.values():
+        for i, x in enumerate(vectors):
+            node = tree[0]
+            while node["leftChild"] >= 0:
+                split = node["split"]
+                v = x[split["featureIndex"]]
+                cut = split["leftCategoriesOrThreshold"]
+                if split["numCategories"] < 0:
+                    left = v <= cut[0]  # NaN compares false and goes right
+                else:
+                    left = v in set(cut)
+                node = tree[node["leftChild"] if left else node["rightChild"]]
+            stats = np.asarray(node["impurityStats"], dtype=float)
+            votes[i, : len(stats)] += stats / stats.sum()
+    return votes.argmax(axis=1).astype(float)
+
+
+def test_scores_match_an_independent_tree_walk(spark, smallest):
+    model = M.history_model(spark, smallest)
+    flights = M.history(spark, smallest)
+    rows = model.score(model.feature_arrays(flights)).select("features", "Prediction").collect()
+    walked = forest_walk(model.meta["path"], [r.features for r in rows])
+    assert len(rows) == flights.count()
+    assert [r.Prediction for r in rows] == list(walked)
