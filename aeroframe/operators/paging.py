@@ -89,6 +89,23 @@ def search(
     return page(matches, order_by, start, end).withColumn("total", F.lit(total).cast("bigint"))
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int, n: int, order_by: Sequence[str]) -> DataFrame:
-    """A seeded Bernoulli sample, then its first ``n`` rows in the given order."""
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed).orderBy(*ascending(order_by)).limit(n)
+def hash_sample(df: DataFrame, fraction: float, seed: int, key: Sequence[str]) -> DataFrame:
+    """Rows whose seeded hash of ``key`` falls below ``fraction``.
+
+    Unlike a Bernoulli sample, the choice depends only on each row's key
+    values, not on partition layout, so it is repeatable on any cluster.
+    Rows with equal keys are chosen together.
+    """
+    bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in key]), F.lit(1_000_000))
+    return df.where(bucket < F.lit(int(round(fraction * 1_000_000))))
+
+
+def sample_rows(df: DataFrame, fraction: float, seed: int, n: int, order_by: Sequence[str],
+                key: Sequence[str] | None = None) -> DataFrame:
+    """A seeded sample, then its first ``n`` rows in the given order.
+
+    Without ``key`` the sample is Spark's seeded Bernoulli sample; with
+    ``key`` it is the layout-independent ``hash_sample``.
+    """
+    sampled = hash_sample(df, fraction, seed, key) if key else df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    return sampled.orderBy(*ascending(order_by)).limit(n)

@@ -23,3 +23,33 @@ def write_messages_to_kafka(messages: DataFrame, servers: str, topic: str) -> No
         .option("topic", topic)
         .save()
     )
+
+
+def upsert_to_cassandra(responses: DataFrame, keyspace: str, table: str) -> None:
+    """Write responses to a Cassandra table whose primary key is the request id.
+
+    Cassandra writes are upserts by primary key, so a replayed micro-batch
+    overwrites its own rows. Needs the Cassandra connector on the classpath.
+    """
+    (
+        responses.write.format("org.apache.spark.sql.cassandra")
+        .option("keyspace", keyspace)
+        .option("table", table)
+        .mode("append")
+        .save()
+    )
+
+
+def append_to_mongodb(responses: DataFrame, uri: str, database: str, collection: str) -> None:
+    """Insert responses as documents; a repeated request id becomes another document.
+
+    Needs the MongoDB connector on the classpath.
+    """
+    (
+        responses.write.format("mongodb")
+        .option("connection.uri", uri)
+        .option("database", database)
+        .option("collection", collection)
+        .mode("append")
+        .save()
+    )

@@ -202,3 +202,12 @@ def test_stamps_fill_only_missing_values(spark):
     v4 = re.compile(r"^[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}$")
     assert all(v4.match(r.UUID) and r.stamped for r in out[1:]) and out[1].UUID != out[2].UUID
     assert out[1].Timestamp == out[2].Timestamp is not None
+
+
+def test_hash_sample_ignores_partition_layout(spark):
+    df = spark.range(5000).withColumnRenamed("id", "k")
+    a = {r.k for r in paging.hash_sample(df.repartition(3), 0.1, 18, ["k"]).collect()}
+    b = {r.k for r in paging.hash_sample(df.repartition(7), 0.1, 18, ["k"]).collect()}
+    assert a == b and 300 < len(a) < 700
+    first = paging.sample_rows(df.repartition(5), 0.1, 18, 6, ["k"], key=["k"]).collect()
+    assert [r.k for r in first] == sorted(a)[:6]

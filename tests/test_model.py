@@ -174,3 +174,10 @@ def test_scores_match_an_independent_tree_walk(spark, smallest):
     walked = forest_walk(model.meta["path"], [r.features for r in rows])
     assert len(rows) == flights.count()
     assert [r.Prediction for r in rows] == list(walked)
+
+
+def test_accuracy_agrees_with_the_ml_evaluator(spark, smallest, report):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+    scored = M.scored_usable(spark, smallest)
+    evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="Prediction", metricName="accuracy")
+    assert evaluator.evaluate(scored) == pytest.approx(report[0].training_accuracy)
