@@ -23,14 +23,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeroframe.functions.delay import label_bucketizer
 from aeroframe.plans.vocabulary import collect_labels, fit_category_index, indexer_models
 from aeroframe.schemas import CATEGORY_COLUMNS, DEFAULT_MAX_BINS, REQUIRED_TRAINING_COLUMNS
-from aeroframe.session import spread
+from aeroframe.session import spread_for_passes
 
 # Internal columns the model adds; all are dropped from scored output.
 ROUTE = "f_route"
@@ -165,21 +164,23 @@ def needed_bins(labels: list[list[str]], max_bins: int) -> int:
 def train(training: DataFrame, params: ForestParams = ForestParams(), delay_col: str = "ArrDelay") -> DelayModel:
     """Fit vocabularies and the forest on ``training`` (usable rows, repeats counted).
 
-    Only the seven model inputs are read, and they are cached (memory, then
-    disk) for the fit: the vocabulary pass and the forest's metadata,
-    split-finding and binning passes all read them. The vocabulary pass
-    aggregates partially before its shuffle; the forest keeps its own binned
+    Only the seven model inputs are read. The vocabulary pass and the
+    forest's metadata, split-finding and binning passes all read them; an
+    input narrower than the cluster is spread and cached for those passes,
+    a wide one is scanned again by each (see ``spread_for_passes``). The
+    vocabulary pass aggregates partially before its shuffle; the forest keeps its own binned
     copy of the data and checkpoints node ids every ``checkpoint_interval``
     iterations when the session has a checkpoint folder, so a lost executor
     does not replay the whole fit. A lost cached block is recomputed from the
     scan.
     """
     inputs = dict.fromkeys([delay_col, "DepDelay", "Distance", "FlightDate", "Carrier", "Origin", "Dest"])
-    training = spread(training.select(*inputs)).persist(StorageLevel.MEMORY_AND_DISK)
+    training, cached = spread_for_passes(training.select(*inputs))
     try:
         return _fit(training, params, delay_col)
     finally:
-        training.unpersist()
+        if cached:
+            training.unpersist()
 
 
 def _fit(training: DataFrame, params: ForestParams, delay_col: str) -> DelayModel:
