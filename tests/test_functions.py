@@ -7,11 +7,10 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from aeroframe.functions.calendar import calendar_columns, parse_flight_date
 from aeroframe.functions.delay import bucketize_delay, delay_class, delay_label
-from aeroframe.functions.requests import MESSAGE_JSON_OPTIONS, coerce_requests, encode_message, stamp_requests
+from aeroframe.functions.requests import coerce_requests, encode_message, stamp_requests
 from aeroframe.functions.route import route
 from aeroframe.functions.store_types import to_store_types
 from aeroframe.operators import lookup, paging, profile
