@@ -124,7 +124,7 @@ def history_delay_classes(df: DataFrame) -> DataFrame:
     counts = df.groupBy(delay_class("ArrDelay").alias("ArrDelayBucket")).agg(F.count(F.lit(1)).alias("flights"))
     # At most five rows remain, so one window over all of them is cheap.
     total = F.sum("flights").over(Window.partitionBy())
-    return counts.withColumn("share", F.col("flights") / total)
+    return counts.withColumn("share", F.try_divide(F.col("flights"), total))
 
 
 def category_cardinality(vocabulary: DataFrame, max_bins: int = DEFAULT_MAX_BINS) -> DataFrame:

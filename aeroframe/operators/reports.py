@@ -133,7 +133,7 @@ def carrier_delay_summary(flights: DataFrame) -> DataFrame:
     known = F.col("ArrDelay").isNotNull()
     cls = delay_class("ArrDelay")
     rated = F.count_if(known)
-    shares = [(F.count_if(cls == float(k)) / F.nullif(rated, F.lit(0))).alias(name) for k, name in enumerate(CLASS_SHARES)]
+    shares = [F.try_divide(F.count_if(cls == float(k)), rated).alias(name) for k, name in enumerate(CLASS_SHARES)]
     return flights.where(F.col("Carrier").isNotNull()).groupBy("Carrier").agg(
         F.count(F.lit(1)).alias("flights"), rated.alias("rated"), F.avg("ArrDelay").alias("mean_arr_delay"), *shares
     )
@@ -142,7 +142,7 @@ def carrier_delay_summary(flights: DataFrame) -> DataFrame:
 def route_delay_summary(flights: DataFrame) -> DataFrame:
     """Per directional route: flights, mean departure and arrival delay, share of very late arrivals."""
     known = F.col("ArrDelay").isNotNull()
-    very_late = F.count_if(known & (F.col("ArrDelay") >= 30.0)) / F.nullif(F.count_if(known), F.lit(0))
+    very_late = F.try_divide(F.count_if(known & (F.col("ArrDelay") >= 30.0)), F.count_if(known))
     return (
         flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
         .groupBy("Origin", "Dest")

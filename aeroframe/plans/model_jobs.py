@@ -87,7 +87,7 @@ def class_report(scored: DataFrame) -> DataFrame:
         ]
     wide = scored.agg(*aggs, F.count_if(F.col("label") == F.col("Prediction")).alias("correct"),
                       F.count(F.lit(1)).alias("rows"))
-    accuracy = F.col("correct") / F.col("rows")
+    accuracy = F.try_divide(F.col("correct"), F.col("rows"))
     rows = [
         F.struct(F.lit(k).alias("class"), F.col(f"l{k}").alias("label_count"),
                  F.col(f"p{k}").alias("predicted_count"), accuracy.alias("training_accuracy"))
@@ -106,7 +106,7 @@ def training_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Share of usable training rows whose predicted class equals the actual class."""
     s = scored_usable(spark, folder)
     wide = s.agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label") == F.col("Prediction")).alias("correct"))
-    return wide.select("rows", "correct", (F.col("correct") / F.col("rows")).alias("accuracy"))
+    return wide.select("rows", "correct", F.try_divide(F.col("correct"), F.col("rows")).alias("accuracy"))
 
 
 def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
