@@ -10,21 +10,25 @@ from aeroframe.plans.model import feature_arrays
 from aeroframe.sources import messages
 
 
-def feature_parity(features: PipelineModel, flights: DataFrame, records: DataFrame, id_col: str = "flight_id") -> DataFrame:
-    """Compare training vectors of ``flights`` with serving vectors of ``records``.
+def feature_parity(features: PipelineModel, flights: DataFrame, message_col: str = "message") -> DataFrame:
+    """Compare each flight's training vector with the vector of its own request message.
 
-    Each record's UUID is the text of its flight's ``id_col``. Serving vectors
-    come from the scoring path: decode, drop quarantined records, then the
-    model's feature stages. One row: ``rows`` (records) and ``mismatches``
-    (records whose vector differs in any slot, or whose flight is missing).
+    ``flights`` carries, in ``message_col``, the message the producer wrote
+    for that flight. The serving vector comes from the scoring path: decode,
+    quarantine check, then the model's feature stages. Both vectors are built
+    in the same row, so the check is one narrow pass with no join. One row:
+    ``rows`` (messages) and ``mismatches`` (messages quarantined, or whose
+    vector differs in any slot).
     """
-    training = feature_arrays(features, flights).select(
-        F.col(id_col).cast("string").alias("UUID"), F.col("features").alias("training")
-    )
-    requests = messages.valid_requests(messages.split_records(records))
-    serving = feature_arrays(features, requests).select("UUID", F.col("features").alias("serving"))
-    joined = serving.join(training, "UUID", "left")
-    return joined.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~F.col("training").eqNullSafe(F.col("serving"))).alias("mismatches"),
+    tagged = feature_arrays(features, flights).withColumnRenamed("features", "training")
+    records = tagged.select(
+        "training",
+        F.lit(0).alias("msg_partition"),
+        F.lit(0).cast("bigint").alias("msg_offset"),
+        F.current_timestamp().alias("msg_time"),
+        F.col(message_col).cast("binary").alias("value"),
     )
+    flat = messages.request_fields(messages.split_records(records), carry=["training"])
+    both = feature_arrays(features, flat)
+    differs = F.col("reason").isNotNull() | ~F.col("training").eqNullSafe(F.col("features"))
+    return both.agg(F.count(F.lit(1)).alias("rows"), F.count_if(differs).alias("mismatches"))

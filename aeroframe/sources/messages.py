@@ -113,13 +113,20 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
-    """Records with their text, parsed struct and JSON-object flag."""
-    text = value_text()
-    staged = records.select(*POSITION, "msg_time", text.alias("raw"))
+    """Records with their text, parsed struct and JSON-object flag.
+
+    Columns other than ``value`` are carried along unchanged.
+    """
+    staged = records.withColumn("raw", value_text()).drop("value")
     staged = staged.withColumn("msg", parse_message(F.col("raw")))
     return staged.withColumn("is_object", is_json_object(F.col("raw"), F.col("msg")))
 
 
+def request_fields(split: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Every record's flat request columns and quarantine ``reason``, plus ``carry`` columns."""
+    return split.select(*carry, "reason", *[F.col(f"msg.{c}").alias(c) for c in FLAT_REQUEST_FIELDS])
+
+
 def decode_requests(records: DataFrame) -> DataFrame:
     """Decode every record; ``corrupt`` flags records that did not parse cleanly.
 

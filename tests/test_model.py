@@ -81,17 +81,15 @@ def test_separable_label_is_learned_exactly(spark, smallest):
 def test_training_and_serving_vectors_agree(spark, smallest):
     from aeroframe.functions.calendar import calendar_columns
     flights = usable_rows(M.history(spark, smallest), ["DepDelay", "Distance", "FlightDate", "Carrier", "Origin", "Dest"])
-    flights = flights.withColumn("flight_id", F.monotonically_increasing_id()).checkpoint()
     cal = calendar_columns("FlightDate", monday=0)
-    records = flights.select(
-        F.lit(0).alias("msg_partition"), F.col("flight_id").alias("msg_offset"), F.current_timestamp().alias("msg_time"),
-        F.to_json(F.struct("Origin", "Dest", "Carrier", "FlightNum", F.col("flight_id").cast("string").alias("UUID"),
-                           cal["DayOfWeek"].alias("DayOfWeek"), "DepDelay", "Distance",
-                           F.date_format("FlightDate", "yyyy-MM-dd").alias("FlightDate"))).cast("binary").alias("value"),
-    )
+    message = F.to_json(F.struct("Origin", "Dest", "Carrier", "FlightNum", F.expr("uuid()").alias("UUID"),
+                                 cal["DayOfWeek"].alias("DayOfWeek"), "DepDelay", "Distance",
+                                 F.date_format("FlightDate", "yyyy-MM-dd").alias("FlightDate")))
     features = feature_pipeline(collect_labels(fit_category_index(M.history(spark, smallest))))
-    r = feature_parity(features, flights, records).first()
+    r = feature_parity(features, flights.withColumn("message", message)).first()
     assert r.rows == flights.count() and r.mismatches == 0
+    broken = flights.withColumn("message", F.lit('{"Origin": "X"'))
+    assert feature_parity(features, broken).first().mismatches == flights.count()
 
 
 def test_regression_matches_least_squares(spark, smallest):
