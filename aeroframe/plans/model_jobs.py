@@ -12,7 +12,7 @@ import logging
 import os
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroframe.functions.delay import delay_class, delay_label
@@ -137,6 +137,20 @@ def prediction_confusion(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+FEATURE_NAMES = ["DepDelay", "Distance", "DayOfMonth", "DayOfWeek", "DayOfYear",
+                 "Carrier_index", "Origin_index", "Dest_index", "Route_index"]
+
+
+def feature_importances(spark: SparkSession, folder: str) -> DataFrame:
+    """The forest's importance of each of the nine features, largest first."""
+    forest = history_model(spark, folder).pipeline.stages[-1]
+    weights = forest.featureImportances.toArray().tolist()
+    rows = [(name, float(w)) for name, w in zip(FEATURE_NAMES, weights)]
+    table = spark.createDataFrame(rows, "feature string, importance double")
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("feature")))
+    return table.withColumn("rank", rank.cast("int"))
+
+
 def score_flights(spark: SparkSession, folder: str) -> DataFrame:
     """Every history row with its actual class and the model's predicted class."""
     model = history_model(spark, folder)

@@ -193,6 +193,28 @@ def fit_delay_regression(flights: DataFrame):
     return lr.fit(assembled)
 
 
+def delay_regression_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit quality of the delay regression on its training rows: rows, RMSE, MAE and R squared.
+
+    The residual statistics are one distributed aggregation over the fitted
+    rows.
+    """
+    flights = history(spark, folder)
+    model = fit_delay_regression(flights)
+    rows = usable_rows(flights.withColumns(calendar_columns("FlightDate", monday=1)), ["ArrDelay", *NUMERIC_FEATURES])
+    fitted = model.transform(VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="f_numeric").transform(rows))
+    err = F.col("ArrDelay") - F.col("Delay")
+    stats = fitted.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.sum(err * err).alias("sse"),
+        F.var_pop("ArrDelay").alias("var"),
+    )
+    return stats.select("rows", "rmse", "mae",
+                        (F.lit(1.0) - F.try_divide(F.col("sse"), F.col("var") * F.col("rows"))).alias("r2"))
+
+
 def regress_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted arrival delay in minutes for every form request."""
     model = fit_delay_regression(history(spark, folder))

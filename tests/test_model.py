@@ -179,3 +179,26 @@ def test_accuracy_agrees_with_the_ml_evaluator(spark, smallest, report):
     scored = M.scored_usable(spark, smallest)
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="Prediction", metricName="accuracy")
     assert evaluator.evaluate(scored) == pytest.approx(report[0].training_accuracy)
+
+
+def test_regression_quality_matches_least_squares(spark, smallest):
+    import numpy as np
+    from aeroframe.plans.request_jobs import delay_regression_quality
+    flights = M.history(spark, smallest).toPandas().dropna(subset=["ArrDelay", "DepDelay", "Distance", "FlightDate"])
+    dates = pd_dates(flights["FlightDate"])
+    X = np.column_stack([np.ones(len(flights)), flights["DepDelay"], flights["Distance"], dates.day,
+                         dates.dayofweek + 1, dates.dayofyear]).astype(float)
+    y = flights["ArrDelay"].to_numpy(float)
+    coef, *_ = np.linalg.lstsq(X, y, rcond=None)
+    resid = y - X @ coef
+    q = delay_regression_quality(spark, smallest).first()
+    assert q.rows == len(y)
+    assert q.rmse == pytest.approx(np.sqrt(np.mean(resid ** 2)), rel=1e-6)
+    assert q.r2 == pytest.approx(1 - np.sum(resid ** 2) / np.sum((y - y.mean()) ** 2), rel=1e-6)
+
+
+def test_feature_importances_cover_the_nine_features(spark, smallest):
+    rows = M.feature_importances(spark, smallest).collect()
+    assert [r["rank"] for r in rows] == list(range(1, 10))
+    assert sum(r.importance for r in rows) == pytest.approx(1.0)
+    assert rows[0].feature == "DepDelay"
