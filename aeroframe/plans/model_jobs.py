@@ -53,8 +53,8 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
     log.info("unusable training rows: %s", report)
     if on_invalid == "error" and report["any"] > 0:
         raise ValueError(f"{report['any']} history rows cannot be used for training")
+    bundle = new_work_dir(spark, "models")  # also sets the checkpoint folder the fit uses
     model = train(usable_rows(flights), params)
-    bundle = new_work_dir(spark, "models")
     model.save(bundle)
     return DelayModel.load(bundle)
 
@@ -194,8 +194,8 @@ def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_reload_and_score(spark: SparkSession, training: DataFrame, params: ForestParams) -> DataFrame:
     """Train on ``training``, save the bundle, and score ``training`` with the reloaded copy only."""
-    fitted = train(training, params)
     bundle = new_work_dir(spark, "models")
+    fitted = train(training, params)
     fitted.save(bundle)
     return DelayModel.load(bundle).score(training)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a lookup side may have before a join stops
 # broadcasting it and falls back to a shuffled join.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
