@@ -40,6 +40,11 @@ def flights_per_airplane(flights: DataFrame) -> DataFrame:
     Elements sort by FlightDate, then Carrier, FlightNum, Origin and Dest,
     nulls first in each field. The sort key leads each struct for
     ``sort_array`` and is then moved into the published field order.
+
+    Each map task contributes a partial list per airplane, but the result is
+    by definition one array per airplane, so an airplane's flights must fit
+    in one row; for airplanes with very long histories page through
+    ``search`` on TailNum instead.
     """
     keyed = F.struct("FlightDate", "Carrier", "FlightNum", "Origin", "Dest")
     grouped = flights.where(F.col("TailNum").isNotNull()).groupBy("TailNum").agg(
