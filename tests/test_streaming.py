@@ -96,3 +96,16 @@ def test_publish_stream_matches_batch_publish(spark, smallest, scratch):
     assert streamed.count() == batch.count()
     assert rows_of_spark(streamed.select(*cols)) == rows_of_spark(batch.select(*cols))
     assert streamed.where(~keyed).count() == 0
+
+
+def test_service_trigger_scores_and_previews(spark, smallest, scratch, capsys):
+    model = M.history_model(spark, smallest)
+    paths = ScoringPaths(f"{scratch}/service")
+    records = messages.record_stream(spark, os.path.join(smallest, "request_messages.parquet"))
+    query = start_scoring(records, model, paths, available_now=False, processing_time="1 second", preview_rows=3)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert read_store(spark, paths).count() > 0
+    assert "Identifier" in capsys.readouterr().out
