@@ -8,9 +8,11 @@ fitting again.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import logging
 import os
-from dataclasses import replace
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from aeroframe.functions.delay import delay_class, delay_label
 from aeroframe.operators.paging import sample_rows
 from aeroframe.operators.profile import history_audit
 from aeroframe.plans.model import DelayModel, ForestParams, train, usable_rows
-from aeroframe.session import new_work_dir, spread, table_path, use_utc
+from aeroframe.session import new_work_dir, shared_dir, spread, table_path, use_utc
 from aeroframe.sources.history import read_history
 
 log = logging.getLogger(__name__)
@@ -42,8 +44,18 @@ def history(spark: SparkSession, folder: str) -> DataFrame:
     return read_history(spark, table_path(folder, "flight_history"))
 
 
-def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams, on_invalid: str = "skip") -> DelayModel:
-    """Audit the history, train on usable rows, save the bundle and load it back.
+def bundle_dir(spark: SparkSession, history_path: str, params: ForestParams) -> str:
+    """The bundle folder of one history table and forest setting.
+
+    Retraining the same table with the same setting replaces that bundle.
+    """
+    key = json.dumps([os.path.abspath(history_path) if "://" not in history_path else history_path, asdict(params)])
+    return f"{shared_dir(spark)}/aeroframe/bundles/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+
+
+def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams, on_invalid: str = "skip",
+                 bundle: str | None = None) -> DelayModel:
+    """Audit the history, train on usable rows, save the bundle (replacing it) and load it back.
 
     The null profile and the per-column count of unusable rows are logged.
     With ``on_invalid='error'`` any unusable row stops the job before fitting.
@@ -53,7 +65,7 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
     log.info("unusable training rows: %s", report)
     if on_invalid == "error" and report["any"] > 0:
         raise ValueError(f"{report['any']} history rows cannot be used for training")
-    bundle = new_work_dir(spark, "models")  # also sets the checkpoint folder the fit uses
+    bundle = bundle or new_work_dir(spark, "models")  # resolving it also sets the fit's checkpoint folder
     model = train(usable_rows(flights), params)
     model.save(bundle)
     return DelayModel.load(bundle)
@@ -61,9 +73,10 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
 
 def history_model(spark: SparkSession, folder: str, params: ForestParams = ForestParams(), refit: bool = False) -> DelayModel:
     """The session's trained and reloaded model for the history in ``folder``."""
-    key = (fingerprint(table_path(folder, "flight_history")), params)
+    path = table_path(folder, "flight_history")
+    key = (fingerprint(path), params)
     if refit or key not in _MODELS:
-        _MODELS[key] = fit_and_save(spark, history(spark, folder), params)
+        _MODELS[key] = fit_and_save(spark, history(spark, folder), params, bundle=bundle_dir(spark, path, params))
     return _MODELS[key]
 
 
