@@ -365,3 +365,26 @@ SELECT Origin, Dest, count(*) AS flights, avg(DepDelay) AS mean_dep_delay, avg(A
        count(*) FILTER (WHERE ArrDelay >= 30) / nullif(count(ArrDelay), 0) AS very_late_share
 FROM flight_history WHERE Origin IS NOT NULL AND Dest IS NOT NULL GROUP BY Origin, Dest
 """
+
+FEATURE_VECTOR_OF_EACH_FLIGHT_SQL = f"""
+WITH v AS ({_CATEGORY_VALUES}),
+c AS (SELECT "column", value, count(*) AS n FROM v WHERE value IS NOT NULL GROUP BY ALL),
+vocab AS (SELECT "column", value, (row_number() OVER (PARTITION BY "column" ORDER BY n DESC, value) - 1) AS idx,
+                 count(*) OVER (PARTITION BY "column") AS size FROM c),
+sizes AS (SELECT "column", max(size) AS size FROM vocab GROUP BY ALL),
+f AS (SELECT Carrier, FlightDate, FlightNum, Origin, Dest, DepDelay, Distance, Origin || '-' || Dest AS Route
+      FROM flight_history)
+SELECT Carrier, FlightDate, FlightNum, Origin, Dest,
+       [coalesce(DepDelay, 'nan'::DOUBLE), coalesce(Distance, 'nan'::DOUBLE),
+        coalesce(dayofmonth(FlightDate)::DOUBLE, 'nan'::DOUBLE), coalesce(isodow(FlightDate)::DOUBLE, 'nan'::DOUBLE),
+        coalesce(dayofyear(FlightDate)::DOUBLE, 'nan'::DOUBLE),
+        coalesce((SELECT idx FROM vocab WHERE "column" = 'Carrier' AND value = f.Carrier),
+                 (SELECT size FROM sizes WHERE "column" = 'Carrier'))::DOUBLE,
+        coalesce((SELECT idx FROM vocab WHERE "column" = 'Origin' AND value = f.Origin),
+                 (SELECT size FROM sizes WHERE "column" = 'Origin'))::DOUBLE,
+        coalesce((SELECT idx FROM vocab WHERE "column" = 'Dest' AND value = f.Dest),
+                 (SELECT size FROM sizes WHERE "column" = 'Dest'))::DOUBLE,
+        coalesce((SELECT idx FROM vocab WHERE "column" = 'Route' AND value = f.Route),
+                 (SELECT size FROM sizes WHERE "column" = 'Route'))::DOUBLE] AS features
+FROM f
+"""

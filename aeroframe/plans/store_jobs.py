@@ -175,3 +175,63 @@ c AS (
     FROM r)
 SELECT msg_partition, msg_offset, msg_time, reason, raw FROM c WHERE reason IS NOT NULL
 """
+
+RECORD_TEXT_SQL = """
+SELECT msg_partition, msg_offset, msg_time, CASE WHEN value IS NOT NULL THEN decode(value) END AS value_text
+FROM request_messages
+"""
+
+DOCUMENTS_PER_WRITE_SQL = """
+SELECT batch_id, Identifier AS UUID, Origin, Dest, Carrier, Route, FlightDate, DayOfWeek, DayOfYear, DayOfMonth,
+       DepDelay, Distance, SearchTimestamp AS "Timestamp", Prediction
+FROM response_log
+"""
+
+# Message fields typed as the decoder types them: a number for numeric fields
+# (NaN allowed), text for text fields, an ISO timestamp or date for the two
+# time fields; anything else is null and marks the record corrupt.
+_FIELD_TYPES = {
+    "Origin": "text", "Dest": "text", "Carrier": "text", "FlightNum": "text", "UUID": "text",
+    "DayOfWeek": "int", "DayOfYear": "int", "DayOfMonth": "int", "DepDelay": "double", "Distance": "double",
+    "Timestamp": "timestamp", "FlightDate": "date",
+}
+
+
+def _typed_field(name: str, kind: str) -> tuple[str, str]:
+    """(value expression, 'field fails its type' expression) for one message field."""
+    t = f"json_type(jv, '$.{name}')"
+    present = f"({t} IS NOT NULL AND {t} <> 'NULL')"
+    nan = rf"regexp_matches(raw, '\"{name}\"\s*:\s*NaN')"
+    if kind == "text":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string(jv, '$.{name}') END", f"({present} AND {t} <> 'VARCHAR')"
+    if kind == "int":
+        ok = f"{t} IN ('BIGINT', 'UBIGINT') AND try_cast(json_extract_string(jv, '$.{name}') AS INTEGER) IS NOT NULL"
+        return f"CASE WHEN {ok} THEN json_extract_string(jv, '$.{name}')::INTEGER END", f"({present} AND NOT ({ok}))"
+    if kind == "double":
+        ok = f"{t} IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+        value = f"CASE WHEN {nan} THEN 'nan'::DOUBLE WHEN {ok} THEN json_extract_string(jv, '$.{name}')::DOUBLE END"
+        return value, f"({present} AND NOT ({ok}) AND NOT {nan})"
+    cast = "TIMESTAMP" if kind == "timestamp" else "DATE"
+    ok = f"{t} = 'VARCHAR' AND try_cast(json_extract_string(jv, '$.{name}') AS {cast}) IS NOT NULL"
+    return f"CASE WHEN {ok} THEN json_extract_string(jv, '$.{name}')::{cast} END", f"({present} AND NOT ({ok}))"
+
+
+_TYPED = {name: _typed_field(name, kind) for name, kind in _FIELD_TYPES.items()}
+_OBJECT = "(coalesce(json_valid(j), false) AND json_type(jv) = 'OBJECT')"
+_SAFE = f"SELECT *, CASE WHEN coalesce(json_valid(j), false) THEN j ELSE '{{}}' END AS jv FROM ({_RECORDS})"
+
+DECODED_RECORDS_SQL = f"""
+WITH r AS ({_SAFE})
+SELECT msg_partition, msg_offset,
+       {", ".join(f"CASE WHEN {_OBJECT} THEN {v} END AS {'\"Timestamp\"' if n == 'Timestamp' else n}" for n, (v, _) in _TYPED.items())},
+       (value IS NULL OR octet_length(value) = 0 OR NOT {_OBJECT}
+        OR {" OR ".join(f"coalesce({_OBJECT} AND {bad}, false)" for _, bad in _TYPED.values())}) AS corrupt
+FROM r
+"""
+
+FLAT_REQUESTS_SQL = f"""
+WITH r AS ({_SAFE})
+SELECT msg_partition, msg_offset,
+       {", ".join(f"{v} AS {'\"Timestamp\"' if n == 'Timestamp' else n}" for n, (v, _) in _TYPED.items() if n != "FlightNum")}
+FROM r WHERE value IS NOT NULL AND octet_length(value) > 0 AND {_OBJECT}
+"""

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from aeroframe.streaming import jobs as J
+
 from aeroframe.plans import history_jobs as H
 from aeroframe.plans import request_jobs as R
 from aeroframe.plans import store_jobs as S
@@ -51,6 +53,9 @@ CASES = [
     (S.project_responses, S.KEYED_STORE_ROWS_SQL),
     (S.to_store_types, S.STORE_TYPED_ROWS_SQL),
     (S.quarantine_bad_messages, S.QUARANTINED_RECORDS_SQL),
+    (S.decode_requests, S.DECODED_RECORDS_SQL),
+    (S.flatten_requests, S.FLAT_REQUESTS_SQL),
+    (H.assemble_features, H.FEATURE_VECTOR_OF_EACH_FLIGHT_SQL),
 ]
 
 
@@ -65,3 +70,11 @@ def folder(request, data_root):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
+
+
+STREAM_CASES = [(J.read_request_stream, S.RECORD_TEXT_SQL), (J.append_responses, S.DOCUMENTS_PER_WRITE_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
+def test_stream_job_matches_reference_sql(spark, folder, job, sql):
+    assert_same(job(spark, folder), duck(folder), sql)
