@@ -388,3 +388,10 @@ SELECT Carrier, FlightDate, FlightNum, Origin, Dest,
                  (SELECT size FROM sizes WHERE "column" = 'Route'))::DOUBLE] AS features
 FROM f
 """
+
+PARTITIONED_COPY_SQL = """
+SELECT ArrDelay, CRSArrTime, CRSDepTime, Carrier, DayOfMonth, DayOfWeek, DayOfYear, DepDelay, Dest, Distance,
+       FlightDate, FlightNum, Origin, TailNum, DepTime, AirTime, WeatherDelay,
+       year(FlightDate)::INTEGER AS Year, month(FlightDate)::INTEGER AS Month
+FROM flight_history
+"""

@@ -56,6 +56,7 @@ CASES = [
     (S.decode_requests, S.DECODED_RECORDS_SQL),
     (S.flatten_requests, S.FLAT_REQUESTS_SQL),
     (H.assemble_features, H.FEATURE_VECTOR_OF_EACH_FLIGHT_SQL),
+    (H.ingest_history, H.PARTITIONED_COPY_SQL),
 ]
 
 
