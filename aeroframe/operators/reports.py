@@ -10,26 +10,33 @@ from pyspark.sql import functions as F
 
 from aeroframe.functions.delay import delay_class
 from aeroframe.session import sized_broadcast
+from aeroframe.sources.history import PARTITION_COLUMNS, on_date
 
 # Weather-delay histogram edges in minutes; the last bin is open-ended.
 WEATHER_EDGES = [0.0, 15.0, 30.0, 60.0, 120.0, 240.0, math.inf]
 
 
 def flight_detail(flights: DataFrame, carrier: str, date: str, number: str) -> DataFrame:
-    """Every record of one flight, matched exactly on carrier, date and number."""
-    match = (
-        (F.col("Carrier") == F.lit(carrier))
-        & (F.col("FlightDate") == F.lit(date).cast("date"))
-        & (F.col("FlightNum") == F.lit(number))
-    )
+    """Every record of one flight, matched exactly on carrier, date and number.
+
+    On the partitioned history copy only the flight's month folder is read.
+    """
+    match = (F.col("Carrier") == F.lit(carrier)) & on_date(flights, date) & (F.col("FlightNum") == F.lit(number))
     return flights.where(match).select("Carrier", "Origin", "Dest", "TailNum", "FlightDate", "AirTime", "Distance")
 
 
 def monthly_totals(flights: DataFrame) -> DataFrame:
-    """Flights per calendar month of FlightDate (rows without a date are not counted)."""
+    """Flights per calendar month of FlightDate (rows without a date are not counted).
+
+    On the partitioned history copy the month comes from the folder names.
+    """
+    if set(PARTITION_COLUMNS) <= set(flights.columns):
+        keys = [F.col("Year"), F.col("Month")]
+    else:
+        keys = [F.year("FlightDate").alias("Year"), F.month("FlightDate").alias("Month")]
     return (
         flights.where(F.col("FlightDate").isNotNull())
-        .groupBy(F.year("FlightDate").alias("Year"), F.month("FlightDate").alias("Month"))
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("total_flights"))
     )
 

@@ -14,7 +14,7 @@ from aeroframe.plans.vocabulary import category_counts, collect_labels
 from aeroframe.plans.vocabulary import fit_category_index as rank_categories
 from aeroframe.session import new_work_dir, read_table, use_utc
 from aeroframe.sources.history import ingest_history as write_partitioned
-from aeroframe.sources.history import read_ingested_history
+from aeroframe.sources.history import on_date, read_ingested_history
 
 FLIGHT_KEY = ["Carrier", "FlightDate", "FlightNum", "Origin", "Dest"]
 PREVIEW_ORDER = ["FlightDate", "CRSDepTime", "Carrier", "FlightNum", "Origin", "Dest"]
@@ -107,7 +107,7 @@ def first_flight_key(flights: DataFrame) -> tuple[str, str, str]:
 def flight_detail(spark: SparkSession, folder: str, carrier: str | None = None, date: str | None = None,
                   number: str | None = None) -> DataFrame:
     """Every record of one flight; without a key, the first flight of the history."""
-    flights = history(spark, folder)
+    flights = history(spark, folder, keep_partitions=True)
     if carrier is None or date is None or number is None:
         carrier, date, number = first_flight_key(flights)
     return reports.flight_detail(flights, carrier, date, number)
@@ -115,9 +115,11 @@ def flight_detail(spark: SparkSession, folder: str, carrier: str | None = None,
 
 def search_flights(spark: SparkSession, folder: str, filters: dict | None = None, start: int = 0, end: int = 15) -> DataFrame:
     """One page of flights matching every given filter, with the total match count."""
-    flights = history(spark, folder)
-    if filters and "FlightDate" in filters and filters["FlightDate"] is not None:
-        filters = {**filters, "FlightDate": F.lit(filters["FlightDate"]).cast("date")}
+    flights = history(spark, folder, keep_partitions=True)
+    if filters and filters.get("FlightDate") is not None:
+        day = filters["FlightDate"]
+        flights = flights.where(on_date(flights, day))
+        filters = {k: v for k, v in filters.items() if k != "FlightDate"}
     cols = ["Carrier", "FlightNum", "Origin", "Dest", "FlightDate", "DepTime", "TailNum", "AirTime", "Distance"]
     out = paging.search(flights.select(*cols), filters, SEARCH_ORDER, start, end)
     return out.select("position", *cols, "total")
@@ -138,7 +140,7 @@ def search_airplanes(spark: SparkSession, folder: str, filters: dict | None = No
 
 def monthly_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Flights per calendar month."""
-    return reports.monthly_totals(history(spark, folder))
+    return reports.monthly_totals(history(spark, folder, keep_partitions=True))
 
 
 def flights_per_airplane(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,10 +38,14 @@ def fingerprint(path: str) -> tuple:
     return (path,)
 
 
-def history(spark: SparkSession, folder: str) -> DataFrame:
-    """The flight history table of ``folder`` under the fixed schema."""
+def history(spark: SparkSession, folder: str, keep_partitions: bool = False) -> DataFrame:
+    """The flight history table of ``folder`` under the fixed schema.
+
+    With ``keep_partitions``, a Year/Month-partitioned copy keeps those two
+    columns for pruning.
+    """
     use_utc(spark)
-    return read_history(spark, table_path(folder, "flight_history"))
+    return read_history(spark, table_path(folder, "flight_history"), keep_partitions)
 
 
 def bundle_dir(spark: SparkSession, history_path: str, params: ForestParams) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -61,3 +63,22 @@ def test_batch_and_stream_scoring_agree(spark, smallest, scratch):
     joined = batch.join(streamed, batch.UUID == streamed.Identifier)
     assert streamed.count() == published
     assert joined.where("Prediction != streamed").count() == 0
+
+
+def test_reports_prune_the_partitioned_copy(spark, smallest, scratch):
+    copy = f"{scratch}/tables"
+    os.makedirs(copy)
+    H.ingest_history(spark, smallest, f"{copy}/flight_history.parquet")
+    flat = rows_of_spark(H.flight_detail(spark, smallest))
+    pruned = H.flight_detail(spark, copy)
+    assert rows_of_spark(pruned) == flat
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        pruned.explain()
+    partition_filters = buffer.getvalue().split("PartitionFilters: [")[1].split("]")[0]
+    assert "Year" in partition_filters and "Month" in partition_filters
+    assert rows_of_spark(H.monthly_totals(spark, copy)) == rows_of_spark(H.monthly_totals(spark, smallest))
+    day = spark.read.parquet(f"{smallest}/flight_history.parquet").where("FlightDate IS NOT NULL").first().FlightDate
+    a = H.search_flights(spark, copy, {"FlightDate": day.isoformat()}, 0, 50)
+    b = H.search_flights(spark, smallest, {"FlightDate": day.isoformat()}, 0, 50)
+    assert rows_of_spark(a) == rows_of_spark(b) and a.count() > 0
