@@ -69,6 +69,8 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
     log.info("unusable training rows: %s", report)
     if on_invalid == "error" and report["any"] > 0:
         raise ValueError(f"{report['any']} history rows cannot be used for training")
+    if report["usable"] == 0:
+        raise ValueError("the history has no usable rows to train on")
     bundle = bundle or new_work_dir(spark, "models")  # resolving it also sets the fit's checkpoint folder
     model = train(usable_rows(flights), params)
     model.save(bundle)

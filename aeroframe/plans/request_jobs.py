@@ -187,6 +187,8 @@ def fit_delay_regression(flights: DataFrame):
     """
     rows = flights.withColumns(calendar_columns("FlightDate", monday=1))
     rows = usable_rows(rows, ["ArrDelay", *NUMERIC_FEATURES])
+    if rows.limit(1).count() == 0:
+        raise ValueError("the history has no rows with ArrDelay and all five numeric features")
     assembled = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="f_numeric").transform(rows)
     lr = LinearRegression(featuresCol="f_numeric", labelCol="ArrDelay", predictionCol="Delay", solver="normal",
                           regParam=0.0, elasticNetParam=0.0, fitIntercept=True, standardization=False)

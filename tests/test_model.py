@@ -202,3 +202,12 @@ def test_feature_importances_cover_the_nine_features(spark, smallest):
     assert [r["rank"] for r in rows] == list(range(1, 10))
     assert sum(r.importance for r in rows) == pytest.approx(1.0)
     assert rows[0].feature == "DepDelay"
+
+
+def test_empty_history_is_refused_before_fitting(spark, smallest):
+    empty = M.history(spark, smallest).limit(0)
+    with pytest.raises(ValueError, match="no usable rows"):
+        M.fit_and_save(spark, empty, ForestParams(num_trees=2))
+    from aeroframe.plans.request_jobs import fit_delay_regression
+    with pytest.raises(ValueError, match="no rows"):
+        fit_delay_regression(empty)
