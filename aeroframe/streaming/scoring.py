@@ -63,17 +63,15 @@ class ScoringPaths:
         return f"{self.root}/quarantine"
 
 
-def score_records(model: DelayModel, records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(scored responses with positions, quarantined records) of a batch of records.
+def score_split(model: DelayModel, split: DataFrame) -> DataFrame:
+    """Scored responses, with positions, of the records that are not quarantined.
 
-    Calendar fields are derived again from FlightDate (Monday = 1) by the
-    model's feature stage; DepDelay and Distance are used as sent.
+    Calendar fields are derived again from FlightDate (Monday = 1), as the
+    model's feature stage does; DepDelay and Distance are used as sent.
     """
-    split = messages.split_records(records)
-    requests = messages.valid_requests(split)
-    scored = model.score(requests)
+    scored = model.score(messages.valid_requests(split))
     calendar = calendar_columns("FlightDate", monday=1)
-    responses = scored.select(
+    return scored.select(
         *STORE_ORDER,
         F.col("UUID").alias("Identifier"),
         "Origin", "Dest", "Carrier", route().alias("Route"), "FlightDate",
@@ -82,17 +80,26 @@ def score_records(model: DelayModel, records: DataFrame) -> tuple[DataFrame, Dat
         F.col("Timestamp").alias("SearchTimestamp"),
         "Prediction",
     )
-    return responses, messages.quarantined(split)
+
+
+def score_records(model: DelayModel, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(scored responses with positions, quarantined records) of a batch of records."""
+    split = messages.split_records(records)
+    return score_split(model, split), messages.quarantined(split)
 
 
 def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0):
-    """The ``foreachBatch`` body: score once, then write every sink replay-safely."""
+    """The ``foreachBatch`` body: parse and score once, then write every sink replay-safely.
+
+    The parsed batch feeds the quarantine and the scoring; the scored batch
+    feeds the monitor log and the store. Both are cached for the batch only.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        responses, bad = score_records(model, batch)
-        responses = responses.persist()
+        split = messages.split_records(batch).persist()
+        responses = score_split(model, split).persist()
         try:
-            store.write_batch(bad, paths.quarantine, batch_id)
+            store.write_batch(messages.quarantined(split), paths.quarantine, batch_id)
             store.write_batch(responses, paths.monitor, batch_id)
             latest = store.latest_per_key(responses, "Identifier", STORE_ORDER)
             store.write_batch(latest, paths.store, batch_id)
@@ -101,6 +108,7 @@ def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0):
             log.info("scored micro-batch %s", batch_id)
         finally:
             responses.unpersist()
+            split.unpersist()
 
     return write
 
