@@ -82,3 +82,41 @@ def test_reports_prune_the_partitioned_copy(spark, smallest, scratch):
     a = H.search_flights(spark, copy, {"FlightDate": day.isoformat()}, 0, 50)
     b = H.search_flights(spark, smallest, {"FlightDate": day.isoformat()}, 0, 50)
     assert rows_of_spark(a) == rows_of_spark(b) and a.count() > 0
+
+
+ENRICHED_FIELDS_SQL = r"""
+WITH p AS (SELECT *, trim(FlightDate) AS t FROM form_requests),
+d AS (SELECT *, try_cast(CASE
+        WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2}$') THEN t
+        WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
+             THEN substr(t, 1, 10)
+        WHEN regexp_matches(t, '^\d{8}$') THEN substr(t, 1, 4) || '-' || substr(t, 5, 2) || '-' || substr(t, 7, 2)
+      END AS DATE) AS fd FROM p),
+l AS (SELECT Origin, Dest, max(Distance) AS Distance FROM route_distances GROUP BY ALL)
+SELECT d.request_id, d.submitted_at, d.Origin, d.Dest, d.Carrier, d.FlightNum, fd AS FlightDate,
+       dayofyear(fd)::INTEGER AS DayOfYear, dayofmonth(fd)::INTEGER AS DayOfMonth, isodow(fd)::INTEGER AS DayOfWeek,
+       CASE WHEN regexp_matches(trim(d.DepDelay), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
+            THEN try_cast(trim(d.DepDelay) AS DOUBLE) END AS DepDelay,
+       coalesce(l.Distance, 0.0) AS Distance
+FROM d LEFT JOIN l ON d.Origin = l.Origin AND d.Dest = l.Dest
+WHERE fd IS NOT NULL
+"""
+
+
+def test_published_rows_match_the_enrichment_sql(spark, sf001, scratch):
+    from tests.compare import duck
+    published = R.publish(spark, sf001, f"{scratch}/pub")
+    cols = ["Origin", "Dest", "Carrier", "FlightNum", "FlightDate", "DayOfYear", "DayOfMonth", "DayOfWeek",
+            "DepDelay", "Distance"]
+    con = duck(sf001)
+    expected = con.execute(ENRICHED_FIELDS_SQL).df()
+    expected["FlightDate"] = expected["FlightDate"].dt.date
+    got = published.toPandas()
+    assert len(got) == len(expected)
+    from tests.compare import canon
+    key = lambda frame: sorted(tuple(canon(v) for v in row) for row in frame[cols].itertuples(index=False))
+    assert key(got) == key(expected)
+    supplied = expected[expected.request_id.notna()]
+    assert set(supplied.request_id) <= set(got.UUID)
+    stamped = got[~got.UUID.isin(set(expected.request_id.dropna()))]
+    assert len(stamped) == expected.request_id.isna().sum() and stamped.UUID.is_unique
