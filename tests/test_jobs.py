@@ -120,3 +120,10 @@ def test_published_rows_match_the_enrichment_sql(spark, sf001, scratch):
     assert set(supplied.request_id) <= set(got.UUID)
     stamped = got[~got.UUID.isin(set(expected.request_id.dropna()))]
     assert len(stamped) == expected.request_id.isna().sum() and stamped.UUID.is_unique
+
+
+def test_command_line_runs_a_table_job(spark, smallest, scratch):
+    from aeroframe.__main__ import main
+    main(["run", "airline_fleet", "--tables", smallest, "--out", f"{scratch}/fleet"])
+    written = spark.read.parquet(f"{scratch}/fleet")
+    assert rows_of_spark(written) == rows_of_spark(H.airline_fleet(spark, smallest))
