@@ -185,7 +185,7 @@ def route_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.route_delay_summary(history(spark, folder))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over the
 # tables registered as views under their names. Tests compare each job with it.
 
 _NULLS_LAST = ", ".join(f"{c} NULLS LAST" for c in PREVIEW_ORDER)

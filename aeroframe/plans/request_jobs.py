@@ -228,7 +228,7 @@ def regress_delay(spark: SparkSession, folder: str) -> DataFrame:
                          F.when(complete, F.col("Delay")).alias("Delay"))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over the
 # tables registered as views under their names. Tests compare each job with it.
 
 _PARSED_DATE = r"""try_cast(CASE

@@ -103,7 +103,7 @@ def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.quarantined(messages.split_records(request_messages(spark, folder)))
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, over the
+# Expected-result SQL (DuckDB dialect) stating what the jobs above return, over the
 # tables registered as views under their names. Tests compare each job with it.
 
 _CURRENT = """

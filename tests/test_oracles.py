@@ -1,4 +1,4 @@
-"""Each job compared with its reference SQL on whole tables (sf0.01 and the odd tables)."""
+"""Each job compared with its expected-result SQL on whole tables (sf0.01 and the odd tables)."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ def folder(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, folder, job, sql):
+def test_job_matches_expected_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
 
 
@@ -77,5 +77,5 @@ STREAM_CASES = [(J.read_request_stream, S.RECORD_TEXT_SQL), (J.append_responses,
 
 
 @pytest.mark.parametrize("job,sql", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
-def test_stream_job_matches_reference_sql(spark, folder, job, sql):
+def test_stream_job_matches_expected_sql(spark, folder, job, sql):
     assert_same(job(spark, folder), duck(folder), sql)
