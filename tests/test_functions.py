@@ -163,6 +163,7 @@ def _records(spark, texts):
 
 
 def test_decode_permissive(spark):
+    # Made-up request records, several deliberately broken.
     texts = ['{oops', '{"UUID":"b","DepDelay":"x","Origin":"ATL"}', '{"UUID":"c","Distance":0,"DepDelay":NaN}', "", None,
              '[1,2]', '{"UUID":"d","Timestamp":"2016-12-22T21:00:50.617583","FlightDate":"2017-05-28"}']
     rows = messages.decode_requests(_records(spark, texts)).orderBy("msg_offset").collect()
@@ -177,6 +178,7 @@ def test_decode_permissive(spark):
 
 
 def test_encode_round_trip_keeps_nulls_and_microseconds(spark):
+    # A made-up enriched request.
     row = ("ATL", "MIA", "AA", None, "u-1", 3, 193, 12, None, 594.0, dt.datetime(2018, 7, 12, 1, 2, 3, 456789),
            dt.date(2018, 7, 12))
     schema = ("Origin string, Dest string, Carrier string, FlightNum string, UUID string, DayOfWeek int, DayOfYear int, "

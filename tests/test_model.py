@@ -88,7 +88,7 @@ def test_training_and_serving_vectors_agree(spark, smallest):
     features = feature_pipeline(collect_labels(fit_category_index(M.history(spark, smallest))))
     r = feature_parity(features, flights.withColumn("message", message)).first()
     assert r.rows == flights.count() and r.mismatches == 0
-    broken = flights.withColumn("message", F.lit('{"Origin": "X"'))
+    broken = flights.withColumn("message", F.lit('{"Origin": "X"'))  # deliberately truncated, made up for the test
     assert feature_parity(features, broken).first().mismatches == flights.count()
 
 

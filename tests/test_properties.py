@@ -43,6 +43,7 @@ def test_every_accepted_date_form_parses_to_its_date(spark):
 
 def test_impossible_and_malformed_dates_are_null(spark):
     rng = random.Random(RNG_SEED + 1)
+    # Made-up malformed date texts, then random junk.
     bad = ["2016-02-30", "2015-02-29", "2016-13-01", "2016-00-10", "20160230", "2016-4-1", "16-04-01",
            "2016/04/01", "04/01/2016", "2016-04-01T24:00:00", "2016-04-01 junk", "T2016-04-01", "n/a"]
     bad += ["".join(rng.choice("0123456789-T:/ ") for _ in range(rng.randrange(1, 14))) for _ in range(200)]
