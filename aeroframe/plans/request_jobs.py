@@ -20,7 +20,7 @@ from aeroframe.plans.model import usable_rows
 from aeroframe.plans.model_jobs import history, history_model
 from aeroframe.plans.vocabulary import collect_labels, fit_category_index, indexer_models
 from aeroframe.schemas import CATEGORY_COLUMNS, NUMERIC_FEATURES
-from aeroframe.session import new_work_dir, read_table, use_utc
+from aeroframe.session import new_work_dir, read_table, table_exists, use_utc
 from aeroframe.sources import distances as distance_source
 from aeroframe.sources.sinks import write_messages
 
@@ -86,9 +86,14 @@ def apply_category_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stamp_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Stamp every request with an id and a time once, write it, and read it back."""
+    """Stamp every request with an id and a time once, write it, and read it back.
+
+    When ``out_path`` already holds a completed stamped table, it is returned
+    as it is: stamps are made once, so a rerun gives the same ids.
+    """
     out = out_path or new_work_dir(spark, "stamped")
-    request_functions.stamp_requests(form_requests(spark, folder)).write.mode("overwrite").parquet(out)
+    if not table_exists(spark, out):
+        request_functions.stamp_requests(form_requests(spark, folder)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -97,13 +102,16 @@ def publish(spark: SparkSession, folder: str, run_dir: str | None = None) -> Dat
 
     Layout under ``run_dir``: ``requests`` (the durable stamped rows),
     ``quarantine`` (rows whose flight date does not parse) and ``topic`` (one
-    JSON message per line). Returns the durable rows.
+    JSON message per line). A rerun on the same ``run_dir`` reuses the
+    durable rows, so ids are stamped once and the topic is rewritten with the
+    same messages. Returns the durable rows.
     """
     run = run_dir or new_work_dir(spark, "publish")
-    raw = form_requests(spark, folder)
-    enrichment.unparsed_requests(raw).write.mode("overwrite").parquet(f"{run}/quarantine")
-    enriched = enrichment.with_message(enrichment.enrich(raw, distance_lookup(spark, folder)))
-    enriched.write.mode("overwrite").parquet(f"{run}/requests")
+    if not table_exists(spark, f"{run}/requests"):
+        raw = form_requests(spark, folder)
+        enrichment.unparsed_requests(raw).write.mode("overwrite").parquet(f"{run}/quarantine")
+        enriched = enrichment.with_message(enrichment.enrich(raw, distance_lookup(spark, folder)))
+        enriched.write.mode("overwrite").parquet(f"{run}/requests")
     durable = spark.read.parquet(f"{run}/requests")
     write_messages(durable, f"{run}/topic")
     return durable

@@ -84,3 +84,13 @@ def test_document_naming(spark, smallest):
     assert "Identifier" in keyed.columns and "SearchTimestamp" in keyed.columns
     assert "UUID" in document.columns and "Timestamp" in document.columns
     assert document.count() == keyed.count()
+
+
+def test_rerun_of_a_publish_keeps_its_stamps(spark, smallest, scratch):
+    first = sorted(r.UUID for r in R.publish(spark, smallest, f"{scratch}/pub").collect())
+    second = sorted(r.UUID for r in R.publish(spark, smallest, f"{scratch}/pub").collect())
+    assert first == second
+    topic = sorted(r.value for r in spark.read.text(f"{scratch}/pub/topic").collect())
+    assert len(topic) == len(first)
+    again = sorted(r.UUID for r in R.stamp_requests(spark, smallest, f"{scratch}/stamped").collect())
+    assert again == sorted(r.UUID for r in R.stamp_requests(spark, smallest, f"{scratch}/stamped").collect())
