@@ -17,10 +17,10 @@ from aeroframe.functions.route import route
 from aeroframe.operators import lookup
 from aeroframe.plans import requests as enrichment
 from aeroframe.plans.model import usable_rows
-from aeroframe.plans.model_jobs import history, history_model
+from aeroframe.plans.model_jobs import fingerprint, history, history_model
 from aeroframe.plans.vocabulary import collect_labels, fit_category_index, indexer_models
 from aeroframe.schemas import CATEGORY_COLUMNS, NUMERIC_FEATURES
-from aeroframe.session import new_work_dir, read_table, table_exists, use_utc
+from aeroframe.session import new_work_dir, read_table, table_exists, table_path, use_utc
 from aeroframe.sources import distances as distance_source
 from aeroframe.sources.sinks import write_messages
 
@@ -203,6 +203,17 @@ def fit_delay_regression(flights: DataFrame):
     return lr.fit(assembled)
 
 
+_REGRESSIONS: dict[tuple, object] = {}
+
+
+def history_regression(spark: SparkSession, folder: str):
+    """The session's delay regression for the history in ``folder`` (fitted once)."""
+    key = fingerprint(table_path(folder, "flight_history"))
+    if key not in _REGRESSIONS:
+        _REGRESSIONS[key] = fit_delay_regression(history(spark, folder))
+    return _REGRESSIONS[key]
+
+
 def delay_regression_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Fit quality of the delay regression on its training rows: rows, RMSE, MAE and R squared.
 
@@ -210,7 +221,7 @@ def delay_regression_quality(spark: SparkSession, folder: str) -> DataFrame:
     rows.
     """
     flights = history(spark, folder)
-    model = fit_delay_regression(flights)
+    model = history_regression(spark, folder)
     rows = usable_rows(flights.withColumns(calendar_columns("FlightDate", monday=1)), ["ArrDelay", *NUMERIC_FEATURES])
     fitted = model.transform(VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="f_numeric").transform(rows))
     err = F.col("ArrDelay") - F.col("Delay")
@@ -227,7 +238,7 @@ def delay_regression_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def regress_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted arrival delay in minutes for every form request."""
-    model = fit_delay_regression(history(spark, folder))
+    model = history_regression(spark, folder)
     requests = enrichment.enrich(form_requests(spark, folder), distance_lookup(spark, folder), keep_unparsed=True)
     assembled = VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="f_numeric", handleInvalid="keep").transform(requests)
     scored = model.transform(assembled)
