@@ -88,15 +88,42 @@ def request_status(polls: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def prediction_lookup(polls: DataFrame, current: DataFrame) -> DataFrame:
+# A key with more rows than this on the probing side of a join is treated as
+# hot: its matches are broadcast instead of shuffled to a single task.
+HOT_KEY_ROWS = 1_000_000
+
+
+def join_hot_keys_apart(left: DataFrame, right: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Left join ``left`` to ``right`` (one row per ``key``), keeping hot keys off one task.
+
+    Keys with more than ``hot_rows`` rows on the left are found with a count
+    that combines partially before its shuffle. Their few right-side rows are
+    broadcast to the hot left rows; every other row takes the ordinary
+    shuffled join, which then has no dominant key; rows with a null key skip
+    the shuffle. The hot-key list holds at most ``rows / hot_rows`` keys, and
+    its size is checked before broadcast.
+    """
+    keyed = left.where(F.col(key).isNotNull())
+    hot = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > hot_rows).select(key)
+    hot = sized_broadcast(hot)
+    cold_part = keyed.join(hot, key, "left_anti").join(right, key, "left")
+    hot_right = F.broadcast(right.join(hot, key, "left_semi"))
+    hot_part = keyed.join(hot, key, "left_semi").join(hot_right, key, "left")
+    # Null keys never match; joining them to an empty broadcast side keeps
+    # them from all hashing to one shuffle partition.
+    null_part = left.where(F.col(key).isNull()).join(F.broadcast(right.where(F.lit(False))), key, "left")
+    return cold_part.unionByName(hot_part).unionByName(null_part)
+
+
+def prediction_lookup(polls: DataFrame, current: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Answer every poll with status, stored prediction and its label.
 
-    Statuses are resolved once per distinct id, then joined back to the polls;
-    the join back has one row per id on its right side, and adaptive
-    execution splits a poll key that is hot.
+    Statuses are resolved once per distinct id, then joined back to the
+    polls; ids polled very often are joined back by broadcast (see
+    ``join_hot_keys_apart``).
     """
     status = request_status(polls.where(F.col("request_id") != ""), current)
-    joined = polls.join(status, "request_id", "left")
+    joined = join_hot_keys_apart(polls, status, "request_id", hot_rows)
     return joined.select(
         "poll_id",
         "request_id",

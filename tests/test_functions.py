@@ -212,3 +212,14 @@ def test_hash_sample_ignores_partition_layout(spark):
     assert a == b and 300 < len(a) < 700
     first = paging.sample_rows(df.repartition(5), 0.1, 18, 6, ["k"], key=["k"]).collect()
     assert [r.k for r in first] == sorted(a)[:6]
+
+
+def test_hot_polled_ids_are_joined_apart_with_the_same_answers(spark):
+    current = spark.createDataFrame([("a", 2.0), ("b", 0.0)], "Identifier string, Prediction double")
+    # Made-up polls: id "a" is polled far more often than the others.
+    polls = [(i, "a") for i in range(50)] + [(100, "b"), (101, "zz"), (102, None), (103, "")]
+    df = spark.createDataFrame(polls, "poll_id long, request_id string")
+    plain = sorted(lookup.prediction_lookup(df, current, hot_rows=10**9).collect())
+    split = sorted(lookup.prediction_lookup(df, current, hot_rows=5).collect())
+    assert split == plain and len(split) == len(polls)
+    assert {r.status for r in split if r.request_id == "a"} == {"OK"}
