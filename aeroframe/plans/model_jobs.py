@@ -12,6 +12,7 @@ import hashlib
 import json
 import logging
 import os
+import uuid
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,7 +83,9 @@ def history_model(spark: SparkSession, folder: str, params: ForestParams = Fores
     path = table_path(folder, "flight_history")
     key = (fingerprint(path), params)
     if refit or key not in _MODELS:
-        _MODELS[key] = fit_and_save(spark, history(spark, folder), params, bundle=bundle_dir(spark, path, params))
+        model = fit_and_save(spark, history(spark, folder), params, bundle=bundle_dir(spark, path, params))
+        model.meta["fit"] = uuid.uuid4().hex  # tells this fit apart from any later refit
+        _MODELS[key] = model
     return _MODELS[key]
 
 

@@ -103,7 +103,7 @@ def run_scoring(spark: SparkSession, folder: str, run_dir: str | None = None) ->
     use_utc(spark)
     model = history_model(spark, folder)
     source = table_path(folder, "request_messages")
-    key = (fingerprint(source), id(model))
+    key = (fingerprint(source), model.meta.get("fit"))
     paths = ScoringPaths(run_dir) if run_dir else _SCORING_RUNS.get(key) or ScoringPaths(new_work_dir(spark, "scoring"))
     records = messages.record_stream(spark, source)
     run_to_end(start_scoring(records, model, paths))
