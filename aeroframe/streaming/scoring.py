@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from aeroframe.functions.calendar import calendar_columns
 from aeroframe.functions.route import route
 from aeroframe.plans.model import DelayModel
 from aeroframe.sources import messages, store
@@ -66,16 +65,16 @@ class ScoringPaths:
 def score_split(model: DelayModel, split: DataFrame) -> DataFrame:
     """Scored responses, with positions, of the records that are not quarantined.
 
-    Calendar fields are derived again from FlightDate (Monday = 1), as the
-    model's feature stage does; DepDelay and Distance are used as sent.
+    The stored values are the record's own, calendar fields included as
+    sent; the model's feature stage derives its calendar features from
+    FlightDate (Monday = 1) and uses DepDelay and Distance as sent.
     """
     scored = model.score(messages.valid_requests(split))
-    calendar = calendar_columns("FlightDate", monday=1)
     return scored.select(
         *STORE_ORDER,
         F.col("UUID").alias("Identifier"),
         "Origin", "Dest", "Carrier", route().alias("Route"), "FlightDate",
-        *[calendar[c].alias(c) for c in ("DayOfWeek", "DayOfYear", "DayOfMonth")],
+        "DayOfWeek", "DayOfYear", "DayOfMonth",
         "DepDelay", "Distance",
         F.col("Timestamp").alias("SearchTimestamp"),
         "Prediction",
