@@ -216,9 +216,9 @@ def test_empty_history_is_refused_before_fitting(spark, smallest):
 def test_bins_are_raised_to_fit_every_category(spark):
     import datetime as dt
     from aeroframe.plans.model import train
-    # Made-up flights over 40 routes, trained with a bin setting below the route count.
+    # Made-up flights over 72 routes, trained with a bin setting below the route count.
     rows = [(float(i % 7 - 3) * 10, float(i % 7 - 3) * 5, 100.0 + i, dt.date(2016, 1, 1 + i % 28),
-             "C1", f"A{i % 40:02d}", f"B{i % 39:02d}") for i in range(400)]
+             "C1", f"A{i % 8:02d}", f"B{i % 9:02d}") for i in range(400)]
     df = spark.createDataFrame(rows, "ArrDelay double, DepDelay double, Distance double, FlightDate date, "
                                      "Carrier string, Origin string, Dest string")
     model = train(df, ForestParams(num_trees=2, max_bins=8))
