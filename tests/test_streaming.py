@@ -109,3 +109,26 @@ def test_service_trigger_scores_and_previews(spark, smallest, scratch, capsys):
         query.stop()
     assert read_store(spark, paths).count() > 0
     assert "Identifier" in capsys.readouterr().out
+
+
+def test_stream_store_and_monitor_match_sql_except_predictions(spark, data_root, scratch):
+    from aeroframe.plans import store_jobs as S
+    from tests.compare import duck, rows_of_duck
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "sf0.001")
+    paths = J.run_scoring(spark, folder, f"{scratch}/scoring")
+    valid = f"""
+        SELECT f.*, r.msg_time FROM ({S.FLAT_REQUESTS_SQL}) f
+        JOIN request_messages r USING (msg_partition, msg_offset) WHERE f.UUID IS NOT NULL"""
+    cols = ("UUID AS Identifier, Origin, Dest, Carrier, Origin || '-' || Dest AS Route, FlightDate, DayOfWeek, "
+            'DayOfYear, DayOfMonth, DepDelay, Distance, "Timestamp" AS SearchTimestamp')
+    store_sql = f"""SELECT {cols} FROM ({valid})
+        QUALIFY row_number() OVER (PARTITION BY UUID ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1"""
+    monitor_sql = f"SELECT msg_partition, msg_offset, {cols.replace(', DayOfWeek, DayOfYear, DayOfMonth', '')} FROM ({valid})"
+    con = duck(folder)
+    _, expected_store = rows_of_duck(con, store_sql)
+    got_store = rows_of_spark(read_store(spark, paths).drop("Prediction"))
+    assert got_store == expected_store
+    _, expected_monitor = rows_of_duck(con, monitor_sql)
+    assert rows_of_spark(read_monitor(spark, paths).drop("Prediction")) == expected_monitor
