@@ -57,20 +57,6 @@ class UnusableRowsError(ValueError):
     """Training rows fail validation and the job was asked to stop on them."""
 
 
-def check_training_rows(df: DataFrame, on_invalid: str = "error") -> dict[str, int]:
-    """Validate rows before any model is fitted.
-
-    ``on_invalid='error'`` raises when any row is unusable; ``'skip'``
-    returns the report and the caller trains on usable rows only.
-    """
-    if on_invalid not in ("error", "skip"):
-        raise ValueError("on_invalid must be 'error' or 'skip'")
-    report = {r["column"]: r["bad_rows"] for r in validate_training_rows(df).collect()}
-    if on_invalid == "error" and report["any"] > 0:
-        raise UnusableRowsError(f"{report['any']} history rows cannot be used for training: {report}")
-    return report
-
-
 def history_audit(df: DataFrame, required: Sequence[str] = REQUIRED_TRAINING_COLUMNS) -> tuple[dict[str, int], dict[str, int]]:
     """Null counts of every column and unusable-row counts, in one aggregation pass.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from aeroframe.functions.delay import delay_class, delay_label
 from aeroframe.operators.paging import sample_rows
-from aeroframe.operators.profile import history_audit
+from aeroframe.operators.profile import UnusableRowsError, history_audit
 from aeroframe.plans.model import DelayModel, ForestParams, train, usable_rows
 from aeroframe.session import new_work_dir, shared_dir, spread, table_path, use_utc
 from aeroframe.sources.history import read_history
@@ -68,8 +68,10 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
     nulls, report = history_audit(flights)
     log.info("history nulls: %s", nulls)
     log.info("unusable training rows: %s", report)
+    if on_invalid not in ("error", "skip"):
+        raise ValueError("on_invalid must be 'error' or 'skip'")
     if on_invalid == "error" and report["any"] > 0:
-        raise ValueError(f"{report['any']} history rows cannot be used for training")
+        raise UnusableRowsError(f"{report['any']} history rows cannot be used for training: {report}")
     if report["usable"] == 0:
         raise ValueError("the history has no usable rows to train on")
     bundle = bundle or new_work_dir(spark, "models")  # resolving it also sets the fit's checkpoint folder
