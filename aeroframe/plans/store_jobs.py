@@ -4,14 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aeroframe.functions.delay import delay_label
 from aeroframe.functions.store_types import to_store_types as narrow
 from aeroframe.operators import lookup
 from aeroframe.schemas import DOCUMENT_NAMING, KEYED_NAMING, RESPONSE_COLUMNS
-from aeroframe.session import new_work_dir, read_table, use_utc
+from aeroframe.session import new_work_dir, read_table, table_path, use_utc
 from aeroframe.sources import messages, store
 
+RESPONSE_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("written_at", T.TimestampType()),
+        T.StructField("Identifier", T.StringType()),
+        T.StructField("Origin", T.StringType()),
+        T.StructField("DayOfWeek", T.IntegerType()),
+        T.StructField("DayOfYear", T.IntegerType()),
+        T.StructField("DayOfMonth", T.IntegerType()),
+        T.StructField("Dest", T.StringType()),
+        T.StructField("DepDelay", T.DoubleType()),
+        T.StructField("SearchTimestamp", T.TimestampType()),
+        T.StructField("FlightDate", T.DateType()),
+        T.StructField("Carrier", T.StringType()),
+        T.StructField("Distance", T.DoubleType()),
+        T.StructField("Route", T.StringType()),
+        T.StructField("Prediction", T.DoubleType()),
+    ]
+)
+RESPONSE_LOG_SCHEMA_WITHOUT_BATCH = T.StructType([f for f in RESPONSE_LOG_SCHEMA.fields if f.name != "batch_id"])
+
 CURRENT_COLUMNS = ["Identifier", "batch_id", *[c for c in RESPONSE_COLUMNS if c != "Identifier"]]
 
 
@@ -27,15 +49,26 @@ def current_from_log(log: DataFrame) -> DataFrame:
 
 
 def current_responses(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
-    """Replay the logged batch writes into a keyed store and read every current response.
+    """Apply the logged batch writes to a keyed store as a stream, and read every current response.
 
-    Each batch goes to its own partition with dynamic overwrite, so writing
-    the same batches again leaves the store as it was.
+    The log is read as a stream with its own checkpoint under the store
+    folder, so the store is tied to that checkpoint; each micro-batch writes
+    its rows into their ``batch_id`` partitions with dynamic overwrite, so
+    writing the same batches again leaves the store as it was.
     """
-    log = response_log(spark, folder)
-    path = store_path or new_work_dir(spark, "store")
-    store.write_batches(log, path)
-    stored = store.read_log(spark, path, log.drop("batch_id").schema)
+    use_utc(spark)
+    root = store_path or new_work_dir(spark, "store")
+    log = messages.parquet_stream(spark, table_path(folder, "response_log"), RESPONSE_LOG_SCHEMA)
+    query = (
+        log.writeStream.foreachBatch(lambda batch, _: store.write_batches(batch, f"{root}/data"))
+        .option("checkpointLocation", f"{root}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    stored = store.read_log(spark, f"{root}/data", RESPONSE_LOG_SCHEMA_WITHOUT_BATCH)
     return current_from_log(stored)
 
 

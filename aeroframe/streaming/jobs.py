@@ -15,30 +15,11 @@ from pyspark.sql import types as T
 from aeroframe.plans import requests as enrichment
 from aeroframe.plans.model_jobs import fingerprint, history_model
 from aeroframe.plans.request_jobs import distance_lookup
+from aeroframe.plans.store_jobs import RESPONSE_LOG_SCHEMA
 from aeroframe.session import new_work_dir, table_path, use_utc
 from aeroframe.sources import messages, store
 from aeroframe.streaming.scoring import ScoringPaths, read_monitor, read_quarantine, read_store, start_scoring
 
-RESPONSE_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("written_at", T.TimestampType()),
-        T.StructField("Identifier", T.StringType()),
-        T.StructField("Origin", T.StringType()),
-        T.StructField("DayOfWeek", T.IntegerType()),
-        T.StructField("DayOfYear", T.IntegerType()),
-        T.StructField("DayOfMonth", T.IntegerType()),
-        T.StructField("Dest", T.StringType()),
-        T.StructField("DepDelay", T.DoubleType()),
-        T.StructField("SearchTimestamp", T.TimestampType()),
-        T.StructField("FlightDate", T.DateType()),
-        T.StructField("Carrier", T.StringType()),
-        T.StructField("Distance", T.DoubleType()),
-        T.StructField("Route", T.StringType()),
-        T.StructField("Prediction", T.DoubleType()),
-    ]
-)
-
 FORM_SCHEMA = T.StructType(
     [
         T.StructField("request_id", T.StringType()),

@@ -127,3 +127,10 @@ def test_command_line_runs_a_table_job(spark, smallest, scratch):
     main(["run", "airline_fleet", "--tables", smallest, "--out", f"{scratch}/fleet"])
     written = spark.read.parquet(f"{scratch}/fleet")
     assert rows_of_spark(written) == rows_of_spark(H.airline_fleet(spark, smallest))
+
+
+def test_store_stream_restart_changes_nothing(spark, smallest, scratch):
+    from aeroframe.plans import store_jobs as S
+    first = rows_of_spark(S.current_responses(spark, smallest, f"{scratch}/store"))
+    again = rows_of_spark(S.current_responses(spark, smallest, f"{scratch}/store"))
+    assert first == again and len(first) > 0
