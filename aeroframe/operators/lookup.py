@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from aeroframe.functions.delay import delay_label
 from aeroframe.functions.route import route
 from aeroframe.schemas import CATEGORY_COLUMNS
-from aeroframe.session import sized_broadcast
+from aeroframe.session import shared_dir, sized_broadcast
 
 
 def with_distance(requests: DataFrame, lookup: DataFrame, default: float = 0.0) -> DataFrame:
@@ -103,9 +103,10 @@ def join_hot_keys_apart(left: DataFrame, right: DataFrame, key: str, hot_rows: i
     the shuffle. The hot-key list holds at most ``rows / hot_rows`` keys, and
     its size is checked before broadcast.
     """
+    shared_dir(left.sparkSession)  # the checkpoint below needs the shared folder
     keyed = left.where(F.col(key).isNotNull())
     hot = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > hot_rows).select(key)
-    hot = sized_broadcast(hot)
+    hot = sized_broadcast(hot.checkpoint())  # computed once, read by the three branches
     cold_part = keyed.join(hot, key, "left_anti").join(right, key, "left")
     hot_right = F.broadcast(right.join(hot, key, "left_semi"))
     hot_part = keyed.join(hot, key, "left_semi").join(hot_right, key, "left")
@@ -122,7 +123,10 @@ def prediction_lookup(polls: DataFrame, current: DataFrame, hot_rows: int = HOT_
     polls; ids polled very often are joined back by broadcast (see
     ``join_hot_keys_apart``).
     """
-    status = request_status(polls.where(F.col("request_id") != ""), current)
+    shared_dir(polls.sparkSession)
+    # Written once to the shared folder: both join branches read it, and the
+    # store aggregation behind it is the expensive part.
+    status = request_status(polls.where(F.col("request_id") != ""), current).checkpoint()
     joined = join_hot_keys_apart(polls, status, "request_id", hot_rows)
     return joined.select(
         "poll_id",
