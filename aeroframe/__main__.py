@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> None:
     serve.add_argument("--state", help="folder for checkpoint and store (default: new under the shared folder)")
     serve.add_argument("--trigger", default="10 seconds")
     serve.add_argument("--preview", type=int, default=0, help="rows of each micro-batch to print")
+    serve.add_argument("--max-files-per-trigger", type=int, help="record files per micro-batch")
     run = sub.add_parser("run")
     run.add_argument("job")
     run.add_argument("--tables", required=True)
@@ -59,7 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "serve":
         model = history_model(spark, args.tables)
         paths = ScoringPaths(args.state or new_work_dir(spark, "service"))
-        records = messages.record_stream(spark, args.records)
+        records = messages.record_stream(spark, args.records, args.max_files_per_trigger)
         query = start_scoring(records, model, paths, available_now=False, processing_time=args.trigger,
                               preview_rows=args.preview)
         print(f"scoring into {paths.store} (checkpoint {paths.checkpoint})")

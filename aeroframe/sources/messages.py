@@ -54,24 +54,32 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
 def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to request records stored as Parquet, from the earliest record.
 
-    Offline, Parquet record files stand in for the topic; a Kafka source
-    gives the same columns through ``kafka_record_stream``.
+    ``max_files_per_trigger`` bounds each micro-batch. Offline, Parquet
+    record files stand in for the topic; a Kafka source gives the same
+    columns through ``kafka_record_stream``.
     """
     return parquet_stream(spark, path, RECORD_SCHEMA, max_files_per_trigger)
 
 
-def kafka_record_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
+def kafka_record_stream(spark: SparkSession, servers: str, topic: str,
+                        max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the request topic from its earliest offset.
 
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a backlog is
+    scored in batches of known size instead of one batch holding all of it.
     Needs the Kafka connector on the classpath; the columns match
     ``record_stream``.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
-        .load()
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return (
+        reader.load()
         .select(
             F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
