@@ -71,6 +71,32 @@ def unseen_category_requests(requests: DataFrame, vocabulary: DataFrame) -> Data
     )
 
 
+def distance_disagreements(flights: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Routes whose flown distances disagree with the distance list used at serving.
+
+    Training reads each flight's own Distance while serving looks it up by
+    route, so a disagreement is a training/serving difference. One row per
+    directional route with at least one flight (non-null Distance) whose
+    distance differs from the list's, or whose route the list lacks:
+    flights, disagreeing flights, the list's distance and the flown range.
+    """
+    side = sized_broadcast(lookup.select("Origin", "Dest", F.col("Distance").alias("lookup_distance")))
+    flown = flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull() & F.col("Distance").isNotNull())
+    joined = flown.select("Origin", "Dest", "Distance").join(side, ["Origin", "Dest"], "left")
+    differs = F.col("lookup_distance").isNull() | (F.col("Distance") != F.col("lookup_distance"))
+    return (
+        joined.groupBy("Origin", "Dest")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.count_if(differs).alias("disagreeing"),
+            F.max("lookup_distance").alias("lookup_distance"),
+            F.min("Distance").alias("min_flown"),
+            F.max("Distance").alias("max_flown"),
+        )
+        .where(F.col("disagreeing") > 0)
+    )
+
+
 def polled_ids(polls: DataFrame, id_col: str = "request_id") -> DataFrame:
     """Distinct non-null polled ids (the empty string is an id)."""
     return polls.where(F.col(id_col).isNotNull()).select(id_col).distinct()

@@ -46,6 +46,11 @@ def distance_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return distance_source.distance_key_conflicts(read_table(spark, folder, "route_distances"))
 
 
+def distance_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes whose flown distances disagree with the distance list."""
+    return lookup.distance_disagreements(history(spark, folder), distance_lookup(spark, folder))
+
+
 def coerce_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The six form fields of every request, typed."""
     return request_functions.coerce_requests(form_requests(spark, folder))
@@ -335,3 +340,15 @@ SELECT r.request_id, r.Carrier, r.Origin, r.Dest, r.Route,
                 (SELECT size FROM sizes WHERE "column" = 'Route'))::DOUBLE AS Route_index
 FROM r
 """
+
+FLOWN_VERSUS_LISTED_DISTANCE_SQL = f"""
+WITH l AS ({_LOOKUP}),
+f AS (SELECT h.Origin, h.Dest, h.Distance, l.Distance AS lookup_distance
+      FROM flight_history h LEFT JOIN l ON h.Origin = l.Origin AND h.Dest = l.Dest
+      WHERE h.Origin IS NOT NULL AND h.Dest IS NOT NULL AND h.Distance IS NOT NULL)
+SELECT Origin, Dest, count(*) AS flights,
+       count(*) FILTER (WHERE lookup_distance IS NULL OR Distance <> lookup_distance) AS disagreeing,
+       max(lookup_distance) AS lookup_distance, min(Distance) AS min_flown, max(Distance) AS max_flown
+FROM f GROUP BY Origin, Dest
+HAVING count(*) FILTER (WHERE lookup_distance IS NULL OR Distance <> lookup_distance) > 0
+"""

@@ -45,6 +45,7 @@ CASES = [
     (R.unknown_route_requests, R.UNKNOWN_ROUTES_SQL),
     (R.unseen_category_requests, R.UNSEEN_REQUEST_VALUES_SQL),
     (R.apply_category_index, R.REQUEST_CATEGORY_INDEXES_SQL),
+    (R.distance_disagreements, R.FLOWN_VERSUS_LISTED_DISTANCE_SQL),
     (S.current_responses, S.CURRENT_RESPONSE_PER_ID_SQL),
     (S.lookup_responses, S.POLLED_STORED_RESPONSES_SQL),
     (S.request_status, S.STATUS_PER_POLLED_ID_SQL),
