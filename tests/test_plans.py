@@ -23,9 +23,11 @@ JOBS = [
     H.weather_delay_histogram, H.carrier_delay_summary, H.route_delay_summary,
     R.coerce_requests, R.with_calendar, R.with_distance, R.read_distances, R.distance_key_conflicts,
     R.unknown_route_requests, R.unseen_category_requests, R.apply_category_index, R.regress_delay,
+    R.distance_disagreements, R.delay_regression_quality,
     S.lookup_responses, S.request_status, S.prediction_lookup, S.with_delay_label, S.project_responses,
     S.to_store_types, S.decode_requests, S.flatten_requests, S.quarantine_bad_messages,
     M.score_flights, M.training_accuracy, M.prediction_distribution, M.delay_class_counts, M.sample_predictions,
+    M.prediction_confusion, M.feature_importances,
 ]
 
 
