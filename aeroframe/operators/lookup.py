@@ -5,7 +5,8 @@ broadcast after a bounded size check; aggregated sides (vocabularies, the
 current store) are left to adaptive execution, which broadcasts them when
 their run-time size is small and shuffles otherwise. Probing sides are
 reduced to distinct keys before joining, so a hot key is collapsed before it
-is shuffled.
+is shuffled; where every probing row needs its answer (poll answers), keys
+with very many rows are joined by broadcast apart from the rest.
 """
 
 from __future__ import annotations

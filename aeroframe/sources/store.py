@@ -1,4 +1,4 @@
-"""The response store: replay-safe keyed upserts on Parquet, and sinks for responses.
+"""The response store: replay-safe keyed upserts on Parquet.
 
 Each micro-batch is written into its own ``batch_id=N`` partition with
 dynamic partition overwrite, so rewriting a batch (a replay after a restart)
