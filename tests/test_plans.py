@@ -38,10 +38,14 @@ def plan_of(df) -> str:
     return buffer.getvalue()
 
 
+PAIR_NODES = ["CartesianProduct", "BroadcastNestedLoopJoin"]
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_python_in_the_plan(spark, smallest, job):
+def test_no_python_and_no_cross_join_in_the_plan(spark, smallest, job):
     plan = plan_of(job(spark, smallest))
     assert not [n for n in PYTHON_NODES if n in plan]
+    assert not [n for n in PAIR_NODES if n in plan]
 
 
 def test_distance_lookup_is_broadcast_and_scans_are_pruned(spark, smallest):
