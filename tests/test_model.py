@@ -225,3 +225,27 @@ def test_bins_are_raised_to_fit_every_category(spark):
     routes = len({(r[5], r[6]) for r in rows})
     assert model.meta["max_bins"] == routes + 1
     assert model.score(df).where("Prediction IS NULL").count() == 0
+
+
+def test_scored_flights_carry_their_own_values(spark, data_root):
+    import os
+    from tests.compare import duck, rows_of_duck, rows_of_spark
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        folder = os.path.join(data_root, "sf0.001")
+    sql = """SELECT Carrier, FlightDate, FlightNum, Origin, Dest, CRSDepTime, ArrDelay,
+                    CASE WHEN ArrDelay IS NULL THEN NULL WHEN ArrDelay < -15 THEN 0.0 WHEN ArrDelay < 0 THEN 1.0
+                         WHEN ArrDelay < 30 THEN 2.0 ELSE 3.0 END::DOUBLE AS label
+             FROM flight_history"""
+    _, expected = rows_of_duck(duck(folder), sql)
+    scored = M.score_flights(spark, folder)
+    assert rows_of_spark(scored.drop("Prediction")) == expected
+    assert scored.where("Prediction IS NULL OR Prediction NOT IN (0.0, 1.0, 2.0, 3.0)").count() == 0
+
+
+def test_sampled_rows_are_scored_rows(spark, smallest):
+    from tests.compare import rows_of_spark
+    cols = ["CRSDepTime", "Carrier", "Origin", "Dest", "DepDelay", "ArrDelay", "label", "Prediction"]
+    scored = set(rows_of_spark(M.scored_usable(spark, smallest).select(*cols)))
+    sample = rows_of_spark(M.sample_predictions(spark, smallest, fraction=0.05))
+    assert sample and all(row in scored for row in sample)
