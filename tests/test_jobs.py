@@ -134,3 +134,21 @@ def test_store_stream_restart_changes_nothing(spark, smallest, scratch):
     first = rows_of_spark(S.current_responses(spark, smallest, f"{scratch}/store"))
     again = rows_of_spark(S.current_responses(spark, smallest, f"{scratch}/store"))
     assert first == again and len(first) > 0
+
+
+def test_scored_requests_and_daily_rows_match_the_enrichment_sql(spark, sf001, scratch):
+    from tests.compare import canon, duck
+    con = duck(sf001)
+    expected = con.execute(ENRICHED_FIELDS_SQL).df()
+    expected["FlightDate"] = expected["FlightDate"].dt.date
+    scored = R.score_form_requests(spark, sf001, f"{scratch}/scored").toPandas()
+    cols = ["Origin", "Dest", "Carrier", "FlightDate", "DayOfYear", "DayOfMonth", "DayOfWeek", "DepDelay", "Distance"]
+    key = lambda frame, c: sorted(tuple(canon(v) for v in row) for row in frame[c].itertuples(index=False))
+    assert key(scored, cols) == key(expected, cols)
+    assert set(scored.Prediction) <= {0.0, 1.0, 2.0, 3.0}
+
+    day = R.busiest_request_date(R.form_requests(spark, sf001))
+    daily = R.daily_batch_predictions(spark, sf001, day, f"{scratch}/daily").toPandas()
+    todays = expected[expected.submitted_at.dt.date.astype(str) == day].rename(columns={"submitted_at": "Timestamp"})
+    daily_cols = ["Timestamp", "Carrier", "FlightDate", "Origin", "Dest", "Distance", "DepDelay"]
+    assert key(daily, daily_cols) == key(todays, daily_cols) and len(daily) > 0
