@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aeroframe.plans import model_jobs as M
@@ -132,3 +133,27 @@ def test_stream_store_and_monitor_match_sql_except_predictions(spark, data_root,
     assert got_store == expected_store
     _, expected_monitor = rows_of_duck(con, monitor_sql)
     assert rows_of_spark(read_monitor(spark, paths).drop("Prediction")) == expected_monitor
+
+
+def test_batch_replayed_after_a_crash_leaves_clean_output(spark, smallest, scratch):
+    from aeroframe.streaming.scoring import batch_writer
+    model = M.history_model(spark, smallest)
+    source = os.path.join(smallest, "request_messages.parquet")
+    paths = ScoringPaths(f"{scratch}/crash")
+    write = batch_writer(model, paths)
+
+    def write_then_crash(batch, batch_id):
+        write(batch, batch_id)
+        raise RuntimeError("simulated crash after the sinks were written")  # made up for the test
+
+    crashed = messages.record_stream(spark, source).writeStream.foreachBatch(write_then_crash) \
+        .option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
+    with pytest.raises(Exception, match="simulated crash"):
+        crashed.awaitTermination()
+    J.run_to_end(start_scoring(messages.record_stream(spark, source), model, paths))  # replays the batch
+
+    clean = ScoringPaths(f"{scratch}/clean")
+    J.run_to_end(start_scoring(messages.record_stream(spark, source), model, clean))
+    assert rows_of_spark(read_monitor(spark, paths)) == rows_of_spark(read_monitor(spark, clean))
+    assert rows_of_spark(read_store(spark, paths)) == rows_of_spark(read_store(spark, clean))
+    assert rows_of_spark(read_quarantine(spark, paths)) == rows_of_spark(read_quarantine(spark, clean))
