@@ -36,19 +36,19 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
-    parser = argparse.ArgumentParser(prog="aeroframe")
+    parser = argparse.ArgumentParser(prog="aeroframe", description="Flight-delay analytics and prediction on Spark.")
     sub = parser.add_subparsers(dest="command", required=True)
-    train = sub.add_parser("train")
+    train = sub.add_parser("train", help="train on the history, save the bundle, print the class report")
     train.add_argument("--tables", required=True)
-    serve = sub.add_parser("serve")
+    serve = sub.add_parser("serve", help="score request records continuously into the keyed store")
     serve.add_argument("--tables", required=True, help="folder with flight_history for the model")
     serve.add_argument("--records", required=True, help="folder the request records arrive in")
     serve.add_argument("--state", help="folder for checkpoint and store (default: new under the shared folder)")
-    serve.add_argument("--trigger", default="10 seconds")
+    serve.add_argument("--trigger", default="10 seconds", help="micro-batch interval")
     serve.add_argument("--preview", type=int, default=0, help="rows of each micro-batch to print")
     serve.add_argument("--max-files-per-trigger", type=int, help="record files per micro-batch")
-    run = sub.add_parser("run")
-    run.add_argument("job")
+    run = sub.add_parser("run", help="run one table job and write its result as Parquet")
+    run.add_argument("job", help="job name, e.g. airline_profile or prediction_lookup")
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)
     args = parser.parse_args(argv)
