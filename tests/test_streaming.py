@@ -133,6 +133,8 @@ def test_stream_store_and_monitor_match_sql_except_predictions(spark, data_root,
     assert got_store == expected_store
     _, expected_monitor = rows_of_duck(con, monitor_sql)
     assert rows_of_spark(read_monitor(spark, paths).drop("Prediction")) == expected_monitor
+    quarantine = read_quarantine(spark, paths).select("msg_partition", "msg_offset", "msg_time", "reason", "raw")
+    assert rows_of_spark(quarantine) == rows_of_spark(S.quarantine_bad_messages(spark, folder))
 
 
 def test_batch_replayed_after_a_crash_leaves_clean_output(spark, smallest, scratch):
