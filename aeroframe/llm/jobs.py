@@ -10,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeroframe.llm.chat_windows import format_conversations, read_windows
 from aeroframe.llm.language_id import identify_languages, learn_languages
+from aeroframe.llm.lattice_lm import score_documents
+from aeroframe.llm.license_scan import scan_licenses
 from aeroframe.llm.line_dedup import drop_repeated_lines
 from aeroframe.llm.near_duplicates import near_duplicates
+from aeroframe.llm.neighbours import nearest_neighbours
 from aeroframe.llm.packing import pack_documents
+from aeroframe.llm.piece_lattice import decode_documents, encode_documents
 from aeroframe.llm.quality_rules import COUNTS, judge_quality, learn_quality
 from aeroframe.session import read_table, shared_dir
 
@@ -58,3 +63,31 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
     pieces = pack_documents(documents(spark, sf_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def document_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences of each document that has a known licence sentence."""
+    return scan_licenses(documents(spark, sf_dir))
+
+
+def document_likelihood(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The probability of each document; a seventh of them is held out of training."""
+    held_out = fold(7) == 2
+    scored = score_documents(documents(spark, sf_dir), ~held_out)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Piece ids of each document, and the text read back from them, as digests."""
+    both = decode_documents(encode_documents(documents(spark, sf_dir)))
+    return both.select("doc_id", F.expr("octet_length(ids) div 4").cast("bigint").alias("n_pieces"), F.crc32("ids").alias("ids_crc32"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """What the training windows of each conversation say, read back from them."""
+    return read_windows(format_conversations(turns))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector by id."""
+    return nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("id") % 100 == 0)

@@ -8,8 +8,9 @@ probability. Survivors are confirmed on their full shingle sets.
 
 A bucket of a band is never expanded into all its pairs. First each member is
 tested against a few pivots of its bucket, which joins groups of copies with
-one link a member. Only members that are still in different groups are then
-compared with each other.
+one link a member. Where that leaves a bucket's members in different groups,
+they meet once more, in blocks with their shingle sets, and a task gives only
+the links that join groups.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.llm.text import hashes, mixed, slices, words
+from aeroframe.llm.text import hashes, mixed, slices, whole_groups, words
 from aeroframe.session import shared_dir
 
 PAIR = "a bigint, b bigint"
@@ -40,7 +41,7 @@ class DuplicateParams:
     rows: int = 4
     batch: int = 32  # signature values compared at a time
     miss: float = 1e-5  # a pair is given up below this posterior probability
-    block: int = 2_000  # members of a bucket that one task compares at a time
+    block: int = 500  # documents compared with each other, or with as many others, at a time
 
 
 def shingle_sets(texts: pa.StringArray, size: int) -> Iterator[np.ndarray]:
@@ -124,26 +125,6 @@ def signed(docs: DataFrame, params: DuplicateParams) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, short binary")
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], by: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Tables of whole groups from a stream sorted by ``by``, with the start of each group."""
-
-    def starts(table: pa.Table) -> np.ndarray:
-        keys = [table.column(name).to_numpy() for name in by]
-        return np.flatnonzero(np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)]))
-
-    rest: pa.Table | None = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        table = table if rest is None else pa.concat_tables([rest, table])
-        if table.num_rows:
-            last = starts(table)[-1]
-            rest = table.slice(last)
-            if last:
-                yield table.slice(0, last), starts(table.slice(0, last))
-    if rest is not None and rest.num_rows:
-        yield rest, np.zeros(1, np.int64)
-
-
 def short_signatures(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint16).reshape(table.num_rows, -1)
 
@@ -163,18 +144,28 @@ def pivot_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) ->
 
 
 def cross_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Link alike members of a group that are in different components."""
-    doc, of, short, part = (*(table.column(name).to_numpy() for name in ("doc", "component")), short_signatures(table), table.column("part").to_numpy())
-    p, q = table.column("p").to_numpy(), table.column("q").to_numpy()
+    """Links that join components within a block, or between the two blocks of a group."""
+    doc, part, p, q, component = (table.column(name).to_numpy() for name in ("doc", "part", "p", "q", "component"))
+    short, component = short_signatures(table), component.copy()
     for start, end in zip(starts, [*starts[1:], len(doc)], strict=True):
-        own = np.arange(start, end)
-        if (of[own] == of[start]).all():
-            continue
-        for i in own:
-            if part[i] == p[i]:  # of two different blocks, only pairs between them
-                others = own[(part[own] == q[i]) & (of[own] != of[i]) & ((p[i] != q[i]) | (own > i))]
-                close = others[alike(short[others], short[i : i + 1], params)] if len(others) else others
-                yield np.full(len(close), doc[i]), doc[close]
+        held = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles").slice(start, end - start)]
+        size = np.fromiter(map(len, held), np.int64, len(held))
+        names, code = np.unique(np.concatenate(held), return_inverse=True)
+        first = np.cumsum(size) - size
+        own, marked = np.arange(start, end), np.zeros(len(names), bool)
+        for i in own[part[own] == p[start]]:
+            others = own[(part[own] == q[start]) & (component[own] != component[i]) & ((p[start] != q[start]) | (own > i))]
+            if len(others):
+                others = others[alike(short[others], short[i : i + 1], params)]
+            mine = code[first[i - start] : first[i - start] + size[i - start]]
+            marked[mine] = True
+            for j in others:
+                if component[j] != component[i]:
+                    common = int(marked[code[first[j - start] : first[j - start] + size[j - start]]].sum())
+                    if 100 * common >= params.percent * (len(mine) + size[j - start] - common):
+                        component[own[component[own] == component[j]]] = component[i]
+                        yield doc[i : i + 1], doc[j : j + 1]
+            marked[mine] = False
 
 
 def linked(members: DataFrame, by: list[str], find: Callable, params: DuplicateParams) -> DataFrame:
@@ -261,11 +252,14 @@ def near_duplicates(docs: DataFrame, params: DuplicateParams = DuplicateParams()
     first = linked(members.join(short, "doc"), ["bucket", "part"], pivot_links, params).checkpoint()
     links = confirmed(first, sets, params).checkpoint()
     placed = members.join(components(links), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    open_buckets = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket")
+    mixed_up = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc").alias("a"), F.count("*").alias("n")).filter("low < high and n > 2")
+    meeting = components(placed.join(mixed_up.select("bucket", "a"), "bucket").select("a", F.col("doc").alias("b")).filter("a < b").distinct()).withColumnRenamed("component", "meeting")
+    parts = meeting.groupBy("meeting").agg(F.ceil(F.count("*") / params.block).alias("parts"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    blocks = placed.join(open_buckets, "bucket").select("*", other).withColumn("p", F.least("part", "other")).withColumn("q", F.greatest("part", "other"))
-    rest = linked(blocks.join(short, "doc"), ["bucket", "p", "q"], cross_links, params).join(first, ["a", "b"], "left_anti")
-    links = links.union(confirmed(rest, sets, params))
+    dealt = meeting.join(parts, "meeting").withColumn("part", F.pmod(F.xxhash64("doc"), "parts")).select("*", other)
+    blocks = dealt.withColumn("p", F.least("part", "other")).withColumn("q", F.greatest("part", "other")).join(placed.select("doc", "component").distinct(), "doc")
+    rest = linked(blocks.join(short, "doc").join(sets, "doc"), ["meeting", "p", "q"], cross_links, params)
+    links = links.union(rest)
 
     of_class = classes.select("set_key", "doc").join(components(links), "doc", "left").select("set_key", F.coalesce("component", "doc").alias("component_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))

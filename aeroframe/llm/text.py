@@ -31,6 +31,38 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(start, end - start)
 
 
+def merged(batches: Iterable[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
+    """Join small record batches to ones of about ``rows`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(b.num_rows for b in held) >= rows:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], by: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole groups from a stream sorted by ``by``, with the start of each group."""
+
+    def starts(table: pa.Table) -> np.ndarray:
+        keys = [table.column(name).to_numpy() for name in by]
+        return np.flatnonzero(np.concatenate([[True], np.any([k[1:] != k[:-1] for k in keys], axis=0)]))
+
+    rest: pa.Table | None = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        if table.num_rows:
+            last = starts(table)[-1]
+            rest = table.slice(last)
+            if last:
+                yield table.slice(0, last), starts(table.slice(0, last))
+    if rest is not None and rest.num_rows:
+        yield rest, np.zeros(1, np.int64)
+
+
 @dataclass
 class Words:
     """The words of some texts: ``distinct[codes[starts[i]:starts[i + 1]]]`` are those of text ``i``."""
