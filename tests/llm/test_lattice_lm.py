@@ -30,10 +30,12 @@ def check(docs, held_out):
     tokens = [[*re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text)), None] for _, text in rows]
     counts = Counter(t for (doc, _), found in zip(rows, tokens) if doc is not None and doc % 7 != held_out for t in found)
     n, v = sum(counts.values()), len(counts)
-    wanted = sorted((str(doc), len(found), sum(t in counts for t in found), n, round(sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in found), 5)) for (doc, _), found in zip(rows, tokens))
+    wanted = sorted((str(doc), len(found), sum(t in counts for t in found), n, sum(math.log10((counts[t] + 1) / (n + v + 1)) for t in found)) for (doc, _), found in zip(rows, tokens))
     for head in (1e-3, 1e-6):
         scored = score_documents(docs, F.col("doc_id") % 7 != held_out, LikelihoodParams(head=head)).collect()
-        assert sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 5)) for r in scored) == wanted
+        rows_found = sorted((str(r.doc_id), r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in scored)
+        assert [r[:4] for r in rows_found] == [w[:4] for w in wanted]
+        assert np.allclose([r[4] for r in rows_found], [w[4] for w in wanted], rtol=1e-10)
         assert all(r.score < 0 and math.isfinite(r.score) for r in scored)
 
 
