@@ -22,7 +22,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroframe.llm.text import hashes, mixed, slices, whole_groups, words
@@ -41,7 +41,7 @@ class DuplicateParams:
     rows: int = 4
     batch: int = 32  # signature values compared at a time
     miss: float = 1e-5  # a pair is given up below this posterior probability
-    block: int = 500  # documents compared with each other, or with as many others, at a time
+    block: int = 2_000  # documents compared with each other, or with as many others, at a time
 
 
 def shingle_sets(texts: pa.StringArray, size: int) -> Iterator[np.ndarray]:
@@ -208,10 +208,8 @@ def components(links: DataFrame) -> DataFrame:
     before = None
     while True:
         both = links.union(links.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-        large = both.filter("b > a").join(least, "a").select(F.col("m").alias("a"), "b").filter("a < b").distinct()
-        down = large.groupBy("b").agg(F.min("a").alias("m"))
-        small = large.join(down, "b").select(F.col("m").alias("a"), F.explode(F.array("a", "b")).alias("b")).filter("a < b").distinct()
+        large = both.withColumn("m", F.least("a", F.min("b").over(Window.partitionBy("a")))).filter("b > a").select(F.col("m").alias("a"), "b").filter("a < b")
+        small = large.withColumn("m", F.min("a").over(Window.partitionBy("b"))).select(F.col("m").alias("a"), F.explode(F.array("a", "b")).alias("b")).filter("a < b").distinct()
         links = small.checkpoint()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
