@@ -57,6 +57,7 @@ def main(argv: list[str] | None = None) -> None:
     use_utc(spark)
     if args.command == "train":
         model_jobs.train_delay_model(spark, args.tables).show()
+        print("Nulls per column:", model_jobs.history_model(spark, args.tables).meta["nulls"])
     elif args.command == "serve":
         model = history_model(spark, args.tables)
         paths = ScoringPaths(args.state or new_work_dir(spark, "service"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeroframe.functions.delay import delay_class, delay_label
-from aeroframe.operators.paging import sample_rows
+from aeroframe.operators.paging import ascending, sample_rows
 from aeroframe.operators.profile import UnusableRowsError, history_audit
 from aeroframe.plans.model import DelayModel, ForestParams, train, usable_rows
 from aeroframe.session import new_work_dir, shared_dir, spread, table_path, use_utc
@@ -58,12 +58,13 @@ def bundle_dir(spark: SparkSession, history_path: str, params: ForestParams) ->
     return f"{shared_dir(spark)}/aeroframe/bundles/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
-def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams, on_invalid: str = "skip",
+def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams, on_invalid: str = "error",
                  bundle: str | None = None) -> DelayModel:
     """Audit the history, train on usable rows, save the bundle (replacing it) and load it back.
 
-    The null profile and the per-column count of unusable rows are logged.
-    With ``on_invalid='error'`` any unusable row stops the job before fitting.
+    The null profile and the per-column count of unusable rows are logged and
+    kept in ``meta``. Any unusable row stops the job before fitting, unless
+    ``on_invalid`` is 'skip'.
     """
     nulls, report = history_audit(flights)
     log.info("history nulls: %s", nulls)
@@ -77,7 +78,9 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
     bundle = bundle or new_work_dir(spark, "models")  # resolving it also sets the fit's checkpoint folder
     model = train(usable_rows(flights), params)
     model.save(bundle)
-    return DelayModel.load(bundle)
+    loaded = DelayModel.load(bundle)
+    loaded.meta |= {"nulls": nulls, "unusable": report, "fitted": model}
+    return loaded
 
 
 def history_model(spark: SparkSession, folder: str, params: ForestParams = ForestParams(), refit: bool = False) -> DelayModel:
@@ -85,7 +88,7 @@ def history_model(spark: SparkSession, folder: str, params: ForestParams = Fores
     path = table_path(folder, "flight_history")
     key = (fingerprint(path), params)
     if refit or key not in _MODELS:
-        model = fit_and_save(spark, history(spark, folder), params, bundle=bundle_dir(spark, path, params))
+        model = fit_and_save(spark, history(spark, folder), params, "skip", bundle_dir(spark, path, params))
         model.meta["fit"] = uuid.uuid4().hex  # tells this fit apart from any later refit
         _MODELS[key] = model
     return _MODELS[key]
@@ -186,9 +189,16 @@ def score_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sample_predictions(spark: SparkSession, folder: str, fraction: float = 0.001, seed: int = 18, n: int = 6) -> DataFrame:
-    """A seeded sample of scored training rows, earliest scheduled departure first."""
+    """A seeded sample of training rows with their predictions, earliest scheduled departure first.
+
+    A row's place in its file decides, so the same files give the same rows
+    whatever the partitions. Only the rows shown are scored.
+    """
     cols = ["CRSDepTime", "Carrier", "Origin", "Dest", "DepDelay", "ArrDelay", "label", "Prediction"]
-    return sample_rows(scored_usable(spark, folder).select(*cols), fraction, seed, n, ["CRSDepTime"])
+    placed = history(spark, folder).select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    shown = sample_rows(usable_rows(placed), fraction, seed, n, ["CRSDepTime", "file", "row"], key=["file", "row"])
+    scored = history_model(spark, folder).score(shown).withColumn("label", delay_class("ArrDelay"))
+    return scored.orderBy(*ascending(["CRSDepTime", "file", "row"])).select(*cols)
 
 
 def compare_saved_copy(spark: SparkSession, model: DelayModel, flights: DataFrame, bundle: str) -> DataFrame:
@@ -211,9 +221,9 @@ def compare_saved_copy(spark: SparkSession, model: DelayModel, flights: DataFram
 
 
 def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the session's trained bundle, reload it, and count differing predictions."""
+    """Save the model as it was fitted, load it, and count differing predictions."""
     model = history_model(spark, folder)
-    return compare_saved_copy(spark, model, history(spark, folder), model.meta.get("path") or new_work_dir(spark, "models"))
+    return compare_saved_copy(spark, model.meta["fitted"], history(spark, folder), model.meta.get("path") or new_work_dir(spark, "models"))
 
 
 def train_reload_and_score(spark: SparkSession, training: DataFrame, params: ForestParams) -> DataFrame:

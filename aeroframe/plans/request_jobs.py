@@ -159,23 +159,14 @@ def busiest_request_date(raw: DataFrame) -> str:
     return row["d"].isoformat() if row else "1970-01-01"
 
 
-def write_daily_predictions(scored: DataFrame, out_path: str) -> None:
-    """Write scored requests partitioned by request date, replacing only the dates present."""
-    (
-        scored.withColumn("request_date", F.to_date("Timestamp"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("request_date")
-        .parquet(out_path)
-    )
-
-
 def daily_batch_predictions(spark: SparkSession, folder: str, iso_date: str | None = None,
                             out_path: str | None = None) -> DataFrame:
     """Score the requests submitted on ``iso_date`` (UTC) and write them under that date.
 
     The date filter is a half-open range on ``submitted_at``, which the
     Parquet scan can skip on. Without a date, the busiest request date is used.
+    The date's folder is replaced as a whole, so a date without requests ends
+    up without rows, whatever it had before.
     """
     raw = form_requests(spark, folder)
     iso_date = iso_date or busiest_request_date(raw)
@@ -187,9 +178,9 @@ def daily_batch_predictions(spark: SparkSession, folder: str, iso_date: str | No
     scored = model.score(enrichment.enrich(todays, distance_lookup(spark, folder)))
     scored = scored.withColumn("Timestamp", F.col("submitted_at")).withColumn("label", delay_label("Prediction"))
     out = out_path or new_work_dir(spark, "daily")
-    write_daily_predictions(scored.select(*DAILY_COLUMNS), out)
-    written = spark.read.parquet(out)
-    return written.where(F.col("request_date") == F.lit(iso_date).cast("date")).select(*DAILY_COLUMNS)
+    daily = scored.select(*DAILY_COLUMNS)
+    daily.write.mode("overwrite").parquet(f"{out}/request_date={iso_date}")
+    return spark.read.schema(daily.schema).parquet(f"{out}/request_date={iso_date}")
 
 
 def fit_delay_regression(flights: DataFrame):

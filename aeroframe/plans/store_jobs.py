@@ -32,7 +32,6 @@ RESPONSE_LOG_SCHEMA = T.StructType(
         T.StructField("Prediction", T.DoubleType()),
     ]
 )
-RESPONSE_LOG_SCHEMA_WITHOUT_BATCH = T.StructType([f for f in RESPONSE_LOG_SCHEMA.fields if f.name != "batch_id"])
 
 CURRENT_COLUMNS = ["Identifier", "batch_id", *[c for c in RESPONSE_COLUMNS if c != "Identifier"]]
 
@@ -52,15 +51,16 @@ def current_responses(spark: SparkSession, folder: str, store_path: str | None =
     """Apply the logged batch writes to a keyed store as a stream, and read every current response.
 
     The log is read as a stream with its own checkpoint under the store
-    folder, so the store is tied to that checkpoint; each micro-batch writes
-    its rows into their ``batch_id`` partitions with dynamic overwrite, so
-    writing the same batches again leaves the store as it was.
+    folder, so the store is tied to that checkpoint. Each micro-batch of this
+    stream replaces its own partition, so a replay leaves the store as it was.
+    The logged ``batch_id`` is an ordinary column, because the rows of one
+    logged batch can arrive in several micro-batches.
     """
     use_utc(spark)
     root = store_path or new_work_dir(spark, "store")
     log = messages.parquet_stream(spark, table_path(folder, "response_log"), RESPONSE_LOG_SCHEMA)
     query = (
-        log.writeStream.foreachBatch(lambda batch, _: store.write_batches(batch, f"{root}/data"))
+        log.writeStream.foreachBatch(lambda batch, n: store.write_batches(batch.withColumn("write_id", F.lit(n)), f"{root}/data", "write_id"))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -68,7 +68,7 @@ def current_responses(spark: SparkSession, folder: str, store_path: str | None =
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    stored = store.read_log(spark, f"{root}/data", RESPONSE_LOG_SCHEMA_WITHOUT_BATCH)
+    stored = spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{root}/data")
     return current_from_log(stored)
 
 

@@ -17,11 +17,6 @@ from pyspark.sql import functions as F
 from aeroframe.functions.route import route
 from aeroframe.schemas import CATEGORY_COLUMNS
 
-# Upper bound on the values of all vocabularies together. Identifiers such as
-# tail numbers or request ids must never become categories; this stops a job
-# that tries before it floods the driver.
-MAX_VOCABULARY_VALUES = 1_000_000
-
 
 def category_values(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Long form (column, value) of the category columns, adding Route when absent."""
@@ -50,19 +45,9 @@ def fit_category_index(df: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS)
     return category_counts(df, columns).withColumn("index", (F.row_number().over(rank) - 1).cast("int"))
 
 
-def vocabulary_sizes(vocabulary: DataFrame) -> DataFrame:
-    """Number of values per vocabulary column."""
-    return vocabulary.groupBy("column").agg(F.count(F.lit(1)).alias("values"))
-
-
 def collect_labels(vocabulary: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> list[list[str]]:
-    """The ordered values of each column's vocabulary, checked against the size bound."""
-    rows = vocabulary.select("column", "value", "index").limit(MAX_VOCABULARY_VALUES + 1).collect()
-    if len(rows) > MAX_VOCABULARY_VALUES:
-        raise ValueError(
-            f"category vocabularies hold over {MAX_VOCABULARY_VALUES} values; "
-            "an identifier column is probably being used as a category"
-        )
+    """The ordered values of each column's vocabulary."""
+    rows = vocabulary.select("column", "value", "index").collect()
     labels: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for r in rows:
         labels[r["column"]].append((r["index"], r["value"]))

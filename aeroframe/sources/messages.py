@@ -28,6 +28,7 @@ DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowNonNumericNumbers": "true",
+    "allowSingleQuotes": "false",
     "timeZone": "UTC",
 }
 DECODE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
@@ -105,19 +106,15 @@ def parse_message(text: Column) -> Column:
     return F.from_json(text, DECODE_SCHEMA, DECODE_OPTIONS)
 
 
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is a JSON object.
+def is_json_object(text: Column) -> Column:
+    """True when the text is one JSON object and nothing else.
 
-    A clean struct parse proves it. Only records the struct parse flags are
-    parsed again as a string map, which succeeds for any object (even one
-    whose fields fail their types) and fails for arrays, scalars and broken
-    text.
+    The parser stops at the end of the first value. Inside brackets, text
+    behind the object makes the list invalid or longer than one element.
     """
-    return (
-        F.when(parsed.isNull(), F.lit(False))
-        .when(parsed[CORRUPT_FIELD].isNull(), F.lit(True))
-        .otherwise(F.from_json(text, "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull())
-    )
+    options = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", options)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, F.lit(0)).isNotNull(), F.lit(False))
 
 
 def parsed_records(records: DataFrame) -> DataFrame:
@@ -126,8 +123,8 @@ def parsed_records(records: DataFrame) -> DataFrame:
     Columns other than ``value`` are carried along unchanged.
     """
     staged = records.withColumn("raw", value_text()).drop("value")
-    staged = staged.withColumn("msg", parse_message(F.col("raw")))
-    return staged.withColumn("is_object", is_json_object(F.col("raw"), F.col("msg")))
+    staged = staged.withColumn("is_object", is_json_object(F.col("raw")))
+    return staged.withColumn("msg", F.when(F.col("is_object"), parse_message(F.col("raw"))))
 
 
 def request_fields(split: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:

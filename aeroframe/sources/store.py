@@ -19,15 +19,15 @@ from pyspark.sql import types as T
 BATCH_COLUMN = "batch_id"
 
 
-def write_batches(batches: DataFrame, path: str) -> None:
-    """Write rows that carry ``batch_id`` into their batch partitions.
+def write_batches(batches: DataFrame, path: str, by: str = BATCH_COLUMN) -> None:
+    """Write rows into the partitions that their column ``by`` names.
 
-    Only the batches present in ``batches`` are replaced; other batches stay.
+    Only the partitions present in ``batches`` are replaced; others stay.
     """
     (
         batches.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(by)
         .parquet(path)
     )
 
