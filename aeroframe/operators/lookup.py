@@ -1,12 +1,10 @@
 """Key lookups: route distances, stored responses and vocabulary membership.
 
-Lookup sides read from dimension tables (distances, airline profiles) are
-broadcast after a bounded size check; aggregated sides (vocabularies, the
-current store) are left to adaptive execution, which broadcasts them when
-their run-time size is small and shuffles otherwise. Probing sides are
-reduced to distinct keys before joining, so a hot key is collapsed before it
-is shuffled; where every probing row needs its answer (poll answers), keys
-with very many rows are joined by broadcast apart from the rest.
+Spark broadcasts a lookup side when its size in bytes is small and shuffles
+otherwise. Probing sides are counted per key before joining where only counts
+are wanted, so a hot key is collapsed before it is shuffled; where every
+probing row needs its answer (poll answers), keys with very many rows are
+joined apart from the rest.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from aeroframe.functions.delay import delay_label
 from aeroframe.functions.route import route
 from aeroframe.schemas import CATEGORY_COLUMNS
-from aeroframe.session import shared_dir, sized_broadcast
+from aeroframe.session import shared_dir
 
 
 def with_distance(requests: DataFrame, lookup: DataFrame, default: float = 0.0) -> DataFrame:
@@ -26,7 +24,7 @@ def with_distance(requests: DataFrame, lookup: DataFrame, default: float = 0.0)
     ``lookup`` has one row per pair (see ``read_distances``), so rows are never
     multiplied. A null code never matches. The reverse direction is not tried.
     """
-    side = sized_broadcast(lookup.select("Origin", "Dest", F.col("Distance").alias("__distance")))
+    side = lookup.select("Origin", "Dest", F.col("Distance").alias("__distance"))
     base = requests.drop("Distance") if "Distance" in requests.columns else requests
     joined = base.join(side, ["Origin", "Dest"], "left")
     cols = [c for c in base.columns] + [F.coalesce("__distance", F.lit(default)).alias("Distance")]
@@ -35,16 +33,11 @@ def with_distance(requests: DataFrame, lookup: DataFrame, default: float = 0.0)
 
 def unknown_route_requests(requests: DataFrame, lookup: DataFrame) -> DataFrame:
     """Requests per route that has no known distance, and whether its reverse is known."""
-    known = sized_broadcast(lookup.where(F.col("Distance").isNotNull()).select("Origin", "Dest"))
+    known = lookup.where(F.col("Distance").isNotNull()).select("Origin", "Dest")
     asked = requests.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
-    counts = (
-        asked.select("Origin", "Dest")
-        .join(known, ["Origin", "Dest"], "left_anti")
-        .groupBy("Origin", "Dest")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    counts = asked.groupBy("Origin", "Dest").agg(F.count(F.lit(1)).alias("requests")).join(known, ["Origin", "Dest"], "left_anti")
     reverse = known.select(F.col("Dest").alias("Origin"), F.col("Origin").alias("Dest"), F.lit(True).alias("rev"))
-    return counts.join(sized_broadcast(reverse), ["Origin", "Dest"], "left").select(
+    return counts.join(reverse, ["Origin", "Dest"], "left").select(
         "Origin", "Dest", "requests", F.coalesce("rev", F.lit(False)).alias("reverse_known")
     )
 
@@ -53,9 +46,8 @@ def unseen_category_requests(requests: DataFrame, vocabulary: DataFrame) -> Data
     """Requests per (column, value) that the training vocabulary does not know.
 
     Comparison is exact, so case and space variants of known codes are unseen.
-    The vocabulary is an aggregate, so its size is checked at run time by
-    adaptive execution, which broadcasts it when small instead of counting it
-    (and recomputing it) up front.
+    Values are counted before the join, so a very frequent one is a single row
+    there.
     """
     if "Route" not in requests.columns:
         requests = requests.withColumn("Route", route())
@@ -64,12 +56,8 @@ def unseen_category_requests(requests: DataFrame, vocabulary: DataFrame) -> Data
         .unpivot([], CATEGORY_COLUMNS, "column", "value")
         .where(F.col("value").isNotNull())
     )
-    known = vocabulary.select("column", "value")
-    return (
-        values.join(known, ["column", "value"], "left_anti")
-        .groupBy("column", "value")
-        .agg(F.count(F.lit(1)).alias("requests"))
-    )
+    counts = values.groupBy("column", "value").agg(F.count(F.lit(1)).alias("requests"))
+    return counts.join(vocabulary.select("column", "value"), ["column", "value"], "left_anti")
 
 
 def distance_disagreements(flights: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -81,15 +69,16 @@ def distance_disagreements(flights: DataFrame, lookup: DataFrame) -> DataFrame:
     distance differs from the list's, or whose route the list lacks:
     flights, disagreeing flights, the list's distance and the flown range.
     """
-    side = sized_broadcast(lookup.select("Origin", "Dest", F.col("Distance").alias("lookup_distance")))
+    side = lookup.select("Origin", "Dest", F.col("Distance").alias("lookup_distance"))
     flown = flights.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull() & F.col("Distance").isNotNull())
-    joined = flown.select("Origin", "Dest", "Distance").join(side, ["Origin", "Dest"], "left")
+    counted = flown.groupBy("Origin", "Dest", "Distance").agg(F.count(F.lit(1)).alias("n"))
+    joined = counted.join(side, ["Origin", "Dest"], "left")
     differs = F.col("lookup_distance").isNull() | (F.col("Distance") != F.col("lookup_distance"))
     return (
         joined.groupBy("Origin", "Dest")
         .agg(
-            F.count(F.lit(1)).alias("flights"),
-            F.count_if(differs).alias("disagreeing"),
+            F.sum("n").alias("flights"),
+            F.sum(F.when(differs, F.col("n")).otherwise(0)).alias("disagreeing"),
             F.max("lookup_distance").alias("lookup_distance"),
             F.min("Distance").alias("min_flown"),
             F.max("Distance").alias("max_flown"),
@@ -127,13 +116,12 @@ def join_hot_keys_apart(left: DataFrame, right: DataFrame, key: str, hot_rows: i
     that combines partially before its shuffle. Their few right-side rows are
     broadcast to the hot left rows; every other row takes the ordinary
     shuffled join, which then has no dominant key; rows with a null key skip
-    the shuffle. The hot-key list holds at most ``rows / hot_rows`` keys, and
-    its size is checked before broadcast.
+    the shuffle. The hot-key list holds at most ``rows / hot_rows`` keys.
     """
     shared_dir(left.sparkSession)  # the checkpoint below needs the shared folder
     keyed = left.where(F.col(key).isNotNull())
     hot = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > hot_rows).select(key)
-    hot = sized_broadcast(hot.checkpoint())  # computed once, read by the three branches
+    hot = hot.checkpoint()  # computed once, read by the three branches
     cold_part = keyed.join(hot, key, "left_anti").join(right, key, "left")
     hot_right = F.broadcast(right.join(hot, key, "left_semi"))
     hot_part = keyed.join(hot, key, "left_semi").join(hot_right, key, "left")

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroframe.functions.delay import delay_class
-from aeroframe.session import sized_broadcast
 from aeroframe.sources.history import PARTITION_COLUMNS, on_date
 
 # Weather-delay histogram edges in minutes; the last bin is open-ended.
@@ -88,7 +87,7 @@ def airline_fleet(flights: DataFrame) -> DataFrame:
 
 def airline_profile(fleet: DataFrame, airlines: DataFrame) -> DataFrame:
     """Fleet rows with the carrier's profile beside them, kept when there is none."""
-    profiles = sized_broadcast(airlines.select("Carrier", "Name", "url", "domain", "logo_url", "summary"))
+    profiles = airlines.select("Carrier", "Name", "url", "domain", "logo_url", "summary")
     return fleet.join(profiles, "Carrier", "left").select(
         "Carrier", "FleetCount", "TailNumbers", "Name", "url", "domain", "logo_url", "summary"
     )

@@ -30,13 +30,14 @@ log = logging.getLogger(__name__)
 _MODELS: dict[tuple, DelayModel] = {}
 
 
-def fingerprint(path: str) -> tuple:
-    """Identity of a table file or folder: its path and, when local, size and time."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.exists(local):
-        st = os.stat(local)
-        return (os.path.abspath(local), st.st_size, st.st_mtime_ns)
-    return (path,)
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Identity of a table: its path and the names, sizes and times of all its files.
+
+    Spark lists the files, so any storage it reads will do. Contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    of_file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return (path, *files.agg(F.count(F.lit(1)), F.sum(of_file)).first())
 
 
 def history(spark: SparkSession, folder: str, keep_partitions: bool = False) -> DataFrame:
@@ -62,8 +63,8 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
                  bundle: str | None = None) -> DelayModel:
     """Audit the history, train on usable rows, save the bundle (replacing it) and load it back.
 
-    The null profile and the per-column count of unusable rows are logged and
-    kept in ``meta``. Any unusable row stops the job before fitting, unless
+    The null profile and the per-column count of unusable rows are logged,
+    kept in ``meta`` and saved with the model as ``report``. Any unusable row stops the job before fitting, unless
     ``on_invalid`` is 'skip'.
     """
     nulls, report = history_audit(flights)
@@ -78,17 +79,23 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
     bundle = bundle or new_work_dir(spark, "models")  # resolving it also sets the fit's checkpoint folder
     model = train(usable_rows(flights), params)
     model.save(bundle)
+    report_text = json.dumps({"nulls": nulls, "unusable": report})
+    spark.createDataFrame([(report_text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{bundle}/report")
     loaded = DelayModel.load(bundle)
     loaded.meta |= {"nulls": nulls, "unusable": report, "fitted": model}
     return loaded
 
 
-def history_model(spark: SparkSession, folder: str, params: ForestParams = ForestParams(), refit: bool = False) -> DelayModel:
-    """The session's trained and reloaded model for the history in ``folder``."""
+def history_model(spark: SparkSession, folder: str, params: ForestParams = ForestParams(), refit: bool = False,
+                  bundle: str | None = None) -> DelayModel:
+    """The session's trained and reloaded model for the history in ``folder``.
+
+    A fit saves the model as ``bundle``, from which another process can serve.
+    """
     path = table_path(folder, "flight_history")
-    key = (fingerprint(path), params)
+    key = (fingerprint(spark, path), params)
     if refit or key not in _MODELS:
-        model = fit_and_save(spark, history(spark, folder), params, "skip", bundle_dir(spark, path, params))
+        model = fit_and_save(spark, history(spark, folder), params, "skip", bundle or bundle_dir(spark, path, params))
         model.meta["fit"] = uuid.uuid4().hex  # tells this fit apart from any later refit
         _MODELS[key] = model
     return _MODELS[key]
@@ -123,9 +130,9 @@ def class_report(scored: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-def train_delay_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_delay_model(spark: SparkSession, folder: str, bundle: str | None = None) -> DataFrame:
     """Train on the whole history, save the bundle, and report class counts and accuracy."""
-    history_model(spark, folder, refit=True)
+    history_model(spark, folder, refit=True, bundle=bundle)
     return class_report(scored_usable(spark, folder))
 
 

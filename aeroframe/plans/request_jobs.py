@@ -16,7 +16,7 @@ from aeroframe.functions.delay import delay_label
 from aeroframe.functions.route import route
 from aeroframe.operators import lookup
 from aeroframe.plans import requests as enrichment
-from aeroframe.plans.model import usable_rows
+from aeroframe.plans.model import DelayModel, usable_rows
 from aeroframe.plans.model_jobs import fingerprint, history, history_model
 from aeroframe.plans.vocabulary import collect_labels, fit_category_index, indexer_models
 from aeroframe.schemas import CATEGORY_COLUMNS, NUMERIC_FEATURES
@@ -136,9 +136,13 @@ SCORED_REQUEST_COLUMNS = ["UUID", "Timestamp", "Origin", "Dest", "Carrier", "Rou
                           "DayOfYear", "DayOfMonth", "DepDelay", "Distance", "Prediction"]
 
 
-def score_form_requests(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Score every parsable form request with the saved model and write the scored table."""
-    model = history_model(spark, folder)
+def score_form_requests(spark: SparkSession, folder: str, out_path: str | None = None,
+                        model: DelayModel | None = None) -> DataFrame:
+    """Score every parsable form request with the saved model and write the scored table.
+
+    With a loaded ``model``, no history is read.
+    """
+    model = model or history_model(spark, folder)
     run = new_work_dir(spark, "scored-requests")
     enriched = enrichment.enrich(form_requests(spark, folder), distance_lookup(spark, folder))
     enriched.write.mode("overwrite").parquet(f"{run}/requests")
@@ -204,7 +208,7 @@ _REGRESSIONS: dict[tuple, object] = {}
 
 def history_regression(spark: SparkSession, folder: str):
     """The session's delay regression for the history in ``folder`` (fitted once)."""
-    key = fingerprint(table_path(folder, "flight_history"))
+    key = fingerprint(spark, table_path(folder, "flight_history"))
     if key not in _REGRESSIONS:
         _REGRESSIONS[key] = fit_delay_regression(history(spark, folder))
     return _REGRESSIONS[key]

@@ -1,4 +1,4 @@
-"""Session-level helpers: time zone, shared work folders and checked broadcasts."""
+"""Session-level helpers: time zone, tables and shared work folders."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup side may have before a join stops
-# broadcasting it and falls back to a shuffled join.
-BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -92,16 +87,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed write, which leaves a success marker."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it provably has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap however
-    large the side is. A larger side is returned unmarked and the join falls
-    back to a shuffled sort-merge join (which adaptive execution may still
-    turn into a broadcast once it sees real sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

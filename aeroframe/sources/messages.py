@@ -21,17 +21,22 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 
-# Permissive parsing: a field whose value does not fit its type is null and
-# the record's text is kept in the corrupt-record field; NaN is a double;
-# zone-less timestamps are UTC.
+# Permissive parsing: a number whose value does not fit its type is null and
+# the record's text is kept in the corrupt-record field; NaN is a double.
 DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": CORRUPT_FIELD,
     "allowNonNumericNumbers": "true",
     "allowSingleQuotes": "false",
-    "timeZone": "UTC",
 }
-DECODE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(CORRUPT_FIELD, T.StringType())])
+# What the text of a time field looks like; zone-less timestamps are UTC.
+TIME_TEXT = {T.TimestampType(): r"^\d{4}-\d{2}-\d{2}", T.DateType(): r"^\d{4}-\d{2}-\d{2}$"}
+TEXT_TYPES = (T.StringType(), *TIME_TEXT)
+# Text fields are read as they are, so that a number is not taken for text.
+DECODE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.VariantType() if f.dataType in TEXT_TYPES else f.dataType) for f in MESSAGE_SCHEMA.fields]
+    + [T.StructField(CORRUPT_FIELD, T.StringType())]
+)
 
 
 def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -101,9 +106,19 @@ def with_value_text(records: DataFrame) -> DataFrame:
     return records.select(*POSITION, "msg_time", value_text().alias("value_text"))
 
 
-def parse_message(text: Column) -> Column:
-    """Parse message text against the 17-field schema plus the corrupt-record field."""
-    return F.from_json(text, DECODE_SCHEMA, DECODE_OPTIONS)
+def typed_message(parsed: Column) -> Column:
+    """The 17 message fields in their types, and ``misfit`` when a value did not fit its type."""
+    fields, misfit = [], parsed[CORRUPT_FIELD].isNotNull()
+    for f in MESSAGE_SCHEMA.fields:
+        value = parsed[f.name]
+        if f.dataType in TEXT_TYPES:
+            found = F.schema_of_variant(value)
+            value = F.when(found == "STRING", F.variant_get(value, "$", "string"))
+            if f.dataType in TIME_TEXT:
+                value = F.when(value.rlike(TIME_TEXT[f.dataType]), value.try_cast(f.dataType))
+            misfit = misfit | F.coalesce((found != "VOID") & value.isNull(), F.lit(False))
+        fields.append(value.alias(f.name))
+    return F.when(parsed.isNotNull(), F.struct(*fields, misfit.alias("misfit")))
 
 
 def is_json_object(text: Column) -> Column:
@@ -124,7 +139,8 @@ def parsed_records(records: DataFrame) -> DataFrame:
     """
     staged = records.withColumn("raw", value_text()).drop("value")
     staged = staged.withColumn("is_object", is_json_object(F.col("raw")))
-    return staged.withColumn("msg", F.when(F.col("is_object"), parse_message(F.col("raw"))))
+    parsed = F.when(F.col("is_object"), F.from_json("raw", DECODE_SCHEMA, DECODE_OPTIONS))
+    return staged.withColumn("parsed", parsed).withColumn("msg", typed_message(F.col("parsed"))).drop("parsed")
 
 
 def request_fields(split: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -141,7 +157,7 @@ def decode_requests(records: DataFrame) -> DataFrame:
     p = parsed_records(records)
     fields = [F.col(f"msg.{f.name}").alias(f.name) for f in MESSAGE_SCHEMA.fields
               if f.name not in ("Prediction", "Carrier_index", "Origin_index", "Dest_index", "Route_index")]
-    corrupt = F.col("msg").isNull() | F.col(f"msg.{CORRUPT_FIELD}").isNotNull()
+    corrupt = F.col("msg").isNull() | F.col("msg.misfit")
     return p.select(*POSITION, *fields, corrupt.alias("corrupt"))
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aeroframe.plans import requests as enrichment
-from aeroframe.plans.model_jobs import fingerprint, history_model
+from aeroframe.plans.model import DelayModel
+from aeroframe.plans.model_jobs import history_model
 from aeroframe.plans.request_jobs import distance_lookup
 from aeroframe.plans.store_jobs import RESPONSE_LOG_SCHEMA
-from aeroframe.session import new_work_dir, table_path, use_utc
+from aeroframe.session import new_work_dir, table_exists, table_path, use_utc
 from aeroframe.sources import messages, store
+from aeroframe.sources.sinks import write_messages
 from aeroframe.streaming.scoring import ScoringPaths, read_monitor, read_quarantine, read_store, start_scoring
 
 FORM_SCHEMA = T.StructType(
@@ -74,17 +76,18 @@ def read_request_stream(spark: SparkSession, folder: str, run_dir: str | None =
 _SCORING_RUNS: dict[tuple, ScoringPaths] = {}
 
 
-def run_scoring(spark: SparkSession, folder: str, run_dir: str | None = None) -> ScoringPaths:
+def run_scoring(spark: SparkSession, folder: str, run_dir: str | None = None, model: DelayModel | None = None) -> ScoringPaths:
     """Score the request records of ``folder`` as a stream until none are left.
 
     A session keeps one checkpoint (and so one store) per record source and
     model, as a running service does: a later call restarts the stream from
-    that checkpoint and scores only records that arrived since.
+    that checkpoint and scores only records that arrived since. With a loaded
+    ``model``, no history is read.
     """
     use_utc(spark)
-    model = history_model(spark, folder)
+    model = model or history_model(spark, folder)
     source = table_path(folder, "request_messages")
-    key = (fingerprint(source), model.meta.get("fit"))
+    key = (source, model.meta.get("fit") or model.meta.get("path"))
     paths = ScoringPaths(run_dir) if run_dir else _SCORING_RUNS.get(key) or ScoringPaths(new_work_dir(spark, "scoring"))
     records = messages.record_stream(spark, source)
     run_to_end(start_scoring(records, model, paths))
@@ -140,9 +143,10 @@ def append_responses(spark: SparkSession, folder: str, run_dir: str | None = Non
 def publish_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     """Enrich and publish form requests read as a stream; returns the durable rows.
 
-    Each micro-batch is stamped, written once to its ``batch_id`` partition
-    (replay-safe), quarantined rows go to their own partition, and the
-    messages are written from the durable rows.
+    Each micro-batch is stamped and written once to its ``batch_id`` folder.
+    Quarantined rows go to their own one, and ``topic`` gets the messages of
+    the durable rows. A batch replayed after a crash reuses its durable rows,
+    so ids are assigned once.
     """
     use_utc(spark)
     run = run_dir or new_work_dir(spark, "publish-stream")
@@ -150,9 +154,12 @@ def publish_stream(spark: SparkSession, folder: str, run_dir: str | None = None)
     raw = messages.parquet_stream(spark, table_path(folder, "form_requests"), FORM_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.write_batch(enrichment.unparsed_requests(batch), f"{run}/quarantine", batch_id)
+        out = f"{run}/requests/batch_id={batch_id}"
         rows = enrichment.with_message(enrichment.enrich(batch, lookup))
-        store.write_batch(rows, f"{run}/requests", batch_id)
+        if not table_exists(spark, out):
+            store.write_batch(enrichment.unparsed_requests(batch), f"{run}/quarantine", batch_id)
+            rows.write.mode("overwrite").parquet(out)
+        write_messages(spark.read.schema(rows.schema).parquet(out), f"{run}/topic/batch_id={batch_id}")
 
     query = (
         raw.writeStream.foreachBatch(write)

@@ -19,6 +19,7 @@ batched.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,11 +88,13 @@ def score_records(model: DelayModel, records: DataFrame) -> tuple[DataFrame, Dat
     return score_split(model, split), messages.quarantined(split)
 
 
-def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0):
+def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0, deliver: Callable[[DataFrame], None] | None = None):
     """The ``foreachBatch`` body: parse and score once, then write every sink replay-safely.
 
     The parsed batch feeds the quarantine and the scoring; the scored batch
     feeds the monitor log and the store. Both are cached for the batch only.
+    ``deliver`` sends the batch's responses, one for each id, to another store;
+    a replayed batch is sent again, so that store must replace rows by id.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -102,6 +105,8 @@ def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0):
             store.write_batch(responses, paths.monitor, batch_id)
             latest = store.latest_per_key(responses, "Identifier", STORE_ORDER)
             store.write_batch(latest, paths.store, batch_id)
+            if deliver:
+                deliver(latest.select(*RESPONSE_OUTPUT))
             if preview_rows:
                 responses.select(*MONITOR_OUTPUT).show(preview_rows, truncate=False)
             log.info("scored micro-batch %s", batch_id)
@@ -113,9 +118,10 @@ def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0):
 
 
 def start_scoring(records: DataFrame, model: DelayModel, paths: ScoringPaths, available_now: bool = True,
-                  processing_time: str | None = None, preview_rows: int = 0) -> StreamingQuery:
+                  processing_time: str | None = None, preview_rows: int = 0,
+                  deliver: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
     """Start the scoring stream over ``records`` (a streaming frame of request records)."""
-    writer = records.writeStream.foreachBatch(batch_writer(model, paths, preview_rows)).option(
+    writer = records.writeStream.foreachBatch(batch_writer(model, paths, preview_rows, deliver)).option(
         "checkpointLocation", paths.checkpoint
     )
     if available_now:
