@@ -14,6 +14,7 @@ import logging
 import os
 import uuid
 from dataclasses import asdict, replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -171,6 +172,47 @@ def prediction_confusion(spark: SparkSession, folder: str) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
+def later_flight_accuracy(spark: SparkSession, folder: str, cutoff: str = "2016-07-01",
+                          params: ForestParams = ForestParams()) -> DataFrame:
+    """Train on flights before ``cutoff`` and measure the model, per class, on the later ones.
+
+    ``baseline_accuracy`` is what always answering the training part's most
+    frequent class would reach. If either part has no usable row, the job stops.
+    """
+    early = F.col("FlightDate") < F.lit(date.fromisoformat(cutoff))
+    usable = usable_rows(history(spark, folder))
+    sizes = usable.agg(F.count_if(early), F.count_if(~early)).first()
+    if min(sizes) == 0:
+        raise ValueError(f"{sizes[0]} usable flights before {cutoff} and {sizes[1]} from then on: both parts need some")
+    shared_dir(spark)  # the fit's checkpoints go there
+    model = train(usable.where(early), params)
+    scored = model.score(spread(usable)).withColumn("label", delay_class("ArrDelay"))
+
+    label, predicted = F.col("label"), F.col("Prediction")
+    per_class = lambda condition: F.array(*[F.count_if(condition(float(k))) for k in range(4)])
+    counts = scored.agg(
+        per_class(lambda k: early & (label == k)).alias("learned"),
+        F.count_if(early & (label == predicted)).alias("learned_correct"),
+        per_class(lambda k: ~early & (label == k)).alias("labels"),
+        per_class(lambda k: ~early & (predicted == k)).alias("predictions"),
+        per_class(lambda k: ~early & (label == k) & (predicted == k)).alias("hits"),
+    )
+    total = lambda name: F.aggregate(name, F.lit(0).cast("bigint"), lambda a, b: a + b)
+    usual = F.array_position("learned", F.array_max("learned"))  # the lowest class on ties
+    overall = counts.select(
+        F.posexplode(F.arrays_zip("labels", "predictions", "hits")).alias("class", "of"),
+        (total("hits") / total("labels")).alias("accuracy"),
+        (F.element_at("labels", usual.cast("int")) / total("labels")).alias("baseline_accuracy"),
+        (F.col("learned_correct") / total("learned")).alias("train_accuracy"),
+    )
+    return overall.select(
+        "class", F.col("of.labels").alias("label_count"), F.col("of.predictions").alias("predicted_count"), F.col("of.hits").alias("correct"),
+        F.try_divide(F.col("of.hits"), F.col("of.predictions")).alias("precision"),
+        F.try_divide(F.col("of.hits"), F.col("of.labels")).alias("recall"),
+        "accuracy", "baseline_accuracy", "train_accuracy",
+    )
+
+
 FEATURE_NAMES = ["DepDelay", "Distance", "DayOfMonth", "DayOfWeek", "DayOfYear",
                  "Carrier_index", "Origin_index", "Dest_index", "Route_index"]
 

@@ -47,8 +47,8 @@ def current_from_log(log: DataFrame) -> DataFrame:
     return store.latest_per_key(log, "Identifier", ["batch_id", "written_at"]).select(*CURRENT_COLUMNS)
 
 
-def current_responses(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
-    """Apply the logged batch writes to a keyed store as a stream, and read every current response.
+def feed_store(spark: SparkSession, folder: str, root: str) -> None:
+    """Apply the logged batch writes that the keyed store ``root`` lacks, as a stream.
 
     The log is read as a stream with its own checkpoint under the store
     folder, so the store is tied to that checkpoint. Each micro-batch of this
@@ -57,7 +57,6 @@ def current_responses(spark: SparkSession, folder: str, store_path: str | None =
     logged batch can arrive in several micro-batches.
     """
     use_utc(spark)
-    root = store_path or new_work_dir(spark, "store")
     log = messages.parquet_stream(spark, table_path(folder, "response_log"), RESPONSE_LOG_SCHEMA)
     query = (
         log.writeStream.foreachBatch(lambda batch, n: store.write_batches(batch.withColumn("write_id", F.lit(n)), f"{root}/data", "write_id"))
@@ -68,8 +67,24 @@ def current_responses(spark: SparkSession, folder: str, store_path: str | None =
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(str(query.exception()))
-    stored = spark.read.schema(RESPONSE_LOG_SCHEMA).parquet(f"{root}/data")
-    return current_from_log(stored)
+
+
+def stored_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The current row per Identifier of the keyed store ``root``.
+
+    ``revision`` counts how often a row was scored anew; it is null for a row
+    as the service wrote it.
+    """
+    schema = T.StructType(RESPONSE_LOG_SCHEMA.fields + [T.StructField("revision", T.IntegerType())])
+    stored = spark.read.schema(schema).parquet(f"{root}/data").drop("write_id")
+    return store.latest_per_key(stored, "Identifier", ["batch_id", "written_at", "revision"])
+
+
+def current_responses(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Bring the keyed store up to date with the response log, and read every current response."""
+    root = store_path or new_work_dir(spark, "store")
+    feed_store(spark, folder, root)
+    return stored_responses(spark, root).select(*CURRENT_COLUMNS)
 
 
 def lookup_responses(spark: SparkSession, folder: str) -> DataFrame:

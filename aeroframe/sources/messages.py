@@ -50,9 +50,9 @@ def parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if os.path.isfile(local):
-        reader = reader.option("pathGlobFilter", os.path.basename(local))
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        reader = reader.option("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)
     return reader.parquet(path)
 
@@ -67,6 +67,22 @@ def record_stream(spark: SparkSession, path: str, max_files_per_trigger: int | N
     return parquet_stream(spark, path, RECORD_SCHEMA, max_files_per_trigger)
 
 
+def topic_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to the text folder that the publishing stream writes, one message a line.
+
+    Lines have no offsets, so the position is null; the time is the file's.
+    """
+    reader = spark.readStream.schema("value string, batch_id bigint")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).select(
+        F.lit(None).cast("int").alias("msg_partition"),
+        F.lit(None).cast("bigint").alias("msg_offset"),
+        F.col("_metadata.file_modification_time").alias("msg_time"),
+        F.col("value").cast("binary").alias("value"),
+    )
+
+
 def kafka_record_stream(spark: SparkSession, servers: str, topic: str,
                         max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the request topic from its earliest offset.

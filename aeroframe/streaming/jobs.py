@@ -8,10 +8,13 @@ processing-time trigger. Results are read back from the sinks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aeroframe.functions.delay import delay_label
 from aeroframe.plans import requests as enrichment
 from aeroframe.plans.model import DelayModel
 from aeroframe.plans.model_jobs import history_model
@@ -20,7 +23,7 @@ from aeroframe.plans.store_jobs import RESPONSE_LOG_SCHEMA
 from aeroframe.session import new_work_dir, table_exists, table_path, use_utc
 from aeroframe.sources import messages, store
 from aeroframe.sources.sinks import write_messages
-from aeroframe.streaming.scoring import ScoringPaths, read_monitor, read_quarantine, read_store, start_scoring
+from aeroframe.streaming.scoring import STORE_ORDER, ScoringPaths, read_monitor, read_quarantine, read_store, start_scoring
 
 FORM_SCHEMA = T.StructType(
     [
@@ -140,13 +143,15 @@ def append_responses(spark: SparkSession, folder: str, run_dir: str | None = Non
     return spark.read.schema(documents.schema).parquet(f"{run}/documents")
 
 
-def publish_stream(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+def publish_stream(spark: SparkSession, folder: str, run_dir: str | None = None,
+                   send: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Enrich and publish form requests read as a stream; returns the durable rows.
 
     Each micro-batch is stamped and written once to its ``batch_id`` folder.
     Quarantined rows go to their own one, and ``topic`` gets the messages of
     the durable rows. A batch replayed after a crash reuses its durable rows,
-    so ids are assigned once.
+    so ids are assigned once. ``send`` takes each batch of messages to a broker
+    instead of ``topic``; a replayed batch is sent again with the same ids.
     """
     use_utc(spark)
     run = run_dir or new_work_dir(spark, "publish-stream")
@@ -159,7 +164,11 @@ def publish_stream(spark: SparkSession, folder: str, run_dir: str | None = None)
         if not table_exists(spark, out):
             store.write_batch(enrichment.unparsed_requests(batch), f"{run}/quarantine", batch_id)
             rows.write.mode("overwrite").parquet(out)
-        write_messages(spark.read.schema(rows.schema).parquet(out), f"{run}/topic/batch_id={batch_id}")
+        durable = spark.read.schema(rows.schema).parquet(out)
+        if send:
+            send(durable)
+        else:
+            write_messages(durable, f"{run}/topic/batch_id={batch_id}")
 
     query = (
         raw.writeStream.foreachBatch(write)
@@ -169,3 +178,30 @@ def publish_stream(spark: SparkSession, folder: str, run_dir: str | None = None)
     )
     run_to_end(query)
     return spark.read.parquet(f"{run}/requests").drop("batch_id")
+
+
+# The latest request answers for its id, whatever the order of its messages.
+NEWEST_REQUEST = ["SearchTimestamp", *STORE_ORDER]
+
+
+def serve_form_requests(spark: SparkSession, folder: str, run_dir: str | None = None, model_path: str | None = None,
+                        send: Callable[[DataFrame], None] | None = None, records: DataFrame | None = None,
+                        deliver: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    """Publish all form requests, score their messages with the saved model, and answer each id.
+
+    Without ``model_path``, the training job runs first if this session has no
+    saved model yet. Scoring only loads that folder and reads no history.
+    Messages pass through a folder, or through a broker with ``send`` and
+    ``records`` (a stream of its records). ``deliver`` also sends the responses
+    to a database. A rerun on the same ``run_dir`` goes on where it stopped.
+    """
+    run = run_dir or new_work_dir(spark, "service")
+    model_path = model_path or history_model(spark, folder).meta["path"]
+    published = publish_stream(spark, folder, run, send)
+    paths = ScoringPaths(f"{run}/scoring")
+    arriving = messages.topic_stream(spark, f"{run}/topic") if records is None else records
+    run_to_end(start_scoring(arriving, DelayModel.load(model_path), paths, deliver=deliver, order=NEWEST_REQUEST))
+    answers = read_store(spark, paths, NEWEST_REQUEST).withColumn("status", F.lit("OK"))
+    return published.select(F.col("UUID").alias("Identifier")).distinct().join(answers, "Identifier", "left").select(
+        "Identifier", F.coalesce("status", F.lit("WAIT")).alias("status"), "Origin", "Dest", "Carrier", "Route", "FlightDate",
+        "DepDelay", "Distance", "SearchTimestamp", "Prediction", delay_label("Prediction").alias("label"))

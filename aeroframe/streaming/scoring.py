@@ -19,7 +19,7 @@ batched.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,13 +88,15 @@ def score_records(model: DelayModel, records: DataFrame) -> tuple[DataFrame, Dat
     return score_split(model, split), messages.quarantined(split)
 
 
-def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0, deliver: Callable[[DataFrame], None] | None = None):
+def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0,
+                 deliver: Callable[[DataFrame], None] | None = None, order: Sequence[str] = STORE_ORDER):
     """The ``foreachBatch`` body: parse and score once, then write every sink replay-safely.
 
     The parsed batch feeds the quarantine and the scoring; the scored batch
     feeds the monitor log and the store. Both are cached for the batch only.
     ``deliver`` sends the batch's responses, one for each id, to another store;
     a replayed batch is sent again, so that store must replace rows by id.
+    Of several responses for one id, the greatest by ``order`` counts.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -103,7 +105,7 @@ def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0,
         try:
             store.write_batch(messages.quarantined(split), paths.quarantine, batch_id)
             store.write_batch(responses, paths.monitor, batch_id)
-            latest = store.latest_per_key(responses, "Identifier", STORE_ORDER)
+            latest = store.latest_per_key(responses, "Identifier", order)
             store.write_batch(latest, paths.store, batch_id)
             if deliver:
                 deliver(latest.select(*RESPONSE_OUTPUT))
@@ -119,9 +121,10 @@ def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0,
 
 def start_scoring(records: DataFrame, model: DelayModel, paths: ScoringPaths, available_now: bool = True,
                   processing_time: str | None = None, preview_rows: int = 0,
-                  deliver: Callable[[DataFrame], None] | None = None) -> StreamingQuery:
+                  deliver: Callable[[DataFrame], None] | None = None,
+                  order: Sequence[str] = STORE_ORDER) -> StreamingQuery:
     """Start the scoring stream over ``records`` (a streaming frame of request records)."""
-    writer = records.writeStream.foreachBatch(batch_writer(model, paths, preview_rows, deliver)).option(
+    writer = records.writeStream.foreachBatch(batch_writer(model, paths, preview_rows, deliver, order)).option(
         "checkpointLocation", paths.checkpoint
     )
     if available_now:
@@ -155,9 +158,9 @@ def response_schema(spark: SparkSession) -> T.StructType:
     )
 
 
-def read_store(spark: SparkSession, paths: ScoringPaths) -> DataFrame:
+def read_store(spark: SparkSession, paths: ScoringPaths, order: Sequence[str] = STORE_ORDER) -> DataFrame:
     """The current response of every request id in the store."""
-    rows = store.current_rows(spark, paths.store, response_schema(spark), "Identifier", STORE_ORDER)
+    rows = store.current_rows(spark, paths.store, response_schema(spark), "Identifier", order)
     return rows.select(*RESPONSE_OUTPUT)
 
 

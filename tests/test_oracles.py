@@ -10,6 +10,7 @@ from aeroframe.streaming import jobs as J
 
 from aeroframe.plans import history_jobs as H
 from aeroframe.plans import request_jobs as R
+from aeroframe.plans import service_jobs as V
 from aeroframe.plans import store_jobs as S
 from tests.compare import assert_same, duck
 
@@ -58,6 +59,8 @@ CASES = [
     (S.flatten_requests, S.FLAT_REQUESTS_SQL),
     (H.assemble_features, H.FEATURE_VECTOR_OF_EACH_FLIGHT_SQL),
     (H.ingest_history, H.PARTITIONED_COPY_SQL),
+    (V.served_prediction_accuracy, V.ANSWERS_AGAINST_OUTCOMES_SQL),
+    (V.response_wait_times, V.WAIT_FOR_FIRST_ANSWER_SQL),
 ]
 
 
