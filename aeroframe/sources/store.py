@@ -6,6 +6,9 @@ replaces its earlier copy instead of adding to it. Reading the store keeps,
 per key, the row that sorts last by the store's order columns, which is what
 a keyed upsert leaves behind. A store belongs to one streaming checkpoint,
 because batch ids restart with a new checkpoint.
+
+A long-running stream adds snapshots: the current rows as of a finished batch.
+Readers take the newest one and the batches after it.
 """
 
 from __future__ import annotations
@@ -58,13 +61,30 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str], columns: Seq
     return rows.where(F.col(key).isNotNull()).groupBy(key).agg(winner).select("row.*")
 
 
+def newest_snapshot(spark: SparkSession, snapshots: str) -> int | None:
+    """The last batch that the newest complete snapshot covers."""
+    markers = spark._jvm.org.apache.hadoop.fs.Path(snapshots, "*/_SUCCESS")
+    found = markers.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(markers) or []
+    return max((int(marker.getPath().getParent().getName()) for marker in found), default=None)
+
+
 def current_rows(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     key: str = "Identifier",
     order: Sequence[str] = (BATCH_COLUMN, "written_at"),
+    snapshots: str | None = None,
+    before: int | None = None,
 ) -> DataFrame:
-    """The current stored row of every key."""
+    """The current stored row of every key, or the one that was current ``before`` a batch.
+
+    With ``snapshots``, only batches after the newest one are read.
+    """
     log = read_log(spark, path, schema)
+    last = newest_snapshot(spark, snapshots) if snapshots else None
+    if last is not None:
+        log = log.where(F.col(BATCH_COLUMN) > last).unionByName(spark.read.schema(log.schema).parquet(f"{snapshots}/{last}"))
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < before)
     return latest_per_key(log, key, order)

@@ -159,3 +159,18 @@ def test_batch_replayed_after_a_crash_leaves_clean_output(spark, smallest, scrat
     assert rows_of_spark(read_monitor(spark, paths)) == rows_of_spark(read_monitor(spark, clean))
     assert rows_of_spark(read_store(spark, paths)) == rows_of_spark(read_store(spark, clean))
     assert rows_of_spark(read_quarantine(spark, paths)) == rows_of_spark(read_quarantine(spark, clean))
+
+
+def test_store_reads_a_snapshot_and_the_batches_after_it(spark, smallest, scratch):
+    model = M.history_model(spark, smallest)
+    table = os.path.join(smallest, "request_messages.parquet")
+    watched = f"{scratch}/topic"
+    os.makedirs(watched)
+    for i, folder in enumerate(split_table(spark, table, scratch, 5)):
+        move_in(folder, watched, i)
+    paths = ScoringPaths(f"{scratch}/scoring")
+    J.run_to_end(start_scoring(messages.record_stream(spark, watched, 1), model, paths, snapshot_every=2))
+    assert sorted(name for name in os.listdir(paths.snapshots) if name.isdigit()) == ["1", "3"]
+    current = read_store(spark, paths)
+    assert store.newest_snapshot(spark, paths.snapshots) == 3
+    assert rows_of_spark(current) == rows_of_spark(batch_store(spark, model, spark.read.parquet(table)))
