@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from aeroframe.llm.text import mixed, slices, sums, words
 
 UNKNOWN = "und"
+ALL = -1  # in place of an n-gram: all n-grams of a language
 
 
 @dataclass(frozen=True)
@@ -60,11 +61,16 @@ def word_grams(distinct: pa.StringArray, lengths: tuple[int, ...]) -> tuple[np.n
 
 @dataclass
 class LanguageFilter:
-    """Languages, the bit-sliced filter and the share of false positives of each language."""
+    """Languages and the bit-sliced filter.
+
+    For each language, ``false_share`` is the share of false positives and
+    ``own_share`` the part of its own texts' n-grams that its filter holds.
+    """
 
     languages: list[str]
     rows: np.ndarray
     false_share: np.ndarray
+    own_share: np.ndarray
     params: LanguageParams
 
     def masks(self, keys: np.ndarray) -> np.ndarray:
@@ -74,11 +80,17 @@ class LanguageFilter:
             found &= self.rows[slot]
         return found
 
-    def predict(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray]:
-        """Language and score of each text; the score is the language's part of all evidence."""
+    def predict(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score and likeness of each text.
+
+        The score is the language's part of all evidence, so it falls with
+        every language that is alike. The likeness does not: it is the share
+        of the text's n-grams found in the language, compared with that share
+        in the texts the language was learned from.
+        """
         split = words(texts)
         if not self.languages or not len(split.distinct):
-            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         keys, starts = word_grams(split.distinct, self.params.lengths)
         bits = np.unpackbits(self.masks(keys), axis=1)
         n = split.total(np.diff(starts))
@@ -86,8 +98,10 @@ class LanguageFilter:
         real = np.maximum(0, (hits - n[:, None] * self.false_share) / (1 - self.false_share))
         best = real.argmax(1)
         score = real.max(1) / np.maximum(real.sum(1), 1e-9)
+        likeness = real.max(1) / np.maximum(n * self.own_share[best], 1e-9)
         lettered = split.total(pc.match_substring_regex(split.distinct, r"\p{L}").to_numpy(zero_copy_only=False).astype(np.int64)) > 0
-        return [self.languages[i] if ok else UNKNOWN for i, ok in zip(best, lettered, strict=True)], np.where(lettered, np.minimum(score, 1), 0.0)
+        names = [self.languages[i] if ok else UNKNOWN for i, ok in zip(best, lettered, strict=True)]
+        return names, *(np.where(lettered, np.minimum(x, 1), 0.0) for x in (score, likeness))
 
 
 def slots(keys: np.ndarray, params: LanguageParams) -> Iterator[np.ndarray]:
@@ -121,37 +135,41 @@ def learn_languages(labelled: DataFrame, params: LanguageParams = LanguageParams
                     keys, starts = word_grams(split.distinct, params.lengths)
                     times = np.repeat(np.bincount(split.codes, minlength=len(split.distinct)), np.diff(starts))
                     gram, at = np.unique(keys, return_inverse=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram)), pa.array(gram.astype(np.int64)), pa.array(np.bincount(at, times).astype(np.int64))], ["lang", "gram", "n"])
+                    gram, n = np.append(gram.astype(np.int64), ALL), np.append(np.bincount(at, times), times.sum()).astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(gram)), pa.array(gram), pa.array(n)], ["lang", "gram", "n"])
 
     counts = chosen.select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     often = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    rows = counts.filter(F.col("n") >= params.min_count).withColumn("__n", F.row_number().over(often)).filter(F.col("__n") <= 2 * params.grams).drop("__n").toPandas()
+    rows = counts.filter(F.col("n") >= params.min_count).withColumn("__n", F.row_number().over(often)).filter(F.col("__n") <= 2 * params.grams + 1).drop("__n").toPandas()
+    total = rows[rows["gram"] == ALL].set_index("lang")["n"]
+    rows = rows[rows["gram"] != ALL].copy()
     languages = sorted(rows["lang"].unique())
     rows["share"] = rows["n"] / rows.groupby("lang")["n"].transform("sum")
     rows = rows[rows["share"] >= params.least_ratio * rows.groupby("gram")["share"].transform("max")]
     table = np.zeros((1 << params.log2_rows, max(1, -(-len(languages) // 8))), np.uint8)
-    false = np.zeros(len(languages))
+    false, own = np.zeros(len(languages)), np.zeros(len(languages))
     for i, lang in enumerate(languages):
-        keys = rows[rows["lang"] == lang].sort_values(["n", "gram"], ascending=[False, True])["gram"].to_numpy(np.uint64)[: params.grams]
-        for slot in slots(keys, params):
+        held = rows[rows["lang"] == lang].sort_values(["n", "gram"], ascending=[False, True])[: params.grams]
+        own[i] = held["n"].sum() / total[lang]
+        for slot in slots(held["gram"].to_numpy(np.uint64), params):
             table[slot, i // 8] |= 128 >> (i % 8)
         false[i] = ((table[:, i // 8] & (128 >> (i % 8))) > 0).mean() ** params.hashes
-    return LanguageFilter(languages, table, false, params)
+    return LanguageFilter(languages, table, false, own, params)
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """Every row of ``docs`` with ``lang_pred`` and ``score`` (0 to 1).
+    """Every row of ``docs`` with ``lang_pred``, ``score`` and ``likeness`` (0 to 1).
 
-    A text that is null or has no letter is ``und`` with score 0. Equal
+    A text that is null or has no letter is ``und`` with 0 for both. Equal
     evidence goes to the first language by name. Columns of ``docs`` named
     like the results are replaced; the prediction reads only ``text``.
     """
-    keep = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double")
+    keep = [name for name in docs.columns if name not in ("lang_pred", "score", "likeness")]
+    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("likeness", "double")
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "__text"):
-            lang, score = model.predict(batch.column("__text"))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.array(lang, pa.string()), pa.array(score)], schema.names)
+            lang, score, likeness = model.predict(batch.column("__text"))
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.array(lang, pa.string()), pa.array(score), pa.array(likeness)], schema.names)
 
     return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(predict, schema)

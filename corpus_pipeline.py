@@ -16,9 +16,9 @@ from aeroframe.llm.packing import pack_documents
 from aeroframe.llm.quality_rules import judge_quality, learn_quality
 from aeroframe.session import new_work_dir, read_table, shared_dir
 
-# Below this part of the evidence a text is in no one language. Equal evidence
-# for four languages gives 0.25 each.
-MIN_LANGUAGE_SCORE = 0.35
+# A text with less than this part of the n-grams usual in its language is in none
+# of the learned ones. Other languages, however many or alike, do not change it.
+MIN_LIKENESS = 0.5
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +28,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents clearly in one of the learned languages, which becomes their ``lang``."""
-    found = identify_languages(docs, learn_languages(docs))
-    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Documents in one of the learned languages, which becomes their ``lang``.
+
+    Without any labelled document there is nothing to judge by, and all stay.
+    """
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs
+    found = identify_languages(docs, model)
+    return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("likeness") >= MIN_LIKENESS)).withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
