@@ -16,7 +16,8 @@ SENTENCES = {
     "apache-notice": "Licensed under the Apache License, Version 2.0.",
     "apache-grant": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-comply": "you may not use this file except in compliance with the License.",
-    "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+    "apache-copy": "You may obtain a copy of the License at",
+    "apache-address": "http://www.apache.org/licenses/LICENSE-2.0",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
     "gpl-free": "This program is free software:",
     "gpl3-grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
@@ -35,13 +36,16 @@ SENTENCES = {
     "cc-by-nc4": "Licensed under CC BY-NC 4.0.",
     "cc-by4": "Licensed under CC BY 4.0.",
     "cc-by-sa4": "Licensed under CC BY-SA 4.0.",
+    "cc-by-nc4-work": "This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by4-work": "This work is licensed under the Creative Commons Attribution 4.0 International License.",
+    "cc-by-sa4-work": "This work is licensed under the Creative Commons Attribution-ShareAlike 4.0 International License.",
 }
 
 # Licence, its sentences in order, and the licences it includes.
 RULES = [
     ("all-rights-reserved", ["rights"], []),
     ("Apache-2.0", ["apache-notice"], []),
-    ("Apache-2.0", ["apache-grant", "apache-comply", "apache-copy"], []),
+    ("Apache-2.0", ["apache-grant", "apache-comply", "apache-copy", "apache-address"], []),
     ("GPL-3.0", ["gpl3-notice"], []),
     ("GPL-3.0", ["gpl-free", "gpl3-grant", "gpl-warranty"], []),
     ("GPL-2.0", ["gpl2-grant", "gpl2-version", "gpl-warranty"], []),
@@ -54,15 +58,25 @@ RULES = [
     ("CC-BY-NC-4.0", ["cc-by-nc4"], []),
     ("CC-BY-4.0", ["cc-by4"], []),
     ("CC-BY-SA-4.0", ["cc-by-sa4"], []),
+    ("CC-BY-NC-4.0", ["cc-by-nc4-work"], []),
+    ("CC-BY-4.0", ["cc-by4-work"], []),
+    ("CC-BY-SA-4.0", ["cc-by-sa4-work"], []),
 ]
 
-# A sentence ends at its mark before white space, or at an empty line.
-SENTENCE_END = r"(?<=[.!?:;])\s+|\n[ \t\r]*\n"
+# A sentence ends at its mark before white space, at a line without letters and
+# digits (empty, or only comment marks), and before and after a web address that
+# a known sentence leads to. White space comes first, so that other characters
+# cost one comparison.
+SENTENCE_END = r"\s(?:(?<=[.!?:;]\s)\s*|(?<=/LICENSE-2\.0\s)\s*|(?=https?://)|(?<=\n)[^\p{L}\p{N}\n]*\n)"
 
 
 def normalised(sentence):
-    """The sentence's letters and digits in lower case, with one space between words."""
-    return F.btrim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+    """The sentence's letters and digits in lower case, with one space between words.
+
+    Web addresses are the same with http and https.
+    """
+    plain = F.replace(F.lower(sentence), F.lit("https://"), F.lit("http://"))
+    return F.btrim(F.regexp_replace(plain, "[^a-z0-9]+", " "))
 
 
 def known_sentences(spark: SparkSession) -> DataFrame:
