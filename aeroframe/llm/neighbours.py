@@ -56,13 +56,31 @@ def matrix(column: pa.Array, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
 
 
-def with_bytes(nodes: DataFrame, scale: float) -> DataFrame:
-    """Vectors as bytes: ``exact`` in double precision and ``short``, scaled, in half precision."""
+def shortened(rows: np.ndarray, unit: float) -> np.ndarray:
+    """Rows as bytes: the largest component in ``unit``, then all components divided by it in half precision.
+
+    With its own scale a vector keeps its precision whatever the others' sizes.
+    Scales end where squares would leave single precision.
+    """
+    largest = np.abs(rows).max(1, initial=0, keepdims=True)
+    with np.errstate(over="ignore"):
+        scale = np.clip(largest / unit, 1e-15, 1e15).astype(np.float32)
+    return np.hstack([scale.view(np.uint8), (rows / largest).astype(np.float16).view(np.uint8)])
+
+
+def short_rows(column: pa.Array) -> np.ndarray:
+    """Vectors of a column of ``shortened`` rows."""
+    raw = matrix(column, np.uint8)
+    return np.ascontiguousarray(raw[:, 4:]).view(np.float16).astype(np.float32) * np.ascontiguousarray(raw[:, :4]).view(np.float32)
+
+
+def with_bytes(nodes: DataFrame, unit: float) -> DataFrame:
+    """Vectors as bytes: ``exact`` in double precision and ``short`` as ``shortened`` makes them."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.array(batch.column("v").to_pylist(), np.float64).reshape(batch.num_rows, -1)
-            columns = [pa.array([r.tobytes() for r in x], pa.binary()) for x in (rows, (rows / scale).astype(np.float16))]
+            columns = [pa.array([r.tobytes() for r in x], pa.binary()) for x in (rows, shortened(rows, unit))]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["node", "exact", "short"])
 
     return nodes.select("id", "v").mapInArrow(run, "node bigint, exact binary, short binary")
@@ -101,14 +119,14 @@ def block_links(nodes: DataFrame, params: GraphParams) -> DataFrame:
     A plane lies halfway between two vectors of a small sample.
     """
     wanted = 2 * params.trees * params.planes
-    sample = matrix(nodes.orderBy(F.xxhash64("node")).limit(wanted).select("short").toArrow().column("short").combine_chunks(), np.float16).astype(np.float32)
+    sample = short_rows(nodes.orderBy(F.xxhash64("node")).limit(wanted).select("short").toArrow().column("short").combine_chunks())
     sample = np.resize(sample, (wanted, sample.shape[1]))
     one, other = sample[::2], sample[1::2]
     across, middle = (one - other).T, ((one**2).sum(1) - (other**2).sum(1)) / 2
 
     def sides(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            above = (matrix(batch.column("short"), np.float16).astype(np.float32) @ across > middle).reshape(batch.num_rows, params.trees, params.planes)
+            above = (short_rows(batch.column("short")) @ across > middle).reshape(batch.num_rows, params.trees, params.planes)
             code = above @ (1 << np.arange(params.planes)[::-1])
             for tree in range(params.trees):
                 place = pa.array((tree << params.planes) + code[:, tree].astype(np.int64))
@@ -116,7 +134,7 @@ def block_links(nodes: DataFrame, params: GraphParams) -> DataFrame:
 
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in merged(batches, params.block):
-            node, rows = batch.column("node").to_numpy(), matrix(batch.column("short"), np.float16).astype(np.float32)
+            node, rows = batch.column("node").to_numpy(), short_rows(batch.column("short"))
             for start in range(0, len(node), params.block):
                 own = slice(start, start + params.block)
                 yield link_batch([nearest(node[own], rows[own], np.full(len(node[own]), np.inf), params.links)])
@@ -142,7 +160,7 @@ def descend(links: DataFrame, nodes: DataFrame, params: GraphParams) -> DataFram
     def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_groups(batches, ["host"]):
             node, reach = table.column("node").to_numpy(), table.column("reach").to_numpy()
-            rows = matrix(table.column("short").combine_chunks(), np.float16).astype(np.float32)
+            rows = short_rows(table.column("short").combine_chunks())
             yield link_batch([nearest(node[a:b], rows[a:b], reach[a:b], params.offers) for a, b in zip(starts, [*starts[1:], len(node)], strict=True)])
 
     return best_links(links.union(meetings.mapInArrow(meet, LINKS)), params.links)
@@ -198,9 +216,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, id
     same = Window.partitionBy("v").orderBy("id")
     copies = rows.dropDuplicates(["id", "v"]).withColumn("n", F.row_number().over(same)).filter(F.col("n") <= count + 1).checkpoint()
     firsts = copies.filter("n = 1")
-    largest = firsts.agg(F.max(F.array_max(F.transform("v", F.abs)))).first()[0]
-    nodes = with_bytes(firsts, largest or 1.0).checkpoint()
-    if largest is None:
+    usual = firsts.agg(F.percentile_approx(F.array_max(F.transform("v", F.abs)), 0.5)).first()[0]
+    nodes = with_bytes(firsts, usual or 1.0).checkpoint()
+    if usual is None:
         empty = "cast(null as bigint) query_id, cast(null as int) rank, cast(null as bigint) vec_id, cast(null as double) score"
         return nodes.selectExpr(*empty.split(", "))
     links = block_links(nodes, params).checkpoint()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from aeroframe.llm.neighbours import GraphParams, nearest_neighbours
@@ -15,9 +16,12 @@ def brute(ids, rows, query, count):
     return [(int(ids[i]), float(d[i])) for i in order if np.isfinite(d[i])]
 
 
-def test_recall_on_clustered_vectors(spark):
+@pytest.mark.parametrize("largest", [1.0, 1e9, 1e100])
+def test_recall_on_clustered_vectors(spark, largest):
+    """One vector may be very much longer than the others."""
     draw = np.random.default_rng(5)
     rows = draw.normal(size=(20, 24))[draw.integers(0, 20, 3000)] + draw.normal(0, 0.6, (3000, 24))
+    rows[1234] *= largest
     table = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], "vec_id long, embedding array<double>")
     params = GraphParams(links=12, trees=2, block=150, rounds=2, beam=40)
     found = {}
