@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeroframe.llm.chat_windows import format_conversations, read_windows
+from aeroframe.llm.exact_copies import mark_copies
 from aeroframe.llm.language_id import identify_languages, learn_languages
 from aeroframe.llm.lattice_lm import score_documents
 from aeroframe.llm.license_scan import scan_licenses
@@ -18,6 +19,7 @@ from aeroframe.llm.line_dedup import drop_repeated_lines
 from aeroframe.llm.near_duplicates import near_duplicates
 from aeroframe.llm.neighbours import nearest_neighbours
 from aeroframe.llm.packing import pack_documents
+from aeroframe.llm.periodic_runs import find_runs
 from aeroframe.llm.piece_lattice import decode_documents, encode_documents
 from aeroframe.llm.quality_rules import COUNTS, judge_quality, learn_quality
 from aeroframe.session import read_table, shared_dir
@@ -91,3 +93,25 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector by id."""
     return nearest_neighbours(read_table(spark, sf_dir, "embeddings"), F.col("id") % 100 == 0)
+
+
+def equal_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of equal texts each document belongs to, and the one that stays."""
+    return mark_copies(documents(spark, sf_dir)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the longest one, and digests of them all and of the collapsed text."""
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("less"))))
+    found = find_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.less")).alias("period"),
+        F.expr("1000 * longest.length div -longest.less").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
