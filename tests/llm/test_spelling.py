@@ -61,5 +61,5 @@ def test_words_of_texts(spark, odd_docs):
 
 
 def test_empty_table(spark):
-    none = spark.createDataFrame([], "word string")
+    none = spark.createDataFrame([], "word string, n bigint")
     assert near_words(none).count() == 0 and spelling_variants(none).count() == 0
