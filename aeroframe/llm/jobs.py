@@ -104,7 +104,7 @@ def run_digests(docs: DataFrame) -> DataFrame:
     """Per document: how many periodic runs it has, the longest one, and digests of them all and of the collapsed text."""
     lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
     longest = F.array_max(F.transform("runs", lambda run: F.struct(run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("less"))))
-    found = find_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    found = find_runs(docs.select("doc_id", "text"), drop=["text"]).withColumn("longest", longest)
     return found.select(
         "doc_id",
         F.size("runs").cast("bigint").alias("n_runs"),

@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeroframe.llm.text import mixed, slices, sums, words
+from aeroframe.llm.text import mixed, slices, sums, with_columns, words
 
 UNKNOWN = "und"
+SLICE_BYTES = 4 << 20  # of texts that a task judges at a time
 ALL = -1  # in place of an n-gram: all n-grams of a language
 
 
@@ -164,12 +165,9 @@ def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     evidence goes to the first language by name. Columns of ``docs`` named
     like the results are replaced; the prediction reads only ``text``.
     """
-    keep = [name for name in docs.columns if name not in ("lang_pred", "score", "likeness")]
-    schema = docs.select(*keep).schema.add("lang_pred", "string").add("score", "double").add("likeness", "double")
 
-    def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "__text"):
-            lang, score, likeness = model.predict(batch.column("__text"))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.array(lang, pa.string()), pa.array(score), pa.array(likeness)], schema.names)
+    def predict(texts: pa.StringArray) -> list[pa.Array]:
+        lang, score, likeness = model.predict(texts)
+        return [pa.array(lang, pa.string()), pa.array(score), pa.array(likeness)]
 
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(predict, schema)
+    return with_columns(docs, "lang_pred string, score double, likeness double", predict, limit=SLICE_BYTES)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from aeroframe.llm.text import mixed, slices, sums
 from aeroframe.llm.tokens import encode_texts, tokenizer_file
 
+SLICE_BYTES = 4 << 20  # of texts that a task works on at a time
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -96,7 +97,7 @@ def pack_documents(docs: DataFrame, params: PackingParams = PackingParams(), tok
     path = tokenizer or tokenizer_file()
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, limit=SLICE_BYTES):
             yield batch.append_column("key", pa.array(curve_keys(batch.column("text"), params)))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,7 @@ def pack_documents(docs: DataFrame, params: PackingParams = PackingParams(), tok
 
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         kinds = [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3
-        for batch in slices(batches, limit=8 << 20):
+        for batch in slices(batches, limit=SLICE_BYTES):
             ids, starts = encode_texts(batch.column("text"), path, params.end)
             done: list[tuple] = []
             for doc, begin, end in zip(batch.column("doc_id").to_pylist(), starts[:-1].tolist(), starts[1:].tolist(), strict=True):

@@ -14,15 +14,15 @@ the text is left out before the grouping.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from aeroframe.llm.text import Words, mixed, slices, words
+from aeroframe.llm.text import Words, mixed, with_columns, words
 
 RUNS = "array<struct<start: bigint, length: bigint, period: bigint>>"
 
@@ -157,7 +157,7 @@ def text_runs(texts: pa.StringArray, min_words: int) -> tuple[Words, np.ndarray,
     return split, np.column_stack([text, begin - split.starts[text], runs[:, 1], runs[:, 2]]), kept
 
 
-def find_runs(docs: DataFrame, params: RunParams = RunParams()) -> DataFrame:
+def find_runs(docs: DataFrame, params: RunParams = RunParams(), drop: Iterable[str] = ()) -> DataFrame:
     """Every row of ``docs`` with its ``runs`` and its ``collapsed`` text.
 
     Words are parted by ASCII white space and compared exactly. A run is a
@@ -167,18 +167,15 @@ def find_runs(docs: DataFrame, params: RunParams = RunParams()) -> DataFrame:
     period. ``collapsed`` has the words, one space apart, without the repeats:
     all of a run but its first period. Null, empty and blank texts have no runs
     and an empty ``collapsed``. Columns of ``docs`` named like the results are
-    replaced. A text is never split, so a task's memory follows the longest one.
+    replaced, and those in ``drop`` left out. A text is never split, so a task's memory follows the longest one.
     """
-    keep = [name for name in docs.columns if name not in ("runs", "collapsed")]
-    schema = docs.select(*keep).schema.add("runs", docs.sparkSession.createDataFrame([], f"runs {RUNS}").schema["runs"].dataType).add("collapsed", "string")
     kind = pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())])
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "__text", params.slice_bytes):
-            split, runs, kept = text_runs(batch.column("__text"), params.min_words)
-            ends = np.searchsorted(runs[:, 0], np.arange(batch.num_rows + 1)).astype(np.int32)
-            rows = pa.StructArray.from_arrays([pa.array(runs[:, i]) for i in (1, 2, 3)], fields=list(kind))
-            texts = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept))[split.starts].astype(np.int32), split.distinct.take(pa.array(split.codes[kept])))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), pa.ListArray.from_arrays(ends, rows), pa.compute.binary_join(texts, " ")], schema.names)
+    def search(texts: pa.StringArray) -> list[pa.Array]:
+        split, runs, kept = text_runs(texts, params.min_words)
+        ends = np.searchsorted(runs[:, 0], np.arange(len(texts) + 1)).astype(np.int32)
+        rows = pa.StructArray.from_arrays([pa.array(runs[:, i]) for i in (1, 2, 3)], fields=list(kind))
+        stays = pa.ListArray.from_arrays(np.append(0, np.cumsum(kept))[split.starts].astype(np.int32), split.distinct.take(pa.array(split.codes[kept])))
+        return [pa.ListArray.from_arrays(ends, rows), pc.binary_join(stays, " ")]
 
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(search, schema)
+    return with_columns(docs, f"runs {RUNS}, collapsed string", search, drop, params.slice_bytes)

@@ -7,7 +7,6 @@ A feature can be constrained to only lower (or raise) the quality as it grows.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aeroframe.llm.text import mixed, slices, sums, words
+from aeroframe.llm.text import mixed, sums, with_columns, words
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Features of a document, with the direction in which each may move its quality.
@@ -31,7 +30,7 @@ FEATURES = {
     "distinct_share": 0,
     "word_length": 0,
 }
-SCHEMA = ", ".join(f"{name} bigint" for name in COUNTS) + "".join(f", {name} double" for name in FEATURES)
+SLICE_BYTES = 4 << 20  # of texts that a task measures at a time
 
 
 @dataclass(frozen=True)
@@ -107,20 +106,6 @@ def statistics(texts: pa.StringArray) -> dict[str, np.ndarray]:
     }
 
 
-def with_statistics(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Columns ``keep`` of ``docs`` with the statistics of each whole text."""
-    schema = docs.select(*keep).schema
-    for field in docs.sparkSession.createDataFrame([], SCHEMA).schema:
-        schema = schema.add(field)
-
-    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "__text"):
-            found = statistics(batch.column("__text"))
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), *(pa.array(v) for v in found.values())], [*keep, *found])
-
-    return docs.select(*keep, F.col("text").alias("__text")).mapInArrow(measure, schema)
-
-
 @dataclass
 class Trees:
     """Boosted trees of equal depth as flat arrays; node ``i`` has children ``2i + 1`` and ``2i + 2``."""
@@ -198,7 +183,13 @@ def learn_quality(docs: DataFrame, labels: DataFrame, params: QualityParams = Qu
     """
     chosen = labels.select("doc_id", "quality").dropna().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(params.sample_rows)
     rated = chosen.groupBy("doc_id").agg(F.max("quality").alias("__quality"))
-    rows = with_statistics(docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id"), ["__quality"]).toPandas()
+
+    def features(texts: pa.StringArray) -> list[pa.Array]:
+        found = statistics(texts)
+        return [pa.array(found[name], pa.float64()) for name in FEATURES]
+
+    labelled = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").select("__quality", "text")
+    rows = with_columns(labelled, ", ".join(f"{name} double" for name in FEATURES), features, ["text"], SLICE_BYTES).toPandas()
     if rows["__quality"].nunique() < 2:
         return None
     return fit_trees(rows[list(FEATURES)].to_numpy(float), (rows["__quality"] > 0).to_numpy(float), list(FEATURES.values()), params)
@@ -212,18 +203,16 @@ def judge_quality(docs: DataFrame, trees: Trees | None, params: QualityParams =
     probability (1 without trees). Columns of ``docs`` that have the name of a
     result column are replaced.
     """
-    added = {*COUNTS, *FEATURES, "base_failed", "quality", "kept"}
-    measured = with_statistics(docs, [name for name in docs.columns if name not in added])
 
-    @F.pandas_udf("double")
-    def quality(*columns):
-        rows = np.stack([column.to_numpy(float) for column in columns], 1)
-        return columns[0].__class__(trees.score(rows) if trees else np.ones(len(rows)))
+    def judge(texts: pa.StringArray) -> list[pa.Array]:
+        found = statistics(texts)
+        quality = trees.score(np.stack([found[name] for name in FEATURES], 1)) if trees else np.ones(len(texts))
+        return [*(pa.array(found[name], pa.int64()) for name in COUNTS), pa.array(quality)]
 
     failed = (F.col("n_words") < params.min_words) | (100 * F.col("n_repeat_words") > params.max_repeat_percent * F.col("n_words"))
+    added = ", ".join(f"{name} bigint" for name in COUNTS) + ", quality double"
     return (
-        measured.withColumn("base_failed", failed)
-        .withColumn("quality", quality(*FEATURES))
+        with_columns(docs, added, judge, ["base_failed", "kept"], SLICE_BYTES)
+        .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= params.min_quality))
-        .drop(*FEATURES)
     )

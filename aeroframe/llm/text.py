@@ -7,13 +7,16 @@ to the documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Text bytes a task works on at a time. One longer text is a slice of its own.
 SLICE_BYTES = 16 << 20
@@ -31,6 +34,24 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             yield batch.slice(start, end - start)
 
 
+def with_columns(docs: DataFrame, added: str, find: Callable[[pa.StringArray], list[pa.Array]], drop: Iterable[str] = (), limit: int = SLICE_BYTES) -> DataFrame:
+    """``docs`` with the columns ``added`` (a DDL string) that ``find`` computes from slices of the texts.
+
+    Columns of ``docs`` with an added name, and those in ``drop``, are left out.
+    Each text goes to Python once.
+    """
+    new = T.StructType.fromDDL(added)
+    keep = [name for name in docs.columns if name not in new.names and name not in drop]
+    text = "text" if "text" in keep else "__text"
+    schema = T.StructType([*docs.select(*keep).schema, *new])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text, limit):
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in keep), *find(batch.column(text))], schema.names)
+
+    return docs.select(*keep, *([] if text in keep else [F.col("text").alias(text)])).mapInArrow(run, schema)
+
+
 def merged(batches: Iterable[pa.RecordBatch], rows: int = 100_000) -> Iterator[pa.RecordBatch]:
     """Join small record batches to ones of about ``rows`` rows."""
     held: list[pa.RecordBatch] = []
