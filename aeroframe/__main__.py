@@ -9,12 +9,15 @@ Commands:
 * ``serve`` - score the request records continuously into the keyed store
   (processing-time trigger; stops only when the query is stopped). With
   ``--model`` it loads what ``train --model`` saved and reads no history.
+* ``compact`` - fold the finished batches of a store that ``serve`` fills into
+  its buckets, while it goes on; lists replaced folders of stopped processes.
 * ``run <job>`` - run any table job and write its result as Parquet.
 """
 
 from __future__ import annotations
 
 import argparse
+import time
 
 from pyspark.sql import SparkSession
 
@@ -25,7 +28,7 @@ from aeroframe.session import new_work_dir, use_utc
 from aeroframe.sources import messages
 from aeroframe.sources.sinks import upsert_to_cassandra
 from aeroframe.streaming import jobs as stream_jobs
-from aeroframe.streaming.scoring import ScoringPaths, start_scoring
+from aeroframe.streaming.scoring import ScoringPaths, response_store, start_scoring
 
 JOB_MODULES = [history_jobs, model_jobs, request_jobs, store_jobs, service_jobs, stream_jobs]
 
@@ -58,6 +61,9 @@ def main(argv: list[str] | None = None) -> None:
     serve.add_argument("--trigger", default="10 seconds", help="micro-batch interval")
     serve.add_argument("--preview", type=int, default=0, help="rows of each micro-batch to print")
     serve.add_argument("--max-files-per-trigger", type=int, help="record files per micro-batch")
+    compact = sub.add_parser("compact", help="compact the store of a serving process while it goes on")
+    compact.add_argument("--state", required=True, help="folder given to serve")
+    compact.add_argument("--every", type=int, metavar="SECONDS", help="go on compacting at this interval (default: once)")
     run = sub.add_parser("run", help="run one table job and write its result as Parquet")
     run.add_argument("job", help="job name, e.g. airline_profile or prediction_lookup")
     run.add_argument("--tables", required=True)
@@ -83,6 +89,14 @@ def main(argv: list[str] | None = None) -> None:
                               preview_rows=args.preview, deliver=deliver)
         print(f"scoring into {paths.store} (checkpoint {paths.checkpoint})")
         query.awaitTermination()
+    elif args.command == "compact":
+        responses = response_store(spark, ScoringPaths(args.state))
+        while True:
+            version = responses.compact(spark)
+            print(f"version {version.number} covers batches up to {version.last}; left by other processes:", responses.remove_replaced(spark))
+            if not args.every:
+                break
+            time.sleep(args.every)
     else:
         find_job(args.job)(spark, args.tables).write.mode("overwrite").parquet(args.out)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeroframe.functions.delay import delay_class
 from aeroframe.plans.model import DelayModel
 from aeroframe.plans.model_jobs import history, history_model
-from aeroframe.plans.store_jobs import current_from_log, feed_store, response_log, stored_responses
+from aeroframe.plans.store_jobs import current_from_log, feed_store, logged_store, response_log, stored_responses
 from aeroframe.session import new_work_dir, shared_dir, spread
 from aeroframe.sources import store
 
@@ -92,8 +92,10 @@ def rescore_store(spark: SparkSession, root: str, model: DelayModel) -> DataFram
     report = new_work_dir(spark, "rescored")
     scored.withColumn("revision", F.lit(revision)).write.parquet(report)
     rescored = spark.read.parquet(report)
-    # Stream batches count up from 0, revisions down from -1.
-    store.write_batches(rescored.drop("old_Prediction").withColumn("write_id", F.lit(-revision)), f"{root}/data", "write_id")
+    # Stream batches count up from 0, rescored ones down from -1.
+    responses = logged_store(root)
+    number = min([0, responses.newest(spark).first, *responses.batch_numbers(spark)]) - 1
+    store.write_batch(rescored.drop("old_Prediction"), responses.batches, number, responses.by)
     return rescored.select(*RESCORED_COLUMNS, (~F.col("old_Prediction").eqNullSafe(F.col("Prediction"))).alias("changed"))
 
 

@@ -59,7 +59,7 @@ def feed_store(spark: SparkSession, folder: str, root: str) -> None:
     use_utc(spark)
     log = messages.parquet_stream(spark, table_path(folder, "response_log"), RESPONSE_LOG_SCHEMA)
     query = (
-        log.writeStream.foreachBatch(lambda batch, n: store.write_batches(batch.withColumn("write_id", F.lit(n)), f"{root}/data", "write_id"))
+        log.writeStream.foreachBatch(lambda batch, n: store.write_batch(batch, f"{root}/data", n, "write_id"))
         .option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -69,15 +69,19 @@ def feed_store(spark: SparkSession, folder: str, root: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
-def stored_responses(spark: SparkSession, root: str) -> DataFrame:
-    """The current row per Identifier of the keyed store ``root``.
+def logged_store(root: str) -> store.KeyedStore:
+    """The keyed store ``root`` that ``feed_store`` fills.
 
     ``revision`` counts how often a row was scored anew; it is null for a row
     as the service wrote it.
     """
-    schema = T.StructType(RESPONSE_LOG_SCHEMA.fields + [T.StructField("revision", T.IntegerType())])
-    stored = spark.read.schema(schema).parquet(f"{root}/data").drop("write_id")
-    return store.latest_per_key(stored, "Identifier", ["batch_id", "written_at", "revision"])
+    schema = T.StructType([*RESPONSE_LOG_SCHEMA, T.StructField("revision", T.IntegerType())])
+    return store.KeyedStore(f"{root}/data", f"{root}/compacted", schema, ("batch_id", "written_at", "revision"), "write_id")
+
+
+def stored_responses(spark: SparkSession, root: str) -> DataFrame:
+    """The current row per Identifier of the keyed store ``root``."""
+    return logged_store(root).current(spark).drop("write_id")
 
 
 def current_responses(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
@@ -87,6 +91,26 @@ def current_responses(spark: SparkSession, folder: str, store_path: str | None =
     return stored_responses(spark, root).select(*CURRENT_COLUMNS)
 
 
+def compact_response_store(spark: SparkSession, folder: str, store_path: str | None = None) -> DataFrame:
+    """Compact the store of logged responses, and check that no current response changed.
+
+    One row: the rows written, the rows held afterwards and the Identifiers
+    whose current response differs. No lookup of this job is left that reads the
+    replaced data, so it goes at once; a service keeps it for one more run.
+    """
+    root = store_path or new_work_dir(spark, "store")
+    feed_store(spark, folder, root)
+    responses = logged_store(root)
+    before = stored_responses(spark, root).select("Identifier", F.struct(*CURRENT_COLUMNS).alias("before")).checkpoint()
+    written = response_log(spark, folder).agg(F.count("*").alias("rows_before"))
+    version = responses.compact(spark)
+    responses.remove_replaced(spark, keep=0)
+    held = responses.rows(spark, list(version.folders.values()), [n for n in responses.batch_numbers(spark) if not version.covers(n)])
+    after = stored_responses(spark, root).select("Identifier", F.struct(*CURRENT_COLUMNS).alias("after"))
+    changed = before.join(after, "Identifier", "full").where(~F.col("before").eqNullSafe(F.col("after")))
+    return written.join(held.agg(F.count("*").alias("rows_after"))).join(changed.agg(F.count("*").alias("changed")))
+
+
 def lookup_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The whole current stored response of every polled id that is stored."""
     current = current_from_log(response_log(spark, folder)).drop("batch_id")

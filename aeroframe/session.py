@@ -87,3 +87,34 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed write, which leaves a success marker."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop path of ``path`` and its file system."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match ``pattern``."""
+    place, files = file_system(spark, pattern)
+    return [found.getPath().toString() for found in files.globStatus(place) or []]
+
+
+_MADE: set[str] = set()
+
+
+def made_here(path: str) -> str:
+    """Note that this process wrote the folder ``path``, which lets it remove it later."""
+    _MADE.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove the folder ``path`` if this process wrote it; leave any other alone."""
+    if path not in _MADE:
+        return False
+    place, files = file_system(spark, path)
+    files.delete(place, True)
+    _MADE.discard(path)
+    return True

@@ -29,13 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from aeroframe.functions.route import route
 from aeroframe.plans.model import DelayModel
-from aeroframe.session import table_exists
 from aeroframe.sources import messages, store
 
 log = logging.getLogger(__name__)
 
 STORE_ORDER = ["msg_time", "msg_partition", "msg_offset"]
-SNAPSHOT_EVERY = 100  # micro-batches
 RESPONSE_OUTPUT = ["Identifier", "Origin", "Dest", "Carrier", "Route", "FlightDate", "DayOfWeek", "DayOfYear",
                    "DayOfMonth", "DepDelay", "Distance", "SearchTimestamp", "Prediction"]
 MONITOR_OUTPUT = ["msg_partition", "msg_offset", "Identifier", "Origin", "Dest", "Carrier", "Route", "FlightDate",
@@ -57,8 +55,8 @@ class ScoringPaths:
         return f"{self.root}/store"
 
     @property
-    def snapshots(self) -> str:
-        return f"{self.root}/snapshots"
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
 
     @property
     def monitor(self) -> str:
@@ -95,8 +93,7 @@ def score_records(model: DelayModel, records: DataFrame) -> tuple[DataFrame, Dat
 
 
 def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0,
-                 deliver: Callable[[DataFrame], None] | None = None, order: Sequence[str] = STORE_ORDER,
-                 snapshot_every: int = SNAPSHOT_EVERY):
+                 deliver: Callable[[DataFrame], None] | None = None, order: Sequence[str] = STORE_ORDER):
     """The ``foreachBatch`` body: parse and score once, then write every sink replay-safely.
 
     The parsed batch feeds the quarantine and the scoring; the scored batch
@@ -104,15 +101,13 @@ def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0,
     ``deliver`` sends the batch's responses, one for each id, to another store;
     a replayed batch is sent again, so that store must replace rows by id.
     Of several responses for one id, the greatest by ``order`` counts.
-    Each ``snapshot_every`` batches, the current rows are written as a snapshot;
-    all earlier batches are finished by then.
+    Compaction runs apart (see ``response_store``). A batch only removes earlier
+    ones that it has replaced.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id and batch_id % snapshot_every == 0 and not table_exists(spark, f"{paths.snapshots}/{batch_id - 1}"):
-            earlier = store.current_rows(spark, paths.store, response_schema(spark), "Identifier", order, paths.snapshots, batch_id)
-            earlier.write.mode("overwrite").parquet(f"{paths.snapshots}/{batch_id - 1}")
+        response_store(spark, paths, order).remove_replaced(spark)
         split = messages.split_records(batch).persist()
         responses = score_split(model, split).persist()
         try:
@@ -135,9 +130,9 @@ def batch_writer(model: DelayModel, paths: ScoringPaths, preview_rows: int = 0,
 def start_scoring(records: DataFrame, model: DelayModel, paths: ScoringPaths, available_now: bool = True,
                   processing_time: str | None = None, preview_rows: int = 0,
                   deliver: Callable[[DataFrame], None] | None = None,
-                  order: Sequence[str] = STORE_ORDER, snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+                  order: Sequence[str] = STORE_ORDER) -> StreamingQuery:
     """Start the scoring stream over ``records`` (a streaming frame of request records)."""
-    writer = records.writeStream.foreachBatch(batch_writer(model, paths, preview_rows, deliver, order, snapshot_every)).option(
+    writer = records.writeStream.foreachBatch(batch_writer(model, paths, preview_rows, deliver, order)).option(
         "checkpointLocation", paths.checkpoint
     )
     if available_now:
@@ -171,10 +166,14 @@ def response_schema(spark: SparkSession) -> T.StructType:
     )
 
 
-def read_store(spark: SparkSession, paths: ScoringPaths, order: Sequence[str] = STORE_ORDER) -> DataFrame:
-    """The current response of every request id in the store."""
-    rows = store.current_rows(spark, paths.store, response_schema(spark), "Identifier", order, paths.snapshots)
-    return rows.select(*RESPONSE_OUTPUT)
+def response_store(spark: SparkSession, paths: ScoringPaths, order: Sequence[str] = STORE_ORDER) -> store.KeyedStore:
+    """The keyed store that a scoring stream writes; ``compact`` it from a job of its own."""
+    return store.KeyedStore(paths.store, paths.compacted, response_schema(spark), order)
+
+
+def read_store(spark: SparkSession, paths: ScoringPaths, order: Sequence[str] = STORE_ORDER, ids: Sequence[str] | None = None) -> DataFrame:
+    """The current response of every request id in the store, or of the few ``ids`` given."""
+    return response_store(spark, paths, order).current(spark, ids).select(*RESPONSE_OUTPUT)
 
 
 def read_monitor(spark: SparkSession, paths: ScoringPaths) -> DataFrame:

@@ -129,10 +129,11 @@ def test_keyed_store_upsert_and_replay(spark, scratch):
     path = f"{scratch}/store"
     store.write_batches(log, path)
     schema = log.drop("batch_id").schema
-    first = sorted(store.current_rows(spark, path, schema).collect())
+    keyed = store.KeyedStore(path, f"{scratch}/compacted", schema)
+    first = sorted(keyed.current(spark).select(*log.columns).collect())
     assert {(r.Identifier, r.batch_id, r.Prediction) for r in first} == {("a", 1, 3.0), ("b", 0, 2.0)}
     store.write_batches(log.where("batch_id = 0"), path)  # replaying a batch changes nothing
-    assert sorted(store.current_rows(spark, path, schema).collect()) == first
+    assert sorted(keyed.current(spark).select(*log.columns).collect()) == first
     assert store.read_log(spark, path, schema).count() == 3
 
 

@@ -11,7 +11,7 @@ from aeroframe.plans import model_jobs as M
 from tests.compare import rows_of_spark
 from aeroframe.sources import messages, store
 from aeroframe.streaming import jobs as J
-from aeroframe.streaming.scoring import STORE_ORDER, ScoringPaths, read_monitor, read_quarantine, read_store, \
+from aeroframe.streaming.scoring import STORE_ORDER, ScoringPaths, read_monitor, read_quarantine, read_store, response_store, \
     score_records, start_scoring
 
 
@@ -161,16 +161,20 @@ def test_batch_replayed_after_a_crash_leaves_clean_output(spark, smallest, scrat
     assert rows_of_spark(read_quarantine(spark, paths)) == rows_of_spark(read_quarantine(spark, clean))
 
 
-def test_store_reads_a_snapshot_and_the_batches_after_it(spark, smallest, scratch):
+def test_a_stream_goes_on_while_its_store_is_compacted(spark, smallest, scratch):
     model = M.history_model(spark, smallest)
     table = os.path.join(smallest, "request_messages.parquet")
     watched = f"{scratch}/topic"
     os.makedirs(watched)
+    paths = ScoringPaths(f"{scratch}/scoring")
+    responses = response_store(spark, paths)
     for i, folder in enumerate(split_table(spark, table, scratch, 5)):
         move_in(folder, watched, i)
-    paths = ScoringPaths(f"{scratch}/scoring")
-    J.run_to_end(start_scoring(messages.record_stream(spark, watched, 1), model, paths, snapshot_every=2))
-    assert sorted(name for name in os.listdir(paths.snapshots) if name.isdigit()) == ["1", "3"]
+        J.run_to_end(start_scoring(messages.record_stream(spark, watched, 1), model, paths))
+        if i < 4:
+            responses.compact(spark)
+    assert responses.batch_numbers(spark) == [3, 4]  # one version back is still readable
     current = read_store(spark, paths)
-    assert store.newest_snapshot(spark, paths.snapshots) == 3
     assert rows_of_spark(current) == rows_of_spark(batch_store(spark, model, spark.read.parquet(table)))
+    some = [row.Identifier for row in current.orderBy("Identifier").limit(2).collect()]
+    assert rows_of_spark(read_store(spark, paths, ids=some)) == rows_of_spark(current.where(F.col("Identifier").isin(some)))
