@@ -90,11 +90,18 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
 
 def paginate_flights(spark: SparkSession, folder: str, start: int = 0, end: int = 15, size: int = 15) -> DataFrame:
     """One page of flights with totals and navigation links."""
-    out = paging.paginate(history(spark, folder).select(*PREVIEW_ORDER), PREVIEW_ORDER, start, end, size)
+    flights = history(spark, folder, keep_partitions=True)
+    months = month_folders(flights)
+    out = paging.paginate(flights.select(*PREVIEW_ORDER, *months), PREVIEW_ORDER, start, end, size, months)
     return out.select("position", *PREVIEW_ORDER, "total", "next_start", "next_end", "prev_start",
                       "prev_end", "has_next", "has_prev")
 
 
+def month_folders(flights: DataFrame) -> list[str]:
+    """The partition columns of a history kept in month folders; they ascend with FlightDate."""
+    return [name for name in ("Year", "Month") if name in flights.columns]
+
+
 def first_flight_key(flights: DataFrame) -> tuple[str, str, str]:
     """Carrier, date and number of the first complete flight key in preview order."""
     keyed = flights.where(F.col("Carrier").isNotNull() & F.col("FlightDate").isNotNull() & F.col("FlightNum").isNotNull())
@@ -121,7 +128,8 @@ def search_flights(spark: SparkSession, folder: str, filters: dict | None = None
         flights = flights.where(on_date(flights, day))
         filters = {k: v for k, v in filters.items() if k != "FlightDate"}
     cols = ["Carrier", "FlightNum", "Origin", "Dest", "FlightDate", "DepTime", "TailNum", "AirTime", "Distance"]
-    out = paging.search(flights.select(*cols), filters, SEARCH_ORDER, start, end)
+    months = month_folders(flights)
+    out = paging.search(flights.select(*cols, *months), filters, SEARCH_ORDER, start, end, months)
     return out.select("position", *cols, "total")
 
 
