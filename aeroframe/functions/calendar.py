@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Accepted flight-date shapes: an ISO date, an ISO timestamp (whose date as
-# written is used; the time must be well formed and any offset is ignored),
-# and the compact yyyyMMdd form.
+# written is used; the time must be well formed, down to the hour at least, and
+# any offset is ignored), and the compact forms of both.
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+OFFSET = r"(Z|[+-]\d{2}(:?\d{2})?)?$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3])(:[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?" + OFFSET
 COMPACT_DATE = r"^\d{8}$"
+COMPACT_TIMESTAMP = r"^\d{8}T([01]\d|2[0-3])([0-5]\d([0-5]\d(\.\d{1,9})?)?)?" + OFFSET
 
 
 def strip_space(text: Column) -> Column:
@@ -29,7 +31,7 @@ def parse_flight_date(text: str | Column) -> Column:
         F.when(t.rlike(ISO_DATE), t)
         .when(t.rlike(ISO_TIMESTAMP), F.substring(t, 1, 10))
         .when(
-            t.rlike(COMPACT_DATE),
+            t.rlike(COMPACT_DATE) | t.rlike(COMPACT_TIMESTAMP),
             F.concat_ws("-", F.substring(t, 1, 4), F.substring(t, 5, 2), F.substring(t, 7, 2)),
         )
     )

@@ -3,8 +3,8 @@
 Spark broadcasts a lookup side when its size in bytes is small and shuffles
 otherwise. Probing sides are counted per key before joining where only counts
 are wanted, so a hot key is collapsed before it is shuffled; where every
-probing row needs its answer (poll answers), keys with very many rows are
-joined apart from the rest.
+probing row needs its answer (poll answers), the join is laid out so that Spark
+can split a hot key's partition.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aeroframe.functions.delay import delay_label
 from aeroframe.functions.route import route
 from aeroframe.schemas import CATEGORY_COLUMNS
-from aeroframe.session import shared_dir
+from aeroframe.session import new_work_dir
 
 
 def with_distance(requests: DataFrame, lookup: DataFrame, default: float = 0.0) -> DataFrame:
@@ -104,45 +104,19 @@ def request_status(polls: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-# A key with more rows than this on the probing side of a join is treated as
-# hot: its matches are broadcast instead of shuffled to a single task.
-HOT_KEY_ROWS = 1_000_000
-
-
-def join_hot_keys_apart(left: DataFrame, right: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Left join ``left`` to ``right`` (one row per ``key``), keeping hot keys off one task.
-
-    Keys with more than ``hot_rows`` rows on the left are found with a count
-    that combines partially before its shuffle. Their few right-side rows are
-    broadcast to the hot left rows; every other row takes the ordinary
-    shuffled join, which then has no dominant key; rows with a null key skip
-    the shuffle. The hot-key list holds at most ``rows / hot_rows`` keys.
-    """
-    shared_dir(left.sparkSession)  # the checkpoint below needs the shared folder
-    keyed = left.where(F.col(key).isNotNull())
-    hot = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > hot_rows).select(key)
-    hot = hot.checkpoint()  # computed once, read by the three branches
-    cold_part = keyed.join(hot, key, "left_anti").join(right, key, "left")
-    hot_right = F.broadcast(right.join(hot, key, "left_semi"))
-    hot_part = keyed.join(hot, key, "left_semi").join(hot_right, key, "left")
-    # Null keys never match; joining them to an empty broadcast side keeps
-    # them from all hashing to one shuffle partition.
-    null_part = left.where(F.col(key).isNull()).join(F.broadcast(right.where(F.lit(False))), key, "left")
-    return cold_part.unionByName(hot_part).unionByName(null_part)
-
-
-def prediction_lookup(polls: DataFrame, current: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def prediction_lookup(polls: DataFrame, current: DataFrame) -> DataFrame:
     """Answer every poll with status, stored prediction and its label.
 
-    Statuses are resolved once per distinct id, then joined back to the
-    polls; ids polled very often are joined back by broadcast (see
-    ``join_hot_keys_apart``).
+    Statuses are resolved once per distinct id and written to the shared
+    folder. Read from there, they have no partitioning, so Spark shuffles both
+    sides for this join alone and can split the partition of an id that very
+    many polls have (adaptive skew join). Null ids count as one such id.
     """
-    shared_dir(polls.sparkSession)
-    # Written once to the shared folder: both join branches read it, and the
-    # store aggregation behind it is the expensive part.
-    status = request_status(polls.where(F.col("request_id") != ""), current).checkpoint()
-    joined = join_hot_keys_apart(polls, status, "request_id", hot_rows)
+    spark = polls.sparkSession
+    status = request_status(polls.where(F.col("request_id") != ""), current)
+    path = new_work_dir(spark, "status")
+    status.write.parquet(path)
+    joined = polls.join(spark.read.schema(status.schema).parquet(path), "request_id", "left")
     return joined.select(
         "poll_id",
         "request_id",

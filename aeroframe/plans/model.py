@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import Bucketizer, SQLTransformer, VectorAssembler
@@ -29,7 +30,6 @@ from pyspark.sql import functions as F
 from aeroframe.functions.delay import label_bucketizer
 from aeroframe.plans.vocabulary import collect_labels, fit_category_index, indexer_models
 from aeroframe.schemas import CATEGORY_COLUMNS, DEFAULT_MAX_BINS, REQUIRED_TRAINING_COLUMNS
-from aeroframe.session import spread_for_passes
 
 # Internal columns the model adds; all are dropped from scored output.
 ROUTE = "f_route"
@@ -72,6 +72,8 @@ class ForestParams:
     max_memory_mb: int = 1024
     seed: int = 18
     checkpoint_interval: int = 10
+    part_rows: int = 500_000  # training rows in a partition, about
+    min_parts: int = 8
 
 
 @dataclass
@@ -164,23 +166,31 @@ def needed_bins(labels: list[list[str]], max_bins: int) -> int:
 def train(training: DataFrame, params: ForestParams = ForestParams(), delay_col: str = "ArrDelay") -> DelayModel:
     """Fit vocabularies and the forest on ``training`` (usable rows, repeats counted).
 
-    Only the seven model inputs are read. The vocabulary pass and the
-    forest's metadata, split-finding and binning passes all read them; an
-    input narrower than the cluster is spread and cached for those passes,
-    a wide one is scanned again by each (see ``spread_for_passes``). The
-    vocabulary pass aggregates partially before its shuffle; the forest keeps its own binned
-    copy of the data and checkpoints node ids every ``checkpoint_interval``
-    iterations when the session has a checkpoint folder, so a lost executor
-    does not replay the whole fit. A lost cached block is recomputed from the
-    scan.
+    Only the seven model inputs are read, into a layout that depends on the
+    rows alone (see ``laid_out``). It is cached for the passes of the fit. A lost block is computed
+    again with the same rows in the same order. The forest checkpoints node ids every
+    ``checkpoint_interval`` iterations when the session has a checkpoint
+    folder, so a lost executor does not replay the whole fit.
     """
     inputs = dict.fromkeys([delay_col, "DepDelay", "Distance", "FlightDate", "Carrier", "Origin", "Dest"])
-    training, cached = spread_for_passes(training.select(*inputs))
+    rows = training.select(*inputs)
+    parts = max(params.min_parts, -(-rows.count() // params.part_rows))
+    rows = laid_out(rows, parts).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _fit(training, params, delay_col)
+        model = _fit(rows, params, delay_col)
     finally:
-        if cached:
-            training.unpersist()
+        rows.unpersist()
+    model.meta["parts"] = parts
+    return model
+
+
+def laid_out(rows: DataFrame, parts: int) -> DataFrame:
+    """``rows`` in ``parts`` partitions by hash, each in a fixed order.
+
+    The forest draws its samples by partition and position, so the same rows
+    give the same forest on any cluster, whatever files they come from.
+    """
+    return rows.repartition(parts, *rows.columns).sortWithinPartitions(*rows.columns)
 
 
 def _fit(training: DataFrame, params: ForestParams, delay_col: str) -> DelayModel:

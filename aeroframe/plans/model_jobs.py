@@ -80,7 +80,7 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
     bundle = bundle or new_work_dir(spark, "models")  # resolving it also sets the fit's checkpoint folder
     model = train(usable_rows(flights), params)
     model.save(bundle)
-    report_text = json.dumps({"nulls": nulls, "unusable": report})
+    report_text = json.dumps({"nulls": nulls, "unusable": report, "parts": model.meta["parts"]})
     spark.createDataFrame([(report_text,)], "value string").coalesce(1).write.mode("overwrite").text(f"{bundle}/report")
     loaded = DelayModel.load(bundle)
     loaded.meta |= {"nulls": nulls, "unusable": report, "fitted": model}

@@ -252,9 +252,9 @@ def regress_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 _PARSED_DATE = r"""try_cast(CASE
         WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2}$') THEN t
-        WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
+        WHEN regexp_matches(t, '^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3])(:[0-5]\d(:[0-5]\d(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$')
              THEN substr(t, 1, 10)
-        WHEN regexp_matches(t, '^\d{8}$') THEN substr(t, 1, 4) || '-' || substr(t, 5, 2) || '-' || substr(t, 7, 2)
+        WHEN regexp_matches(t, '^\d{8}(T([01]\d|2[0-3])([0-5]\d([0-5]\d(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?)?$') THEN substr(t, 1, 4) || '-' || substr(t, 5, 2) || '-' || substr(t, 7, 2)
     END AS DATE)"""
 _DECIMAL = r"""CASE WHEN regexp_matches(trim(DepDelay), '^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$')
          THEN try_cast(trim(DepDelay) AS DOUBLE) END"""

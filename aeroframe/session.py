@@ -6,7 +6,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -68,21 +67,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def spread_for_passes(df: DataFrame) -> tuple[DataFrame, bool]:
-    """Prepare ``df`` for several passes: ``(frame, cached)``.
-
-    An input with fewer partitions than the session's parallelism is spread
-    and cached (memory, then disk), because every later pass would otherwise
-    repeat the spreading shuffle. A wide input is returned as it is and each
-    pass re-reads it from its files: caching a very large input would cost
-    more than the column scans it saves.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target).persist(StorageLevel.MEMORY_AND_DISK), True
-    return df, False
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a completed write, which leaves a success marker."""
     marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")

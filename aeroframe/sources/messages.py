@@ -151,12 +151,16 @@ def is_json_object(text: Column) -> Column:
 def parsed_records(records: DataFrame) -> DataFrame:
     """Records with their text, parsed struct and JSON-object flag.
 
-    Columns other than ``value`` are carried along unchanged.
+    Columns other than ``value`` are carried along unchanged. Text that parses
+    cleanly and whose first closing brace is its end is one object. Only other
+    text is parsed a second time to tell.
     """
     staged = records.withColumn("raw", value_text()).drop("value")
-    staged = staged.withColumn("is_object", is_json_object(F.col("raw")))
-    parsed = F.when(F.col("is_object"), F.from_json("raw", DECODE_SCHEMA, DECODE_OPTIONS))
-    return staged.withColumn("parsed", parsed).withColumn("msg", typed_message(F.col("parsed"))).drop("parsed")
+    staged = staged.withColumn("parsed", F.from_json("raw", DECODE_SCHEMA, DECODE_OPTIONS))
+    raw = F.col("raw")
+    clean = F.col(f"parsed.{CORRUPT_FIELD}").isNull() & F.startswith(raw, F.lit("{")) & (F.instr(raw, "}") == F.length(raw))
+    staged = staged.withColumn("is_object", F.when(clean, F.lit(True)).otherwise(is_json_object(raw)))
+    return staged.withColumn("msg", typed_message(F.when(F.col("is_object"), F.col("parsed")))).drop("parsed")
 
 
 def request_fields(split: DataFrame, carry: list[str] | tuple[str, ...] = ()) -> DataFrame:

@@ -61,16 +61,17 @@ def test_calendar_fields(spark):
 
 def test_flight_date_forms(spark):
     texts = ["2016-12-25T23:30:00-08:00", "20161225", " 2016-12-25 ", "2016-02-30", "junk", "", None,
-             "12/25/2016", "tomorrow", "2016", "2016-12-25T25:00:00"]
+             "12/25/2016", "tomorrow", "2016", "2016-12-25T25:00:00", "20161225T2", "2016-12-25T10:1",
+             "2016-12-25T10", "2016-12-25T10Z", "20161225T101500Z", "20161225T10"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(parse_flight_date("t")).collect()]
     day = dt.date(2016, 12, 25)
-    assert got == [day, day, day, None, None, None, None, None, None, None, None]
+    assert got == [day] * 3 + [None] * 10 + [day] * 4
 
 
 def test_coerce_depdelay(spark):
     # Made-up form rows.
-    rows = [("a", None, v, "AA", "2016-12-25", "SFO", None, "ATL") for v in ["12.5", "-3", " 7 ", "n/a", "", None, "1e2"]]
+    rows = [("a", None, v, "DL", "2016-11-08", "DEN", None, "BOS") for v in ["12.5", "-3", " 7 ", "n/a", "", None, "1e2"]]
     raw = spark.createDataFrame(rows, "request_id string, submitted_at timestamp, DepDelay string, Carrier string, "
                                       "FlightDate string, Dest string, FlightNum string, Origin string")
     got = [r.DepDelay for r in coerce_requests(raw).collect()]
@@ -194,9 +195,9 @@ def test_encode_round_trip_keeps_nulls_and_microseconds(spark):
 
 def test_stamps_fill_only_missing_values(spark):
     # Made-up form rows.
-    rows = [("given", dt.datetime(2020, 1, 1), "5", "AA", "2016-12-25", "SFO", None, "ATL"),
-            (None, None, "5", "AA", "2016-12-25", "SFO", None, "ATL"),
-            (None, None, "5", "AA", "2016-12-25", "SFO", None, "ATL")]
+    rows = [("given", dt.datetime(2020, 1, 1), "5", "DL", "2016-11-08", "DEN", None, "BOS"),
+            (None, None, "5", "DL", "2016-11-08", "DEN", None, "BOS"),
+            (None, None, "5", "DL", "2016-11-08", "DEN", None, "BOS")]
     raw = spark.createDataFrame(rows, "request_id string, submitted_at timestamp, DepDelay string, Carrier string, "
                                       "FlightDate string, Dest string, FlightNum string, Origin string")
     out = stamp_requests(raw).collect()
@@ -215,12 +216,23 @@ def test_hash_sample_ignores_partition_layout(spark):
     assert [r.k for r in first] == sorted(a)[:6]
 
 
-def test_hot_polled_ids_are_joined_apart_with_the_same_answers(spark):
-    current = spark.createDataFrame([("a", 2.0), ("b", 0.0)], "Identifier string, Prediction double")
-    # Made-up polls: id "a" is polled far more often than the others.
-    polls = [(i, "a") for i in range(50)] + [(100, "b"), (101, "zz"), (102, None), (103, "")]
-    df = spark.createDataFrame(polls, "poll_id long, request_id string")
-    plain = sorted(lookup.prediction_lookup(df, current, hot_rows=10**9).collect())
-    split = sorted(lookup.prediction_lookup(df, current, hot_rows=5).collect())
-    assert split == plain and len(split) == len(polls)
-    assert {r.status for r in split if r.request_id == "a"} == {"OK"}
+def test_spark_splits_the_polls_of_a_hot_id(spark):
+    current = spark.range(20_000).selectExpr("cast(id as string) AS Identifier", "cast(id % 4 as double) AS Prediction")
+    # Made-up polls: a third has one id, and some have none.
+    polls = spark.range(60_000).selectExpr("id AS poll_id", "CASE WHEN id % 3 = 0 THEN '7' WHEN id % 50 = 1 THEN null ELSE cast(id as string) END AS request_id").repartition(8)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "30000", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        answers = lookup.prediction_lookup(polls, current)
+        rows = answers.collect()
+        assert "skew=true" in answers._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(rows) == 60_000
+    for r in rows:
+        known = r.request_id is not None and int(r.request_id) < 20_000
+        assert (r.status, r.Prediction) == (("OK", int(r.request_id) % 4) if known else ("WAIT", None))

@@ -249,3 +249,13 @@ def test_sampled_rows_are_scored_rows(spark, smallest):
     scored = set(rows_of_spark(M.scored_usable(spark, smallest).select(*cols)))
     sample = rows_of_spark(M.sample_predictions(spark, smallest, fraction=0.05))
     assert sample and all(row in scored for row in sample)
+
+
+def test_the_forest_does_not_depend_on_how_rows_arrive(spark, smallest):
+    from aeroframe.plans.model import ForestParams, train, usable_rows
+    rows = usable_rows(M.history(spark, smallest))
+    params = ForestParams(num_trees=3, part_rows=400)
+    forests = [train(rows.repartition(parts), params) for parts in (3, 13)]
+    assert forests[0].meta["parts"] == forests[1].meta["parts"] > 3
+    trees = [forest.pipeline.stages[-1].toDebugString.split("\n", 1)[1] for forest in forests]
+    assert trees[0] == trees[1]

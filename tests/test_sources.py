@@ -39,9 +39,9 @@ def test_distance_csv_keeps_one_row_per_pair(spark, scratch):
     # Made-up distance list with a repeated line, a conflict and a null.
     path = os.path.join(scratch, "distances.csv")
     with open(path, "w") as f:
-        f.write("Origin,Dest,Distance\nATL,MIA,594.0\nATL,MIA,594.0\nATL,MIA,600.0\nMIA,ATL,\nTUS,SAN,368\n")
+        f.write("Origin,Dest,Distance\nATL,MIA,594.0\nATL,MIA,594.0\nATL,MIA,600.0\nMIA,ATL,\nOAK,RNO,181\n")
     got = {(r.Origin, r.Dest): r.Distance for r in read_distances(load_distance_csv(spark, path)).collect()}
-    assert got == {("ATL", "MIA"): 600.0, ("MIA", "ATL"): None, ("TUS", "SAN"): 368.0}
+    assert got == {("ATL", "MIA"): 600.0, ("MIA", "ATL"): None, ("OAK", "RNO"): 181.0}
 
 
 def test_published_topic_holds_one_decodable_message_per_request(spark, smallest, scratch):
