@@ -21,7 +21,7 @@ import time
 
 from pyspark.sql import SparkSession
 
-from aeroframe.plans import history_jobs, model_jobs, request_jobs, service_jobs, store_jobs
+from aeroframe.plans import history_jobs, model_jobs, request_jobs, service_jobs, store_jobs, upkeep_jobs
 from aeroframe.plans.model import DelayModel
 from aeroframe.plans.model_jobs import history_model
 from aeroframe.session import new_work_dir, use_utc
@@ -30,7 +30,7 @@ from aeroframe.sources.sinks import upsert_to_cassandra
 from aeroframe.streaming import jobs as stream_jobs
 from aeroframe.streaming.scoring import ScoringPaths, response_store, start_scoring
 
-JOB_MODULES = [history_jobs, model_jobs, request_jobs, store_jobs, service_jobs, stream_jobs]
+JOB_MODULES = [history_jobs, model_jobs, request_jobs, store_jobs, service_jobs, upkeep_jobs, stream_jobs]
 
 
 def find_job(name: str):

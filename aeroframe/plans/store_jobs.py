@@ -290,10 +290,10 @@ def _typed_field(name: str, kind: str) -> tuple[str, str]:
 
 _TYPED = {name: _typed_field(name, kind) for name, kind in _FIELD_TYPES.items()}
 _OBJECT = "(coalesce(json_valid(j), false) AND json_type(jv) = 'OBJECT')"
-_SAFE = f"SELECT *, CASE WHEN coalesce(json_valid(j), false) THEN j ELSE '{{}}' END AS jv FROM ({_RECORDS})"
+RECORD_JSON_SQL = f"SELECT *, CASE WHEN coalesce(json_valid(j), false) THEN j ELSE '{{}}' END AS jv FROM ({_RECORDS})"
 
 DECODED_RECORDS_SQL = f"""
-WITH r AS ({_SAFE})
+WITH r AS ({RECORD_JSON_SQL})
 SELECT msg_partition, msg_offset,
        {", ".join(f"CASE WHEN {_OBJECT} THEN {v} END AS {'\"Timestamp\"' if n == 'Timestamp' else n}" for n, (v, _) in _TYPED.items())},
        (value IS NULL OR octet_length(value) = 0 OR NOT {_OBJECT}
@@ -302,7 +302,7 @@ FROM r
 """
 
 FLAT_REQUESTS_SQL = f"""
-WITH r AS ({_SAFE})
+WITH r AS ({RECORD_JSON_SQL})
 SELECT msg_partition, msg_offset,
        {", ".join(f"{v} AS {'\"Timestamp\"' if n == 'Timestamp' else n}" for n, (v, _) in _TYPED.items() if n != "FlightNum")}
 FROM r WHERE value IS NOT NULL AND octet_length(value) > 0 AND {_OBJECT}
