@@ -68,7 +68,39 @@ CC = """Copyright 2020 X
 This work is licensed under the Creative Commons Attribution{}
 4.0 International License. To view a copy of this license, visit
 http://creativecommons.org/licenses/."""
+LGPL2 = GPL3.replace("This program is free software: ", "This library is free software; ").replace("General", "Lesser General").replace("Foundation, either version 3", "Foundation; either version 2.1").replace("This program", "This library")
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+EPL = """Copyright (c) 2020 X
+
+This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/"""
+CC0 = """To the extent possible under law, the author(s) have dedicated all
+copyright and related and neighboring rights to this software to the
+public domain worldwide. This software is distributed without any warranty."""
+ZLIB = """Copyright (c) 2020 X
+
+This software is provided 'as-is', without any express or implied warranty.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:"""
+BOOST = """Copyright 2020 X
+
+Distributed under the Boost Software License, Version 1.0.
+(See accompanying file LICENSE_1_0.txt or copy at
+http://www.boost.org/LICENSE_1_0.txt)"""
 HEADERS = [
+    ("LGPL-2.1", LGPL2),
+    ("LGPL-3.0", GPL3.replace("General", "Lesser General")),
+    ("AGPL-3.0", GPL3.replace("General", "Affero General")),
+    ("MPL-2.0", MPL),
+    ("EPL-2.0", EPL),
+    ("CC0-1.0", CC0),
+    ("Zlib", ZLIB),
+    ("BSL-1.0", BOOST),
     ("MIT", MIT),
     ("Apache-2.0", APACHE),
     ("Apache-2.0", APACHE.replace("http:", "https:")),
@@ -126,3 +158,18 @@ def test_published_headers_plain_and_as_comments(spark):
     docs = spark.createDataFrame([(i, text) for i, (_, _, text) in enumerate(wanted)], "doc_id long, text string")
     found = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
     assert [(name, form) for i, (name, form, _) in enumerate(wanted) if found.get(i) != [name]] == []
+
+
+def test_two_notices_and_tags(spark):
+    texts = [
+        (f"{BSD2}\n\n{BSD3}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (f"{BSD3}\n\n{BSD2}", ["BSD-2-Clause", "BSD-3-Clause"]),
+        (f"{BSD3}\n\n{BSD3}\n\n{MIT}", ["BSD-3-Clause", "MIT"]),
+        ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+        ("/* SPDX-License-Identifier: GPL-2.0-or-later */\n# SPDX-License-Identifier: Apache-2.0\n", ["Apache-2.0", "GPL-2.0"]),
+        ("SPDX-License-Identifier: is a tag. MIT is a licence.", None),
+        ("All rights reserved.\n" * 3000 + BSD2, ["BSD-2-Clause", "all-rights-reserved"]),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in scan_licenses(docs).collect()}
+    assert [found.get(i) for i in range(len(texts))] == [names for _, names in texts]
