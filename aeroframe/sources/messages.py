@@ -187,8 +187,9 @@ def flatten_requests(records: DataFrame) -> DataFrame:
     FlightNum, Prediction and the four index fields are not carried; the
     scoring path indexes categories itself.
     """
-    p = parsed_records(records).where("is_object")
-    return p.select(*POSITION, *[F.col(f"msg.{c}").alias(c) for c in FLAT_REQUEST_FIELDS])
+    # A filter would move below the parsing and parse each record once more.
+    objects = F.explode(F.when(F.col("is_object"), F.array("msg"))).alias("msg")
+    return parsed_records(records).select(*POSITION, objects).select(*POSITION, *[F.col(f"msg.{c}").alias(c) for c in FLAT_REQUEST_FIELDS])
 
 
 def quarantine_reason(raw: Column, parsed: Column, is_object: Column) -> Column:
