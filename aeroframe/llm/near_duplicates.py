@@ -9,8 +9,10 @@ probability. Survivors are confirmed on their full shingle sets.
 A bucket of a band is never expanded into all its pairs. First each member is
 tested against a few pivots of its bucket, which joins groups of copies with
 one link a member. Where that leaves a bucket's members in different groups,
-they meet once more, in blocks with their shingle sets, and a task gives only
-the links that join groups.
+those that share a rare part of their signatures are compared once more. Alike
+texts must share one; texts that only have boilerplate in common do not. Those
+still alike meet in blocks with their shingle sets, and a task gives only the
+links that join groups.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeroframe.llm.text import hashes, mixed, slices, whole_groups, words
@@ -42,6 +44,7 @@ class DuplicateParams:
     batch: int = 32  # signature values compared at a time
     miss: float = 1e-5  # a pair is given up below this posterior probability
     block: int = 2_000  # documents compared with each other, or with as many others, at a time
+    block_shingles: int = 4_000_000  # their shingles, about, where full sets are compared
 
 
 def shingle_sets(texts: pa.StringArray, size: int) -> Iterator[np.ndarray]:
@@ -75,21 +78,23 @@ def signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return least
 
 
-def least_matches(params: DuplicateParams) -> list[tuple[int, int]]:
-    """For each number of compared values, the fewest matches that keep a pair.
+def fewest(n: int, t: float, miss: float) -> int:
+    """The fewest matches of ``n`` that leave a similarity of ``t`` the probability ``miss``.
 
     With a uniform prior, the similarity after ``m`` matches of ``n`` exceeds
     ``t`` with the probability that ``n + 1`` draws of chance ``t`` give at
     most ``m`` successes.
     """
-    t, out = params.percent / 100, []
-    for n in range(params.batch, params.bands * params.rows + 1, params.batch):
-        chance, m = 0.0, -1
-        while chance < params.miss:
-            m += 1
-            chance += comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m)
-        out.append((n, m))
-    return out
+    chance, m = 0.0, -1
+    while chance < miss:
+        m += 1
+        chance += comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m)
+    return m
+
+
+def least_matches(params: DuplicateParams) -> list[tuple[int, int]]:
+    """For each number of compared values, the fewest matches that keep a pair."""
+    return [(n, fewest(n, params.percent / 100, params.miss)) for n in range(params.batch, params.bands * params.rows + 1, params.batch)]
 
 
 def alike(left: np.ndarray, right: np.ndarray, params: DuplicateParams) -> np.ndarray:
@@ -125,7 +130,7 @@ def signed(docs: DataFrame, params: DuplicateParams) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_key binary, bands array<bigint>, short binary")
 
 
-def short_signatures(table: pa.Table) -> np.ndarray:
+def short_signatures(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint16).reshape(table.num_rows, -1)
 
 
@@ -143,6 +148,25 @@ def pivot_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) ->
         at = np.delete(at, close)
 
 
+def likely_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Links that connect all members with alike signatures in different components.
+
+    All groups are compared at once: each member with the next one of its
+    group, then with the one after that, and so on.
+    """
+    doc, part, p, q, component = (table.column(name).to_numpy() for name in ("doc", "part", "p", "q", "component"))
+    short, label = short_signatures(table), np.arange(len(doc))
+    ends = np.repeat([*starts[1:], len(doc)], np.diff([*starts, len(doc)]))
+    at, step = np.arange(len(doc)), 1
+    while len(at := at[at + step < ends[at]]):
+        a = at[(component[at] != component[at + step]) & ((p[at] == q[at]) | (part[at] != part[at + step]))]
+        a = a[label[a] != label[a + step]]
+        a = a[alike(short[a], short[a + step], params)]
+        yield doc[a], doc[a + step]
+        label[a + step] = label[a]  # members with the same label are connected by the links so far
+        step += 1
+
+
 def cross_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join components within a block, or between the two blocks of a group."""
     doc, part, p, q, component = (table.column(name).to_numpy() for name in ("doc", "part", "p", "q", "component"))
@@ -198,18 +222,60 @@ def confirmed(pairs: DataFrame, sets: DataFrame, params: DuplicateParams) -> Dat
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(check, PAIR)
 
 
+def rare_parts(members: DataFrame, params: DuplicateParams) -> DataFrame:
+    """Columns doc, component and token: the rarest signature parts of each member that others share.
+
+    A part is two neighbouring signature values. Alike texts have at least
+    ``least`` of ``count`` parts in common. If all texts order their parts in
+    the same way, one of these is among the first ``count - least + 1`` of both.
+    """
+    count = params.bands * params.rows // 2
+    first = count - fewest(count, (params.percent / 100) ** 2, params.miss) + 1
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            token = short_signatures(batch).view(np.uint32).astype(np.int64) + (np.arange(count) << 32)
+            names = ["doc", "component"]
+            yield pa.RecordBatch.from_arrays([*(pa.array(np.repeat(batch.column(name).to_numpy(), count)) for name in names), pa.array(token.ravel())], [*names, "token"])
+
+    parts = members.select("doc", "component", "short").mapInArrow(split, "doc bigint, component bigint, token bigint").checkpoint()
+    shared = parts.groupBy("token").agg(F.count("*").alias("n")).filter("n > 1")
+    own = Window.partitionBy("doc")  # at most ``count`` rows
+    ranked = parts.join(shared, "token").withColumn("rank", F.row_number().over(own.orderBy("n", "token")) + count - F.count("*").over(own))
+    return ranked.filter(F.col("rank") <= first).select("doc", "component", "token")
+
+
+def in_blocks(members: DataFrame, key: str, weight: Column, block: int) -> DataFrame:
+    """Deal each group of ``members`` to pairs of blocks (p, q) in which all its components meet.
+
+    Members of a group's largest component do not meet each other, so a group of
+    copies costs no more than its size. Groups of one component are left out.
+    """
+    sizes = members.groupBy(key, "component").agg(F.sum(weight).alias("size")).groupBy(key)
+    groups = sizes.agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.max("size").alias("most"), F.sum("size").alias("all")).filter("most < all")
+    groups = groups.select(key, "main", F.ceil(F.col("most") / block).alias("k"), F.ceil((F.col("all") - F.col("most")) / block).alias("l"))
+    main, place = F.col("component") == F.col("main"), F.xxhash64("doc")
+    placed = members.join(groups, key).withColumn("part", F.when(main, F.pmod(place, "k")).otherwise(F.col("k") + F.pmod(place, "l")))
+    dealt = placed.withColumn("other", F.explode(F.sequence(F.when(main, F.col("k")).otherwise(F.lit(0)), F.col("k") + F.col("l") - 1)))
+    return dealt.select(key, "doc", "component", "part", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Columns doc and component (the smallest id reachable) for every linked id.
 
     Each round links every id's neighbours to the smallest one around it, first
     the larger neighbours and then the smaller ones, until only stars are left.
+    The smallest ones are aggregated and joined back, so that Spark can split
+    the links of an id that has very many.
     """
     links = links.select("a", "b").checkpoint()
     before = None
     while True:
         both = links.union(links.select("b", "a"))
-        large = both.withColumn("m", F.least("a", F.min("b").over(Window.partitionBy("a")))).filter("b > a").select(F.col("m").alias("a"), "b").filter("a < b")
-        small = large.withColumn("m", F.min("a").over(Window.partitionBy("b"))).select(F.col("m").alias("a"), F.explode(F.array("a", "b")).alias("b")).filter("a < b").distinct()
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        large = links.join(least, "a").select(F.col("m").alias("a"), "b").distinct()
+        least = large.groupBy("b").agg(F.min("a").alias("m"))
+        small = large.join(least, "b").select(F.col("m").alias("a"), F.explode(F.array("a", "b")).alias("b")).filter("a < b").distinct()
         links = small.checkpoint()
         now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
@@ -250,12 +316,13 @@ def near_duplicates(docs: DataFrame, params: DuplicateParams = DuplicateParams()
     first = linked(members.join(short, "doc"), ["bucket", "part"], pivot_links, params).checkpoint()
     links = confirmed(first, sets, params).checkpoint()
     placed = members.join(components(links), "doc", "left").withColumn("component", F.coalesce("component", "doc"))
-    mixed_up = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("doc").alias("a"), F.count("*").alias("n")).filter("low < high and n > 2")
-    meeting = components(placed.join(mixed_up.select("bucket", "a"), "bucket").select("a", F.col("doc").alias("b")).filter("a < b").distinct()).withColumnRenamed("component", "meeting")
-    parts = meeting.groupBy("meeting").agg(F.ceil(F.count("*") / params.block).alias("parts"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")
-    dealt = meeting.join(parts, "meeting").withColumn("part", F.pmod(F.xxhash64("doc"), "parts")).select("*", other)
-    blocks = dealt.withColumn("p", F.least("part", "other")).withColumn("q", F.greatest("part", "other")).join(placed.select("doc", "component").distinct(), "doc")
+    uneven = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).filter("low < high and n > 2")
+    apart = placed.join(uneven, "bucket", "left_semi").select("doc", "component").distinct().checkpoint()
+    tokens = in_blocks(rare_parts(apart.join(short, "doc"), params).checkpoint(), "token", F.lit(1), params.block)
+    meeting = components(linked(tokens.join(short, "doc"), ["token", "p", "q"], likely_links, params)).withColumnRenamed("component", "meeting")
+    weight = 1 + F.octet_length("shingles") / 8 * params.block / params.block_shingles
+    facing = meeting.join(apart, "doc").join(sets.select("doc", weight.alias("weight")), "doc").checkpoint()
+    blocks = in_blocks(facing, "meeting", F.col("weight"), params.block)
     rest = linked(blocks.join(short, "doc").join(sets, "doc"), ["meeting", "p", "q"], cross_links, params)
     links = links.union(rest)
 

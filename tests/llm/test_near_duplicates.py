@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
-from aeroframe.llm.near_duplicates import DuplicateParams, components, least_matches, near_duplicates
+from pyspark.sql import functions as F
+
+from aeroframe.llm.near_duplicates import DuplicateParams, components, in_blocks, least_matches, near_duplicates, rare_parts, signed
 
 
 def shingles(text):
@@ -73,3 +75,29 @@ def test_fewer_matches_are_asked_for_early():
     limits = least_matches(DuplicateParams())
     assert [n for n, _ in limits] == [32, 64, 96, 128]
     assert all(0 < m < 0.75 * n for n, m in limits) and limits[0][1] / 32 < limits[-1][1] / 128
+
+
+def compared_rows(spark, count, shared):
+    """Rows that meet when ``count`` texts have ``shared`` of 200 words in common, and nothing else."""
+    common = " ".join(f"w{i}" for i in range(shared))
+    rows = [(doc, 0, f"{common} " + " ".join(f"x{doc}_{i}" for i in range(200 - shared))) for doc in range(count)]
+    params = DuplicateParams(block=50)
+    members = signed(spark.createDataFrame(rows, "doc_id long, component long, text string"), params).select(F.col("doc_id").alias("doc"), F.col("doc_id").alias("component"), "short")
+    return in_blocks(rare_parts(members, params), "token", F.lit(1), params.block).count()
+
+
+def test_texts_that_share_boilerplate_do_not_meet(spark):
+    few, many = compared_rows(spark, 500, 90), compared_rows(spark, 1000, 90)
+    assert many <= 2.5 * few + 100
+
+
+def test_boilerplate_and_near_copies_equal_all_pairs(spark):
+    draw = random.Random(4)
+    common = [f"w{i}" for i in range(90)]
+    rows = []
+    for doc in range(300):
+        text = common + [f"x{doc // 3}_{i}" for i in range(110)]
+        for _ in range(draw.randrange(8)):
+            text[draw.randrange(200)] = f"y{draw.random()}"
+        rows.append((doc, " ".join(text)))
+    check(spark.createDataFrame(rows, "doc_id long, text string"), DuplicateParams(block=20, block_shingles=3000))
