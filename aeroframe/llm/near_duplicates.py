@@ -149,7 +149,7 @@ def pivot_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) ->
 
 
 def likely_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Links that connect all members with alike signatures in different components.
+    """Links from the smallest id of all that alike signatures in different components connect to the others.
 
     All groups are compared at once: each member with the next one of its
     group, then with the one after that, and so on.
@@ -162,9 +162,17 @@ def likely_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) -
         a = at[(component[at] != component[at + step]) & ((p[at] == q[at]) | (part[at] != part[at + step]))]
         a = a[label[a] != label[a + step]]
         a = a[alike(short[a], short[a + step], params)]
-        yield doc[a], doc[a + step]
-        label[a + step] = label[a]  # members with the same label are connected by the links so far
+        for x, y in zip(a.tolist(), (a + step).tolist(), strict=True):
+            while label[x] != x:
+                x = label[x]
+            while label[y] != y:
+                y = label[y]
+            label[max(x, y)] = min(x, y)
+        while len(a) and (label[label] != label).any():
+            label = label[label]
         step += 1
+    joined = np.flatnonzero(label != np.arange(len(doc)))
+    yield doc[label[joined]], doc[joined]
 
 
 def cross_links(table: pa.Table, starts: np.ndarray, params: DuplicateParams) -> Iterator[tuple[np.ndarray, np.ndarray]]:
