@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,7 @@ from aeroframe.llm.text import mixed, slices, sums, with_columns, words
 UNKNOWN = "und"
 SLICE_BYTES = 4 << 20  # of texts that a task judges at a time
 ALL = -1  # in place of an n-gram: all n-grams of a language
+GROUP = 8  # bytes of a bitmask that are judged at a time
 
 
 @dataclass(frozen=True)
@@ -30,7 +32,7 @@ class LanguageParams:
     """Size of the training sample and of the filter."""
 
     sample_rows: int = 4_000  # documents of each language to learn from, about
-    languages: int = 1_000  # learned, at most
+    languages: int = 4_000  # more are refused, as the filter takes 64 KB for each of them
     grams: int = 20_000  # n-grams a language's filter holds, at most
     lengths: tuple[int, ...] = (3, 4)  # bytes of an n-gram, up to 7
     min_count: int = 3
@@ -74,12 +76,15 @@ class LanguageFilter:
     own_share: np.ndarray
     params: LanguageParams
 
-    def masks(self, keys: np.ndarray) -> np.ndarray:
-        """Bitmask bytes of the languages that contain each n-gram."""
-        found = np.full((len(keys), self.rows.shape[1]), 255, np.uint8)
-        for slot in slots(keys, self.params):
-            found &= self.rows[slot]
-        return found
+    def masks(self, keys: np.ndarray) -> Iterator[np.ndarray]:
+        """Bitmask bytes of the languages that contain each n-gram, for some languages at a time."""
+        places = list(slots(keys, self.params))
+        for first in range(0, self.rows.shape[1], GROUP):
+            part = self.rows[:, first : first + GROUP]
+            found = np.full((len(keys), part.shape[1]), 255, np.uint8)
+            for place in places:
+                found &= part[place]
+            yield found
 
     def predict(self, texts: pa.StringArray) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and likeness of each text.
@@ -93,13 +98,16 @@ class LanguageFilter:
         if not self.languages or not len(split.distinct):
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
         keys, starts = word_grams(split.distinct, self.params.lengths)
-        bits = np.unpackbits(self.masks(keys), axis=1)
         n = split.total(np.diff(starts))
-        hits = np.stack([split.total(sums(bits[:, i], starts)) for i in range(len(self.languages))], 1)
-        real = np.maximum(0, (hits - n[:, None] * self.false_share) / (1 - self.false_share))
-        best = real.argmax(1)
-        score = real.max(1) / np.maximum(real.sum(1), 1e-9)
-        likeness = real.max(1) / np.maximum(n * self.own_share[best], 1e-9)
+        best, most, total = np.zeros(len(texts), np.int64), np.full(len(texts), -1.0), np.zeros(len(texts))
+        for part, mask in enumerate(self.masks(keys)):
+            bits, first = np.unpackbits(mask, axis=1), 8 * GROUP * part
+            for i in range(first, min(first + bits.shape[1], len(self.languages))):
+                hits = split.total(sums(bits[:, i - first], starts))
+                real = np.maximum(0, (hits - n * self.false_share[i]) / (1 - self.false_share[i]))
+                best, most, total = np.where(real > most, i, best), np.maximum(real, most), total + real
+        score = most / np.maximum(total, 1e-9)
+        likeness = most / np.maximum(n * self.own_share[best], 1e-9)
         lettered = split.total(pc.match_substring_regex(split.distinct, r"\p{L}").to_numpy(zero_copy_only=False).astype(np.int64)) > 0
         names = [self.languages[i] if ok else UNKNOWN for i, ok in zip(best, lettered, strict=True)]
         return names, *(np.where(lettered, np.minimum(x, 1), 0.0) for x in (score, likeness))
@@ -117,16 +125,17 @@ def learn_languages(labelled: DataFrame, params: LanguageParams = LanguageParams
     """Build the filter from columns text and lang; rows with a null in either teach nothing.
 
     About ``sample_rows`` texts of a language are used, those with the smallest
-    hash, and the ``languages`` with the most texts. Spark counts their n-grams; a language's filter takes its
-    most frequent ones, unless another language uses them far more.
+    hash. Spark counts their n-grams; a language's filter takes its most
+    frequent ones, unless another language uses them far more. Tasks build the
+    filters, so the driver only puts finished ones side by side.
     """
-    sizes = labelled.filter("text is not null and lang is not null").groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(params.languages).collect()
+    usable = labelled.filter("text is not null and lang is not null").select("text", "lang")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("texts"))
+    found = sizes.count()
+    if found > params.languages:
+        raise ValueError(f"column lang has {found} values, more than the {params.languages} languages the filter is made for")
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    shares = {row["lang"]: min(1.0, params.sample_rows / row["count"]) for row in sizes}
-    chosen = labelled.filter(F.lit(False))
-    if shares:
-        share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))
-        chosen = labelled.filter(part < F.element_at(share, F.col("lang")))
+    chosen = usable.join(sizes, "lang").filter(part < params.sample_rows / F.col("texts"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -141,21 +150,27 @@ def learn_languages(labelled: DataFrame, params: LanguageParams = LanguageParams
 
     counts = chosen.select("text", "lang").mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     often = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    rows = counts.filter(F.col("n") >= params.min_count).withColumn("__n", F.row_number().over(often)).filter(F.col("__n") <= 2 * params.grams + 1).drop("__n").toPandas()
-    total = rows[rows["gram"] == ALL].set_index("lang")["n"]
-    rows = rows[rows["gram"] != ALL].copy()
-    languages = sorted(rows["lang"].unique())
-    rows["share"] = rows["n"] / rows.groupby("lang")["n"].transform("sum")
-    rows = rows[rows["share"] >= params.least_ratio * rows.groupby("gram")["share"].transform("max")]
-    table = np.zeros((1 << params.log2_rows, max(1, -(-len(languages) // 8))), np.uint8)
-    false, own = np.zeros(len(languages)), np.zeros(len(languages))
-    for i, lang in enumerate(languages):
-        held = rows[rows["lang"] == lang].sort_values(["n", "gram"], ascending=[False, True])[: params.grams]
-        own[i] = held["n"].sum() / total[lang]
-        for slot in slots(held["gram"].to_numpy(np.uint64), params):
-            table[slot, i // 8] |= 128 >> (i % 8)
-        false[i] = ((table[:, i // 8] & (128 >> (i % 8))) > 0).mean() ** params.hashes
-    return LanguageFilter(languages, table, false, own, params)
+    ranked = counts.filter((F.col("gram") != ALL) & (F.col("n") >= params.min_count)).withColumn("rank", F.row_number().over(often)).filter(F.col("rank") <= 2 * params.grams)
+    shares = ranked.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("lang")))
+    typical = shares.withColumn("top", F.max("share").over(Window.partitionBy("gram"))).filter(F.col("share") >= params.least_ratio * F.col("top"))
+    held = typical.withColumn("rank", F.row_number().over(often)).filter(F.col("rank") <= params.grams)
+    totals = counts.filter(F.col("gram") == ALL).select("lang", F.col("n").alias("total"))
+
+    def build(grams: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(1 << params.log2_rows, np.uint8)
+        for slot in slots(grams["gram"].to_numpy(np.int64).view(np.uint64), params):
+            bits[slot] = 1
+        return pd.DataFrame({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()], "own": grams["n"].sum() / grams["total"].iloc[0]})
+
+    built = held.join(totals, "lang").select("lang", "gram", "n", "total").groupBy("lang").applyInPandas(build, "lang string, bits binary, own double")
+    filters = sorted(built.collect(), key=lambda row: row["lang"])
+    table = np.zeros((1 << params.log2_rows, max(1, -(-len(filters) // 8))), np.uint8)
+    false = np.zeros(len(filters))
+    for i, row in enumerate(filters):
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8))
+        table[:, i // 8] |= bits << (7 - i % 8)
+        false[i] = bits.mean() ** params.hashes
+    return LanguageFilter([row["lang"] for row in filters], table, false, np.array([row["own"] for row in filters]), params)
 
 
 def identify_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,20 +37,16 @@ class GraphParams:
     offers: int = 3  # better neighbours that one meeting can offer a vector
     beam: int = 200  # nearest vectors that a search follows
     entries: int = 16  # vectors where every search also starts
-    steps: int = 30
 
 
 def usable(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Columns id and v of the vectors that take part.
 
-    Leaves out null and zero vectors, those with null or non-finite components
-    and those whose length is not the most frequent one.
+    Leaves out null and zero vectors and those with null or non-finite components.
     """
     v = F.col("v")
     sound = ~F.exists(v, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists(v, lambda x: x != 0)
-    clean = vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("v")).filter(sound & F.col("id").isNotNull())
-    length = clean.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return clean.filter(F.size("v") == (length["n"] if length else 0))
+    return vectors.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("v")).filter(sound & F.col("id").isNotNull())
 
 
 def matrix(column: pa.Array, kind: str) -> np.ndarray:
@@ -193,10 +191,12 @@ def search(queries: DataFrame, links: DataFrame, nodes: DataFrame, params: Graph
     found = distances(queries.select("query", F.explode(start).alias("node")), nodes, queries)
     beam = nearest_first(found.withColumn("step", F.lit(0))).checkpoint()
     seen = beam.select("query", "node")
-    for step in range(1, params.steps + 1):
+    for step in count(1):
         ahead = beam.filter(F.col("step") == step - 1).join(around, "node").select("query", F.explode("next").alias("node")).distinct()
         new = distances(ahead.join(seen, ["query", "node"], "left_anti"), nodes, queries).withColumn("step", F.lit(step)).checkpoint()
         seen = seen.union(new.select("query", "node"))
+        if step % 8 == 0:  # keeps the plans of long searches short
+            seen = seen.checkpoint()
         beam = nearest_first(beam.union(new)).checkpoint()
         if beam.filter(F.col("step") == step).isEmpty():
             break
@@ -209,10 +209,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, id
     ``is_query`` reads the column id. Columns: query_id, rank (from 1), vec_id
     and score, the Euclidean distance in double precision; ties go to the
     smaller vec_id. Equal vectors are one vector of the graph, of which the
-    first ids stand for all. Vectors that cannot be compared take no part.
+    first ids stand for all. Vectors that cannot be compared take no part, and
+    vectors of different lengths are searched apart.
     """
     shared_dir(vectors.sparkSession)
     rows = usable(vectors, id_column, vector_column)
+    lengths = sorted(row["n"] for row in rows.select(F.size("v").alias("n")).distinct().collect())
+    return reduce(DataFrame.union, [nearest_of_length(rows.filter(F.size("v") == n), is_query, count, params) for n in lengths or [0]])
+
+
+def nearest_of_length(rows: DataFrame, is_query: Column, count: int, params: GraphParams) -> DataFrame:
+    """``nearest_neighbours`` for columns id and v with vectors of one length."""
     same = Window.partitionBy("v").orderBy("id")
     copies = rows.dropDuplicates(["id", "v"]).withColumn("n", F.row_number().over(same)).filter(F.col("n") <= count + 1).checkpoint()
     firsts = copies.filter("n = 1")
