@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from aeroframe.llm.quality_rules import COUNTS, QualityParams, fit_trees, judge_quality, learn_quality, statistics
+from aeroframe.llm.quality_rules import COUNTS, SLICE_BYTES, QualityParams, fit_trees, judge_quality, learn_quality, statistics
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -56,3 +56,12 @@ def test_odd_rows_and_empty_tables(spark, odd_docs):
     rows = judge_quality(odd_docs, None).collect()
     assert len(rows) == odd_docs.count() and {r.doc_id for r in rows if r.kept} == {14}
     assert judge_quality(odd_docs.limit(0), None).count() == 0
+
+
+def test_a_text_longer_than_a_slice_is_judged_whole(spark):
+    """Made-up words, so that only the last three of the long text repeat its first."""
+    long = " ".join(f"word{i:07}" for i in range(SLICE_BYTES // 12 + 1000)) + " word0000000 word0000001 word0000002"
+    texts = ["a short one", long, None, "another short one"]
+    rows = judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), None).collect()
+    assert len(long) > SLICE_BYTES
+    assert {r.doc_id: tuple(r[name] for name in COUNTS) for r in rows} == {i: plain(text) for i, text in enumerate(texts)}
