@@ -135,7 +135,8 @@ def learn_languages(labelled: DataFrame, params: LanguageParams = LanguageParams
     if found > params.languages:
         raise ValueError(f"column lang has {found} values, more than the {params.languages} languages the filter is made for")
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    chosen = usable.join(sizes, "lang").filter(part < params.sample_rows / F.col("texts"))
+    # One row for each language, at most ``languages``: sent to the texts, which stay where they are.
+    chosen = usable.join(F.broadcast(sizes), "lang").filter(part < params.sample_rows / F.col("texts"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
