@@ -31,6 +31,7 @@ from aeroframe.llm.tokens import flat, gather
 SPACE = "▁"
 NEVER = np.int64(1) << 40
 SLICE = 6 << 20
+WORDS = 1 << 19  # bytes of distinct words in one lattice, which takes some 200 times as much memory
 
 
 def piece_file(folder: str | None = None) -> str:
@@ -214,11 +215,23 @@ def stay_apart(left: np.ndarray, right: np.ndarray, pieces: Pieces) -> np.ndarra
     return apart
 
 
-def encode_units(units: pa.StringArray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of distinct words, each with one space in front of it, and the start of each word's."""
+def encode_units(units: pa.StringArray, pieces: Pieces, limit: int = WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of distinct words, each with one space in front of it, and the start of each word's.
+
+    Each lattice holds about ``limit`` bytes of words, so memory does not grow with their number.
+    """
+    ids, starts, count = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)], 0
+    for part in slices([pa.RecordBatch.from_arrays([units], ["word"])], "word", limit):
+        found, begin = encode_part(part.column("word"), pieces)
+        ids.append(found)
+        starts.append(begin[1:] + count)
+        count += len(found)
+    return np.concatenate(ids), np.concatenate(starts)
+
+
+def encode_part(units: pa.StringArray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """What ``encode_units`` returns, for at least one word, with a single lattice."""
     words = [SPACE + w for w in units.to_pylist()]
-    if not words:
-        return np.zeros(0, np.uint32), np.zeros(1, np.int64)
     found = lattice(words, pieces)
     last = np.full(found.nodes, -1, np.int64)
     last[found.word_start] = -2
@@ -294,7 +307,7 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
     path = model or piece_file()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "ids", SLICE):
+        for batch in slices(batches, "ids", SLICE // 4):
             raw = [x or b"" for x in batch.column("ids").to_pylist()]
             starts = np.concatenate([[0], np.cumsum([len(x) // 4 for x in raw])]).astype(np.int64)
             yield batch.append_column("text", pa.array(decode(np.frombuffer(b"".join(raw), np.uint32), starts, load_pieces(path)), pa.string()))
