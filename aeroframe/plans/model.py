@@ -71,7 +71,6 @@ class ForestParams:
     max_bins: int = DEFAULT_MAX_BINS
     max_memory_mb: int = 1024
     seed: int = 18
-    checkpoint_interval: int = 10
     part_rows: int = 500_000  # training rows in a partition, about
     min_parts: int = 8
 
@@ -168,9 +167,7 @@ def train(training: DataFrame, params: ForestParams = ForestParams(), delay_col:
 
     Only the seven model inputs are read, into a layout that depends on the
     rows alone (see ``laid_out``). It is cached for the passes of the fit. A lost block is computed
-    again with the same rows in the same order. The forest checkpoints node ids every
-    ``checkpoint_interval`` iterations when the session has a checkpoint
-    folder, so a lost executor does not replay the whole fit.
+    again with the same rows in the same order.
     """
     inputs = dict.fromkeys([delay_col, "DepDelay", "Distance", "FlightDate", "Carrier", "Origin", "Dest"])
     rows = training.select(*inputs)
@@ -202,8 +199,6 @@ def _fit(training: DataFrame, params: ForestParams, delay_col: str) -> DelayMode
         LABEL,
         F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "name": LABEL, "num_vals": NUM_CLASSES}}),
     )
-    spark = training.sparkSession
-    checkpointing = spark.sparkContext.getCheckpointDir() is not None
     forest = RandomForestClassifier(
         featuresCol=FEATURES,
         labelCol=LABEL,
@@ -217,8 +212,9 @@ def _fit(training: DataFrame, params: ForestParams, delay_col: str) -> DelayMode
         maxBins=needed_bins(labels, params.max_bins),
         maxMemoryInMB=params.max_memory_mb,
         seed=params.seed,
-        cacheNodeIds=checkpointing,
-        checkpointInterval=params.checkpoint_interval if checkpointing else -1,
+        # Node ids of every row and tree would take more memory than the rows themselves,
+        # and walking these shallow trees again is cheap.
+        cacheNodeIds=False,
     )
     stages = [*feature_pipeline(labels).stages, forest]
     fitted = Pipeline(stages=stages).fit(labelled)

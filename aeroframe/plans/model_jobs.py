@@ -77,7 +77,7 @@ def fit_and_save(spark: SparkSession, flights: DataFrame, params: ForestParams,
         raise UnusableRowsError(f"{report['any']} history rows cannot be used for training: {report}")
     if report["usable"] == 0:
         raise ValueError("the history has no usable rows to train on")
-    bundle = bundle or new_work_dir(spark, "models")  # resolving it also sets the fit's checkpoint folder
+    bundle = bundle or new_work_dir(spark, "models")
     model = train(usable_rows(flights), params)
     model.save(bundle)
     report_text = json.dumps({"nulls": nulls, "unusable": report, "parts": model.meta["parts"]})
@@ -184,7 +184,6 @@ def later_flight_accuracy(spark: SparkSession, folder: str, cutoff: str = "2016-
     sizes = usable.agg(F.count_if(early), F.count_if(~early)).first()
     if min(sizes) == 0:
         raise ValueError(f"{sizes[0]} usable flights before {cutoff} and {sizes[1]} from then on: both parts need some")
-    shared_dir(spark)  # the fit's checkpoints go there
     model = train(usable.where(early), params)
     scored = model.score(spread(usable)).withColumn("label", delay_class("ArrDelay"))
 

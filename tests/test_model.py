@@ -259,3 +259,9 @@ def test_the_forest_does_not_depend_on_how_rows_arrive(spark, smallest):
     assert forests[0].meta["parts"] == forests[1].meta["parts"] > 3
     trees = [forest.pipeline.stages[-1].toDebugString.split("\n", 1)[1] for forest in forests]
     assert trees[0] == trees[1]
+
+
+def test_a_fit_keeps_no_node_id_of_every_row_and_tree(spark, smallest):
+    from aeroframe.plans.model import train
+    forest = train(usable_rows(M.history(spark, smallest)), ForestParams(num_trees=2)).pipeline.stages[-1]
+    assert spark.sparkContext.getCheckpointDir() and not forest.getOrDefault("cacheNodeIds")
